@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.assistant import sql_text
+from barlake.functions.prices import any_of
+from barlake.operators.columns import computed_once
+from barlake.operators.joins import join_lookup
 
 FACT_TABLE = "fact_ohlcv"
 STAR_TABLES = ("dim_tickers", "dimtime", FACT_TABLE)
@@ -35,9 +37,8 @@ class Policy:
     def reason(self) -> Column:
         """The first rule that a row of `describe_statements` breaks, or OK."""
         reads_fact = F.array_contains("tables", FACT_TABLE)
-        is_dangerous = F.lit(False)
-        if self.dangerous_patterns:
-            is_dangerous = F.col("statement").rlike("(?i)" + "|".join(map(re.escape, self.dangerous_patterns)))
+        text = F.upper("statement")
+        is_dangerous = any_of([F.lit(False), *[text.contains(pattern.upper()) for pattern in self.dangerous_patterns]])
         return (
             F.when(~F.col("is_well_formed"), MALFORMED)
             .when(~F.col("is_one_select"), NOT_SELECT)
@@ -58,33 +59,32 @@ def clean_completions(requests: DataFrame) -> DataFrame:
 
 
 def describe_statements(rows: DataFrame) -> DataFrame:
-    """Add what any policy asks about each `statement`, so that several policies can share one reading of it."""
-    nesting = F.col("nesting")
-    is_well_formed = (F.col("statement") != "") & sql_text.has_closed_quotes("statement") & nesting["is_balanced"]
-    description = F.struct(
-        is_well_formed.eqNullSafe(True).alias("is_well_formed"),
-        sql_text.is_one_select("syntax").alias("is_one_select"),
-        F.array_except(nesting["sources"], sql_text.with_names("code")).alias("tables"),
-        sql_text.outer_limit("after_limit", nesting["outer_depth"]).alias("row_limit"),
-        (F.col("syntax").contains("*") & sql_text.selects_star("syntax")).alias("selects_star"),
-    )
-    return (
-        rows.withColumn("code", sql_text.code_of("statement"))
-        .withColumns({"syntax": sql_text.without_quoted_names("code"), "nesting": sql_text.nesting("code")})
-        .withColumn("after_limit", sql_text.after_last_limit("syntax"))
-        # Spark pushes no filter through a generator. Through a projection it would, repeating all of the above in it.
-        .select(*rows.columns, F.inline_outer(F.array(description)))
-    )
+    """The distinct rows, with what any policy asks about their `statement`.
 
+    Most statements differ only in their literals. The costly examination is therefore made once per distinct
+    code and joined back.
+    """
+    code = sql_text.code_of("statement").alias("code")
+    described = join_lookup(rows.distinct().select("*", code), _describe_code(rows.select(code).distinct()), ["code"], "left")
+    is_well_formed = (F.col("statement") != "") & F.col("is_balanced") & sql_text.has_closed_quotes("statement")
+    return described.withColumn("is_well_formed", is_well_formed.eqNullSafe(True)).drop("is_balanced")
 
-def describe_log(requests: DataFrame) -> DataFrame:
-    """Each distinct request of the assistant's log with its statement and the description of that."""
-    return describe_statements(clean_completions(distinct_requests(requests)))
 
+def _describe_code(codes: DataFrame) -> DataFrame:
+    parts = codes.withColumns({"syntax": sql_text.without_quoted_names("code"), "nesting": sql_text.nesting("code")})
+    return computed_once(
+        parts.withColumn("after_limit", sql_text.after_last_limit("syntax")),
+        is_balanced=F.col("nesting.is_balanced"),
+        is_one_select=sql_text.is_one_select("syntax"),
+        tables=F.array_except("nesting.sources", sql_text.with_names("code")),
+        row_limit=sql_text.outer_limit("after_limit", F.col("nesting.outer_depth")),
+        selects_star=sql_text.selects_star("syntax"),
+    ).drop("syntax", "nesting", "after_limit")
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """The log without its questions and without repeated rows."""
-    return requests.drop("question").distinct()
+
+def describe_log(requests: DataFrame) -> DataFrame:
+    """Each distinct request of the assistant's log with its statement and the description of that."""
+    return describe_statements(clean_completions(requests).drop("question", "had_fence"))
 
 
 def audit_log(requests: DataFrame, policy: Policy = Policy()) -> DataFrame:

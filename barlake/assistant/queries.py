@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.assistant import audit, latest_prices, usage
+from barlake.assistant import audit, latest_prices, questions, usage
 from barlake.assistant.audit import STAR_TABLES, Policy
 from barlake.assistant.read_only import Star, run_statement
 from barlake.operators.calendar import calendar_days
@@ -29,8 +29,7 @@ LIMIT 50
 
 def completion_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged reply without its code fences."""
-    cleaned = audit.clean_completions(audit.distinct_requests(_requests(spark, data_dir)))
-    return cleaned.select("request_id", "statement", "had_fence")
+    return audit.clean_completions(_requests(spark, data_dir).select("request_id", "completion").distinct())
 
 
 def statement_audit(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -43,6 +42,11 @@ def read_only_sql(spark: SparkSession, data_dir: str, text: str = BUSIEST_SECTOR
     return run_statement(spark, _star(spark, data_dir), text)
 
 
+def agent_question_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged question turned into a statement, checked against the policy and answered."""
+    return questions.answer_questions(_requests(spark, data_dir), _star(spark, data_dir))
+
+
 def latest_price_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged latest-price statements, each as of the day it was asked."""
     return latest_prices.latest_price_answers(_requests(spark, data_dir), read_bars(spark, data_dir))

@@ -70,7 +70,7 @@ def reason_not_to_run(spark: SparkSession, policy: Policy) -> Column:
     user_functions = [row.function.rpartition(".")[2] for row in spark.sql("SHOW USER FUNCTIONS").collect()]
     functions = "|".join(re.escape(name.lower()) for name in (*ESCAPING_FUNCTIONS, *user_functions))
     ways_out = rf'\b(?:{functions})"?\s*+\(|\.\s*+"?\w++"?\s*+\(|\busing\b\s*+[^(]|`'
-    escapes = sql_text.code_of("statement").rlike(ways_out) | F.col("statement").contains("${")
+    escapes = F.col("code").rlike(ways_out) | F.col("statement").contains("${")
     return F.coalesce(F.nullif(policy.reason(), F.lit(OK)), F.when(escapes, "OUTSIDE_CODE").otherwise(OK))
 
 

@@ -18,7 +18,8 @@ LINE_COMMENT = r"--[^\n]*+"
 COMMENT = rf"{LINE_COMMENT}|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?"
 TODAY = r"(?i:current_date)\b(?:\s*+\(\s*+\))?"
 
-_FENCE = r"(?imd)^```(?:sql)?\s*+|```$"
+# Three backticks that start a line, with their language tag and the white space after it, or that end a line.
+_FENCE = r"(?md)```(?:(?<=^```)(?i:sql)?\s*+|$)"
 _WORD = r"[\p{L}\p{M}\p{N}_$]++"
 _NAME = rf"(?:{_WORD}|{QUOTED_NAME})(?:\s*+\.\s*+(?:{_WORD}|{QUOTED_NAME}))*+"
 _TOKEN = rf"is\s++(?:not\s++)?distinct\s++from\b|{_NAME}|[(),]|'(?:\s*+,\s*+')*+|\[[^\[\]()\"]*+\]"
@@ -52,7 +53,8 @@ def has_closed_quotes(statement: str) -> Column:
 
 def code_of(statement: str) -> Column:
     """The statement in lower case, with each comment blanked and each string literal reduced to a lone quote."""
-    return F.lower(F.regexp_replace(statement, rf"(?=(')){LITERAL}|({QUOTED_NAME})|{COMMENT}", "$1$2 "))
+    pattern = rf"""(?=['"/-])(?:(?=(')){LITERAL}|({QUOTED_NAME})|{COMMENT})"""
+    return F.lower(F.regexp_replace(statement, pattern, "$1$2 "))
 
 
 def without_quoted_names(code: str) -> Column:
@@ -113,8 +115,8 @@ def selects_star(syntax: str) -> Column:
 
 def shape_of(statement: str) -> Column:
     """The statement with ? for each value or list of values, and without comments, case and layout."""
-    text = F.regexp_replace(statement, rf"({LITERAL})|{LINE_COMMENT}", "$1")
-    text = F.regexp_replace(F.regexp_replace(text, LITERAL, "?"), r"(?<!\w)\d++(?:\.\d++)?(?!\w)", "?")
+    text = F.regexp_replace(statement, rf"(?=['-])(?:({LITERAL})|{LINE_COMMENT})", "$1")
+    text = F.regexp_replace(F.regexp_replace(text, LITERAL, "?"), r"\d(?<!\w\d)\d*+(?:\.\d++)?(?!\w)", "?")
     text = F.translate(text, string.ascii_uppercase + ";", string.ascii_lowercase)
     return F.regexp_replace(F.trim(F.regexp_replace(text, r"\s++", " ")), r"\?(?: ?, ?\?)++", "?")
 

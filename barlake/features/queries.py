@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.defaults import TRAINING_CUTOFF
 from barlake.features import exponential, extremes, returns, rolling
 from barlake.plans.corrections import apply_corrections
-from barlake.plans.queries import warehouse_copy
 from barlake.sources.inputs import read_bars, read_table
 from barlake.sources.scratch import new_folder
+from barlake.sources.warehouse import warehouse_copy
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.returns import history, history_so_far, last_bars, with_returns
+from barlake.operators.returns import history, history_so_far, last_bars, moving_mean, with_returns
 from barlake.schemas import BAR_KEY, DATE, DOUBLE, STRING, record
 from barlake.sources.scratch import pin
 from barlake.sources.table import Table, by_year
@@ -46,15 +46,12 @@ def refresh_features(features: Table, bars: DataFrame, corrected: DataFrame) ->
 
 
 def _with_metrics(bars: DataFrame) -> DataFrame:
-    def once_full(metric: Column, size: int, bars_needed: int | None = None) -> Column:
-        return F.when(F.row_number().over(history()) >= (bars_needed or size), metric.over(last_bars(size)))
-
-    close = F.col("close_price").cast("double")
-    return with_returns(bars).withColumn("close", close).withColumns(
-        {
-            "sma_20": once_full(F.avg("close"), SHORT_WINDOW),
-            "sma_50": once_full(F.avg("close"), LONG_WINDOW),
-            "mean_volume_20": once_full(F.avg("volume"), SHORT_WINDOW),
-            "return_std_20": once_full(F.stddev_samp("log_return"), SHORT_WINDOW, bars_needed=SHORT_WINDOW + 1),
-        }
-    )
+    bars_so_far = F.row_number().over(history())
+    metrics = {
+        "sma_20": F.when(bars_so_far >= SHORT_WINDOW, moving_mean("close", SHORT_WINDOW)),
+        "sma_50": F.when(bars_so_far >= LONG_WINDOW, moving_mean("close", LONG_WINDOW)),
+        "mean_volume_20": F.when(bars_so_far >= SHORT_WINDOW, moving_mean("volume", SHORT_WINDOW)),
+        "return_std_20": F.when(bars_so_far > SHORT_WINDOW, F.stddev_samp("log_return").over(last_bars(SHORT_WINDOW))),
+    }
+    as_doubles = {"close": F.col("close_price").cast("double"), "volume": F.col("volume").cast("double")}
+    return with_returns(bars).withColumns(as_doubles).withColumns(metrics)

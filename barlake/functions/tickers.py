@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlake.schemas import MAX_MARKET_LENGTH, MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH
+from barlake.schemas import TICKER_LENGTHS
 
 
 def market() -> Column:
@@ -20,9 +20,9 @@ def market() -> Column:
 def is_too_long() -> Column:
     """Whether the ticker's symbol, name or market is longer than the dimension stores."""
     return (
-        (F.length("symbol") > MAX_SYMBOL_LENGTH)
-        | (F.length("name") > MAX_NAME_LENGTH)
-        | (F.length(market()) > MAX_MARKET_LENGTH)
+        (F.length("symbol") > TICKER_LENGTHS["symbol"])
+        | (F.length("name") > TICKER_LENGTHS["name"])
+        | (F.length(market()) > TICKER_LENGTHS["market"])
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.prices import clip, price_ratio
 from barlake.models.linear import LinearModel, ModelStore, fit_linear
-from barlake.operators.returns import RETURN_LIMIT, history, last_bars, priced, with_returns
+from barlake.operators.returns import RETURN_LIMIT, history, moving_mean, priced, with_returns
 from barlake.sources.scratch import pin
 
 NEXT_CLOSE = "next_close"
@@ -31,11 +31,10 @@ VOLATILITY_FLOOR, VOLATILITY_CAP = 0.005, 0.5
 
 def forecast_next_close(bars: DataFrame, cutoff: date, store: ModelStore) -> DataFrame:
     """Train a new version on recent returns, save it, predict with the saved version and record its test errors."""
-    move = F.col("move")
-    features = {name: F.lag(move, age).over(history()) for name, age in RETURN_FEATURES.items()}
+    features = {name: F.lag("move", age).over(history()) for name, age in RETURN_FEATURES.items()}
     moves = with_returns(bars).withColumn("move", clip(F.col("log_return"), RETURN_LIMIT))
     kept = ["close_price", F.lead("close_price").over(history()).alias("next_close")]
-    training, test = _split_examples(moves, features, move, kept, cutoff)
+    training, test = _split_examples(moves, features, "move", kept, cutoff)
 
     no_change = LinearModel(0.0, dict.fromkeys(features, 0.0))
     version_no = store.save(NEXT_CLOSE, fit_linear(training, list(features), "target", no_change), cutoff)
@@ -49,12 +48,11 @@ def forecast_next_close(bars: DataFrame, cutoff: date, store: ModelStore) -> Dat
 
 def forecast_volatility(bars: DataFrame, cutoff: date) -> DataFrame:
     """Predict each bar's next volatility. Fitted on logarithms, the prediction is a median rather than a mean."""
-    level = F.col("level")
-    features = {name: F.avg(level).over(last_bars(size)) for name, size in VOLATILITY_FEATURES.items()}
+    features = {name: moving_mean("level", size) for name, size in VOLATILITY_FEATURES.items()}
     size = F.least(F.abs("volatility").cast("double"), F.lit(VOLATILITY_CAP))
     levels = priced(bars).where(F.isnotnull("volatility")).withColumn("level", F.log(size + VOLATILITY_FLOOR))
     kept = ["volatility", F.lead("volatility").over(history()).alias("next_volatility")]
-    training, test = _split_examples(levels, features, level, kept, cutoff)
+    training, test = _split_examples(levels, features, "level", kept, cutoff)
 
     model = fit_linear(training, list(features), "target", fallback=LinearModel(0.0, {"month_level": 1.0}))
     predicted = F.greatest(F.least(F.exp(model.predict()) - VOLATILITY_FLOOR, F.lit(VOLATILITY_CAP)), F.lit(0.0))
@@ -62,7 +60,7 @@ def forecast_volatility(bars: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _split_examples(
-    rows: DataFrame, features: dict[str, Column], value: Column, kept: list[Column | str], cutoff: date
+    rows: DataFrame, features: dict[str, Column], value: str, kept: list[Column | str], cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test examples whose `target` is the next bar's `value`, from one pass over the histories."""
     examples = rows.select(

@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 # The model reads and predicts log returns in percent.
 PERCENT = 100
 
-SYMBOLS_PER_BLOCK = 2000
+SYMBOLS_PER_BLOCK = 500
 WEIGHTS_PER_PACK = 1_000_000
 
 SCORES = record(model_id=LONG, symbol=STRING, last_date=DATE, predicted_close=DOUBLE)
@@ -96,7 +96,9 @@ def _apply_versions(bars: DataFrame, versions: DataFrame, run_day: date, kernel:
 
     def spread(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int):
         rows = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_count)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("block", "pack")
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        # Going by their few bytes, Spark would merge these partitions, though each is seconds of work.
+        return rows.repartition(2 * blocks * packs, "block", "pack").groupBy("block", "pack")
 
     columns = schema.names
 

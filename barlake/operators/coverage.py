@@ -1,7 +1,9 @@
-"""The extent of each symbol's stored history."""
+"""The days that rows extend over."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,12 @@ def coverage(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(
         F.count("*").alias("bar_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+
+
+def day_span(rows: DataFrame, start: str, end: str | None = None) -> tuple[date, date] | None:
+    """The first day in column `start` and the last in `end`, by default the same; none without rows.
+
+    As literals in a filter they let Spark skip the folders and files of all other days.
+    """
+    first, last = rows.agg(F.min(start).cast("date"), F.max(end or start).cast("date")).first()
+    return (first, last) if first else None

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import price_ratio
@@ -31,6 +31,11 @@ def last_bars(count: int) -> WindowSpec:
     return history().rowsBetween(1 - count, Window.currentRow)
 
 
+def moving_mean(column: str, count: int) -> Column:
+    """The mean of a symbol's last `count` values, once it has that many. Spark slides a sum much faster than `avg`."""
+    return F.sum(column).over(last_bars(count)) / count
+
+
 def priced(bars: DataFrame) -> DataFrame:
     """The bars with a positive close. The warehouse admits others, but no ratio can be taken from them."""
     return bars.where(F.col("close_price") > 0)

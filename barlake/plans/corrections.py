@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import is_incomplete, to_price
+from barlake.operators.coverage import day_span
 from barlake.operators.dedupe import keep_greatest
 from barlake.operators.validation import broken_rules, flag_present, value_rules, with_stored_values
 from barlake.schemas import BAR_KEY, BAR_PRICES, BARS, CORRECTIONS, RAW_PRICES
+from barlake.sources.parallel import side_by_side
 from barlake.sources.scratch import workspace
 from barlake.sources.warehouse import Warehouse
 
@@ -26,13 +28,16 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
         checked = pin(check_corrections(corrections, warehouse.tickers.read(), warehouse.calendar.read()))
         valid = checked.where(F.col("reasons") == "").drop("reasons", "raw")
         invalid = checked.where(F.col("reasons") != "").select("raw.*", "reasons")
-        applied, bars = warehouse.applied_corrections.read_alongside(valid), warehouse.bars.read_alongside(valid)
-        winners = pin(winning_corrections(valid, applied, bars))
 
-        warehouse.correction_rejects.insert_missing(invalid.dropDuplicates(["correction_id"]))
-        # The record comes first: once a bar is stored, a retry could no longer tell that it had been missing.
-        warehouse.applied_corrections.upsert(winners)
-        warehouse.bars.upsert(winners)
+        def upsert() -> None:
+            if days := day_span(valid, "date"):
+                applied, bars = warehouse.applied_corrections.read(*days), warehouse.bars.read(*days)
+                winners = pin(winning_corrections(valid, applied, bars))
+                # The record comes first: once a bar is stored, a retry could no longer tell that it had been missing.
+                warehouse.applied_corrections.upsert(winners)
+                warehouse.bars.upsert(winners)
+
+        side_by_side(warehouse.spark, upsert, lambda: warehouse.correction_rejects.insert_missing(invalid.distinct()))
 
 
 def check_corrections(corrections: DataFrame, tickers: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from barlake.operators.expected_sql import BAR_COLUMNS, BARS, MARKET, calendar_through, rounded, unbounded_volatility
+from barlake.quality.expected_sql import PROVIDER_RECONCILIATION
 
 _TYPED_RAW = f"""typed AS (
     SELECT symbol, coalesce(date, datetime)::DATE AS date, volume, landed_at,
@@ -187,3 +188,22 @@ WITH files AS (
 )
 SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL
 """
+
+PROVIDER_FILES_LOAD = f"""
+WITH raw_bars AS (
+    SELECT DISTINCT symbol, date, date AS datetime, open_price::DOUBLE AS open, high_price::DOUBLE AS high,
+           low_price::DOUBLE AS low, close_price::DOUBLE AS close, volume, date AS landed_at
+    FROM ({PROVIDER_FILES_IMPORT})
+)
+SELECT * FROM ({LOAD} SELECT * FROM accepted)
+"""
+
+PROVIDER_REPAIRS = f"""
+WITH {BARS}, repairs AS (
+    SELECT *, close_price AS adj_close, TRY_CAST({unbounded_volatility()} AS DECIMAL(8, 4)) AS volatility
+    FROM ({PROVIDER_RECONCILIATION}) SEMI JOIN dim_tickers USING (symbol)
+    WHERE open_price >= 0 AND volume >= 0 AND volatility IS NOT NULL
+)
+SELECT {BAR_COLUMNS}, finding FROM repairs
+UNION ALL SELECT *, NULL FROM bars ANTI JOIN repairs USING (symbol, date)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import bar_day
 from barlake.functions.prices import is_incomplete
 from barlake.operators.validation import broken_rules, flag_present, flag_repeats, value_rules, with_stored_values
-from barlake.schemas import BARS, MAX_SYMBOL_LENGTH, RAW_BARS, RAW_PRICES, STRING, record
+from barlake.schemas import BARS, RAW_BARS, RAW_PRICES, STRING, TICKER_LENGTHS, record
 from barlake.sources.scratch import workspace
 
 FAILING_ROWS = record(RAW_BARS, rules=STRING)
@@ -31,7 +31,7 @@ def check_landed(landed: DataFrame, symbols: DataFrame, calendar: DataFrame) ->
     rules = {
         "MISSING_VALUE": F.isnull("day") | is_incomplete(RAW_PRICES),
         **value_rules(),
-        "SYMBOL_TOO_LONG": F.length("symbol") > MAX_SYMBOL_LENGTH,
+        "SYMBOL_TOO_LONG": F.length("symbol") > TICKER_LENGTHS["symbol"],
         "UNKNOWN_SYMBOL": ~F.col("is_known"),
         "OUTSIDE_CALENDAR": F.isnotnull("day") & ~F.col("has_day"),
         "DUPLICATE_KEY": F.col("is_repeated"),

@@ -19,6 +19,7 @@ from barlake.functions.tickers import is_too_long, market
 from barlake.operators.coverage import coverage
 from barlake.operators.validation import broken_rules, flag_repeats, value_rules, with_stored_values
 from barlake.schemas import BAR_PRICES, BARS, FIRST_DAY, RAW_BARS, RAW_PRICES
+from barlake.sources.parallel import side_by_side
 from barlake.sources.scratch import workspace
 from barlake.sources.warehouse import Warehouse
 
@@ -64,17 +65,24 @@ def run_load(
             raise RowsRejected(f"{rejected} landed rows break the warehouse's rules")
         on_step(run_at, CHECKED)
 
-        summary = pin(summarise_batch(batch, windows).withColumn("run_at", wall_clock(run_at)))
-        warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31))
-        if rejected:
-            warehouse.load_rejects.insert_missing(rejected_rows(batch, run_day))
-        if not accepted:
-            # If this is a rerun, the outcomes of the attempt that did the work stay on record.
-            return warehouse.load_outcomes.insert_missing(summary)
-        warehouse.load_outcomes.upsert(summary)
-        warehouse.tickers.overwrite(merge_tickers(warehouse.tickers.read(), summary, run_at))
+        def write_summaries() -> None:
+            summary = pin(summarise_batch(batch, windows).withColumn("run_at", wall_clock(run_at)))
+            if accepted:
+                warehouse.load_outcomes.upsert(summary)
+                warehouse.tickers.overwrite(merge_tickers(warehouse.tickers.read(), summary, run_at))
+            else:
+                # If this is a rerun, the outcomes of the attempt that did the work stay on record.
+                warehouse.load_outcomes.insert_missing(summary)
+
+        side_by_side(
+            warehouse.spark,
+            write_summaries,
+            lambda: warehouse.load_rejects.insert_missing(rejected_rows(batch, run_day)),
+            lambda: warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31)),
+        )
         on_step(run_at, TICKERS_WRITTEN)
-        warehouse.bars.append_whole(accepted_bars(batch))
+        if accepted:
+            warehouse.bars.append_whole(accepted_bars(batch))
         on_step(run_at, BARS_WRITTEN)
 
 
@@ -196,7 +204,7 @@ def bars_loaded(warehouse: Warehouse, first_run: date, last_run: date) -> DataFr
     """The stored bars that the runs of these days added, each with the run day it was `loaded_on`."""
     spans = warehouse.load_outcomes.read(first_run, last_run).where(F.col("rows_loaded") > 0)
     return (
-        warehouse.bars.read(last=last_run)
+        warehouse.bars.read(FIRST_DAY, last_run)
         .join(spans, "symbol")
         .where(F.col("date").between(F.col("loaded_from"), F.col("loaded_through")))
         .select(*BARS.names, day_of("run_at").alias("loaded_on"))

@@ -17,20 +17,13 @@ from barlake.operators.calendar import calendar_days
 from barlake.plans import load
 from barlake.plans.corrections import apply_corrections
 from barlake.plans.landing_check import split_landed, violation_counts
+from barlake.plans.repairs import repair_from_provider
 from barlake.plans.weekday_loads import run_weekday_loads, stop_once
 from barlake.schemas import BAR_KEY, FIRST_DAY, LAST_SEEDED_DAY
 from barlake.sources.inputs import read_bars, read_table, read_tickers
 from barlake.sources.provider_files import import_files
 from barlake.sources.scratch import new_folder, pin
-from barlake.sources.warehouse import Warehouse
-
-
-def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse in scratch space that stores the folder's tickers and bars."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.import_tables(read_tickers(spark, data_dir), read_bars(spark, data_dir))
-    warehouse.set_up()
-    return warehouse
+from barlake.sources.warehouse import Warehouse, warehouse_copy
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +135,21 @@ def provider_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_files(spark, read_table(spark, data_dir, "provider_files"), new_folder(spark, "import")).bars
 
 
+def provider_files_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Import the provider's downloads and run the incremental load on them; return the bars that it added."""
+    imported = import_files(spark, read_table(spark, data_dir, "provider_files"), new_folder(spark, "import"))
+    warehouse = warehouse_copy(spark, data_dir)
+    load.run_load(warehouse, read_table(spark, data_dir, "watchlist"), imported.landed_rows(), run_at)
+    return load.bars_loaded(warehouse, run_at.date(), run_at.date()).drop("loaded_on")
+
+
+def provider_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after late and restated provider bars were applied, with the `finding` behind each change."""
+    warehouse = warehouse_copy(spark, data_dir)
+    repairs = repair_from_provider(warehouse, read_table(spark, data_dir, "raw_bars"))
+    return warehouse.bars.read().join(repairs.select(*BAR_KEY, "finding"), BAR_KEY, "left")
+
+
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     warehouse.set_up()

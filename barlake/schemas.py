@@ -17,9 +17,8 @@ PRICE = T.DecimalType(12, 4)
 RATIO = T.DecimalType(8, 4)
 VECTOR = T.ArrayType(DOUBLE)
 
-MAX_SYMBOL_LENGTH = 20
-MAX_NAME_LENGTH = 100
-MAX_MARKET_LENGTH = 20
+# The greatest number of characters that each text column of the ticker dimension stores.
+TICKER_LENGTHS = {"symbol": 20, "name": 100, "market": 20, "sector": 50}
 
 # The days that a new calendar is seeded with. A symbol without bars is loaded from the first of them.
 FIRST_DAY = date(2020, 1, 1)

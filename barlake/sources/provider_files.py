@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import all_of, any_of
-from barlake.schemas import BAR_PRICES, DATE, LONG, PRICE, TIME
+from barlake.operators.columns import computed_once
+from barlake.schemas import BAR_PRICES, DATE, LONG, PRICE, RAW_BARS, RAW_PRICES, TIME
 from barlake.sources.scratch import workspace
 
 # The provider's header names for each stored column, in order of preference.
@@ -38,6 +39,12 @@ class ImportedFiles(NamedTuple):
     unreadable_lines: DataFrame
     files: DataFrame
 
+    def landed_rows(self) -> DataFrame:
+        """The staged bars as provider rows for a load. Downloads overlap, so identical lines count as one row."""
+        lines = self.bars.join(self.files.select("file_id", "landed_at"), "file_id")
+        rows = lines.groupBy("symbol", *HEADERS).agg(F.min("landed_at").alias("landed_at"))
+        return rows.withColumnsRenamed(dict(zip(BAR_PRICES, RAW_PRICES))).to(RAW_BARS)
+
 
 def import_files(spark: SparkSession, files: DataFrame | str, out: str) -> ImportedFiles:
     """Stage the readable bars, quarantine the other lines and report on each file, in new folders under `out`.
@@ -145,7 +152,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
     first_line = F.split("body", _LINE_END, 2)[0]
     return (
-        files.withColumn("header", F.explode(F.array(F.split(first_line, ","))))
+        computed_once(files, header=F.split(first_line, ","))
         .withColumn("width", F.size("header"))
         .withColumn("places", F.struct(*[place(names).alias(column) for column, names in HEADERS.items()]))
         .withColumn("has_columns", all_of(F.col("places")[column].isNotNull() for column in HEADERS))

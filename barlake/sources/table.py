@@ -3,6 +3,8 @@
 Parquet has no transactions, so a write that must not stay half done is first completed in a staging folder
 beside the table and only then copied in. If the copy is interrupted, the table refuses to be read until
 `recover` has repeated it. There is one writer at a time.
+
+Rows are written by the tasks that hold them, without a shuffle, so a period with most of the rows slows no task.
 """
 
 from __future__ import annotations
@@ -12,14 +14,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.schemas import FIRST_DAY, INT, record
 from barlake.sources.folders import Folders
 
-_APPEND, _REWRITE = "append", "rewrite"
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
 
@@ -41,12 +42,21 @@ class Period:
     def of_rows(self) -> Column:
         """The folder number of each row."""
         digits = F.year(self.source).cast("long") * 10000 + F.month(self.source) * 100 + F.dayofmonth(self.source)
-        return F.floor(digits / self.divisor).cast(INT).alias(self.column)
+        return F.floor(digits / self.divisor).cast("int").alias(self.column)
 
     def of_day(self, day: date) -> int:
         """The folder number of one day."""
         return (day.year * 10000 + day.month * 100 + day.day) // self.divisor
 
+    def spans(self, first: date, last: date) -> Column:
+        """Whether a row lies in the days. Spark skips folders only on their own column, so that is bounded too."""
+        in_folders = F.col(self.column).between(self.of_day(first), self.of_day(last))
+        return in_folders & F.col(self.source).cast("date").between(first, last)
+
+    def folder(self, number: int) -> str:
+        """The name of a period's folder."""
+        return f"{self.column}={number}"
+
 
 def by_year(source: str) -> Period:
     """One folder per calendar year of `source`."""
@@ -65,7 +75,8 @@ def by_day(source: str) -> Period:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that needs no Python worker."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*columns).limit(0)
 
 
 @dataclass(frozen=True)
@@ -86,53 +97,47 @@ class Table:
         return bool(self._data_names(self.path) or self._unfinished())
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The stored rows, optionally only those from day `first` through day `last`. A missing table is empty."""
-        if self._unfinished():
-            raise UnfinishedWrite(f"a write to {self.path} has not finished; rerun its job or call recover()")
-        rows = self._scan(self.path)
-        # Spark skips folders only on their own column, so each bound is stated for both.
-        if first:
-            rows = rows.where((self._day >= first) & (F.col(self.period.column) >= self.period.of_day(first)))
-        if last:
-            rows = rows.where((self._day <= last) & (F.col(self.period.column) <= self.period.of_day(last)))
+        """The stored rows, or those from day `first` through day `last`. A missing table is empty."""
+        rows = self._stored()
+        if first or last:
+            rows = rows.where(self.period.spans(first or date.min, last or date.max))
         return rows.select(self.schema.names)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the periods that `rows` fall in."""
-        if not (self.period and self.exists()):
-            return self.read()
-        return self._read_periods(self._periods_of(rows))
+        return self._read_periods(self._periods_of(rows)) if self.exists() else self.read()
 
     def create(self) -> None:
-        """Create the table empty unless it exists."""
+        """Create the table empty unless it exists. A file without rows lets any Parquet reader see its columns."""
         if not self.exists():
-            self._write_empty(self.path, "append")
+            folder = f"{self.path}/{self.period.folder(self.period.of_day(FIRST_DAY))}" if self.period else self.path
+            no_rows(self.spark, self.schema).write.parquet(folder, mode="append")
 
     def clear(self) -> None:
         """Replace all rows by none, and abandon any unfinished write."""
         for stage in self._unfinished():
             self._folders.touch(f"{stage}/{_PUBLISHED}")
-        writer = self._writer(self._arranged(no_rows(self.spark, self.schema)))
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
-        self.create()
+        if self.exists():
+            writer = no_rows(self.spark, self._stored_schema).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self._period_column)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are. A stop midway may leave some of them stored."""
-        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
+        self._write(rows, self.path)
 
     def append_whole(self, rows: DataFrame) -> None:
         """Add rows with new keys such that, once recovered, a stop has left all of them stored or none."""
-        self._stage_and_publish(rows, _APPEND)
+        self._stage_and_publish(rows, "append")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows that aren't stored yet; stored rows win. Repeating the call completes a stopped one."""
-        if not self.exists():
-            return self.append(rows)
-        self.append(self._absent(rows, self.read_alongside(rows)))
+        if self.exists() and self._holds_any(periods := self._periods_of(rows)):
+            rows = self._absent(rows, self._read_periods(periods))
+        self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, each in place of any stored row with its key."""
-        self.replace(rows.select(*{*self.key, *self._period_source}), rows)
+        self.replace(rows.select(*self.key), rows)
 
     def replace_slice(self, rows: DataFrame, **labels: date) -> None:
         """Store `rows` under the given column values, in place of all stored rows that carry them."""
@@ -142,33 +147,28 @@ class Table:
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that equal a row of `outdated` in all its columns, and add `rows`.
 
-        Only periods that change are rewritten, and none if nothing is to be removed. Both inputs are read more
-        than once, so pin those that are costly to compute.
+        `outdated` must cover `rows` as well. Only its periods are rewritten, and none if nothing stored is to go.
+        It is read more than once, so pin it if it is costly to compute.
         """
-        if not self.exists():
-            return self.append(rows)
-        removed = self.read_alongside(outdated).join(outdated, outdated.columns, "left_semi")
-        periods = self._periods_of(removed)
-        if not periods:
-            return self.append(rows)
-        if self.period:
-            periods |= self._periods_of(rows)
-        kept = self._read_periods(periods).join(outdated, outdated.columns, "left_anti")
-        self._stage_and_publish(kept.unionByName(rows.select(self.schema.names)), _REWRITE, periods)
+        if self.exists() and self._holds_any(periods := self._periods_of(outdated)):
+            stored = self._read_periods(periods)
+            if not stored.join(outdated, outdated.columns, "left_semi").isEmpty():
+                kept = stored.join(outdated, outdated.columns, "left_anti")
+                self._stage_and_publish(kept.unionByName(rows.select(self.schema.names)), "overwrite", periods)
+                return
+        self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table itself, the whole of a table without periods."""
-        if self.period:
-            raise ValueError(f"{self.path} is split by {self.period.column}; use replace()")
-        self._stage_and_publish(rows, _REWRITE)
+        """Make `rows`, which may be computed from the table itself, the whole of each period that they fall in."""
+        self._stage_and_publish(rows, "overwrite")
 
     def recover(self) -> None:
         """Finish a write that was staged in full but stopped while it was copied in."""
         for stage in self._unfinished():
-            if stage.rpartition("/")[2].startswith(_APPEND):
+            if stage.rpartition("/")[2].startswith("append"):
                 self.append(self._absent(self._scan(stage), self._scan(self.path).select(self.schema.names)))
             else:
-                self._publish(stage, _REWRITE)
+                self._publish(stage, "overwrite")
             self._folders.touch(f"{stage}/{_PUBLISHED}")
 
     @cached_property
@@ -180,18 +180,14 @@ class Table:
         parent, _, name = self.path.rpartition("/")
         return f"{parent}/_staging/{name}"
 
-    @property
-    def _day(self) -> Column:
-        return F.col(self.period.source).cast("date")
-
-    @property
-    def _period_source(self) -> list[str]:
-        return [self.period.source] if self.period else []
-
     @property
     def _period_column(self) -> list[str]:
         return [self.period.column] if self.period else []
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return record(self.schema, **dict.fromkeys(self._period_column, INT))
+
     def _data_names(self, folder: str) -> list[str]:
         return [name for name in self._folders.names(folder) if not name.startswith(("_", "."))]
 
@@ -201,61 +197,57 @@ class Table:
         return [stage for stage in stages if exists(f"{stage}/{_READY}") and not exists(f"{stage}/{_PUBLISHED}")]
 
     def _scan(self, folder: str) -> DataFrame:
-        schema = record(self.schema, **dict.fromkeys(self._period_column, INT))
         if not self._folders.exists(folder):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(folder)
+            return no_rows(self.spark, self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(folder)
 
-    def _periods_of(self, rows: DataFrame) -> set[int]:
-        """The folder numbers that `rows` fall in. A table without periods counts as the single period 0."""
-        if not self.period:
-            return set() if rows.isEmpty() else {0}
-        return {number for (number,) in rows.select(self.period.of_rows()).distinct().collect()}
+    def _stored(self) -> DataFrame:
+        if self._unfinished():
+            raise UnfinishedWrite(f"a write to {self.path} has not finished; rerun its job or call recover()")
+        return self._scan(self.path)
 
-    def _read_periods(self, periods: Iterable[int]) -> DataFrame:
-        rows = self.read()
-        return rows.where(F.col(self.period.column).isin(sorted(periods))) if self.period else rows
+    def _periods_of(self, rows: DataFrame) -> list[int]:
+        """The numbers of the folders that `rows` belong in."""
+        return sorted(row[0] for row in rows.select(self.period.of_rows()).distinct().collect()) if self.period else []
+
+    def _holds_any(self, periods: list[int]) -> bool:
+        if not self.period or self._unfinished():
+            return True
+        return any(self._folders.exists(f"{self.path}/{self.period.folder(number)}") for number in periods)
+
+    def _read_periods(self, periods: list[int]) -> DataFrame:
+        rows = self._stored()
+        return (rows.where(F.col(self.period.column).isin(periods)) if self.period else rows).select(self.schema.names)
 
     def _absent(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
         return rows.join(stored, list(self.key), "left_anti") if self.key else rows.exceptAll(stored)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """`rows` in the declared types, dealt to tasks so that files get a useful size however full a period is."""
-        typed = rows.select(self.schema.names).to(self.schema)
-        if self.period:
-            typed = typed.select("*", self.period.of_rows())
-        return typed.hint("rebalance", *self._period_column)
-
-    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         """Files are sorted by key, so that Parquet's page statistics serve as an index."""
+        rows = rows.select(self.schema.names).to(self.schema)
+        if self.period:
+            rows = rows.select("*", self.period.of_rows())
         if self.key:
-            arranged = arranged.sortWithinPartitions(*self._period_column, *self.key)
-        return arranged.write.partitionBy(*self._period_column)
-
-    def _write_empty(self, folder: str, mode: str) -> None:
-        """Write a file without rows, from which any Parquet reader can still tell the columns."""
-        if self.period and folder == self.path:
-            folder = f"{folder}/{self.period.column}={self.period.of_day(FIRST_DAY)}"
-        no_rows(self.spark, self.schema).write.mode(mode).parquet(folder)
-
-    def _stage_and_publish(self, rows: DataFrame, kind: str, periods: Iterable[int] = ()) -> None:
-        with self._folders.temporary(self._staging, kind) as stage:
-            self._writer(self._arranged(rows)).mode("append").parquet(stage)
-            if self.period:
-                for number in periods:
-                    self._folders.make(f"{stage}/{self.period.column}={number}")
+            rows = rows.sortWithinPartitions(*self._period_column, *self.key)
+        rows.write.parquet(folder, mode="append", partitionBy=self._period_column)
+
+    def _stage_and_publish(self, rows: DataFrame, mode: str, periods: Iterable[int] = ()) -> None:
+        with self._folders.temporary(self._staging, mode) as stage:
+            self._write(rows, stage)
+            for number in periods:
+                self._folders.make(f"{stage}/{self.period.folder(number)}")
             self._folders.touch(f"{stage}/{_READY}")
-            self._publish(stage, kind)
+            self._publish(stage, mode)
             self._folders.touch(f"{stage}/{_PUBLISHED}")
 
-    def _publish(self, stage: str, kind: str) -> None:
-        writer = self._writer(self._scan(stage))
-        if kind == _APPEND:
-            return writer.mode("append").parquet(self.path)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+    def _publish(self, stage: str, mode: str) -> None:
+        writer = self._scan(stage).write
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode=mode, partitionBy=self._period_column)
         if self.period:
             # Dynamic overwrite passes over a period that has lost its last row.
             for name in self._data_names(stage):
                 if not self._data_names(f"{stage}/{name}"):
-                    self._write_empty(f"{self.path}/{name}", "overwrite")
+                    no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{name}", mode="overwrite")

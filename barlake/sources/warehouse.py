@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.operators.calendar import calendar_days
 from barlake.schemas import BAR_KEY, DATE, FIRST_DAY, LAST_SEEDED_DAY, LONG, STRING, TIME, record
+from barlake.sources.inputs import read_bars, read_tickers
+from barlake.sources.parallel import side_by_side
+from barlake.sources.scratch import new_folder
 from barlake.sources.table import Table, by_day, by_month, by_year
 
 LOAD_REJECTS = record(schemas.RAW_BARS, bar_date=DATE, reasons=STRING, run_day=DATE)
@@ -54,9 +57,8 @@ class Warehouse:
     def set_up(self) -> None:
         """Create the missing tables and calendar days. Stored rows are left alone, so it can always be rerun."""
         self.recover()
-        self.tickers.create()
-        self.bars.create()
-        self.extend_calendar(FIRST_DAY, LAST_SEEDED_DAY)
+        seed_calendar = partial(self.extend_calendar, FIRST_DAY, LAST_SEEDED_DAY)
+        side_by_side(self.spark, self.tickers.create, self.bars.create, seed_calendar)
 
     def rebuild(self, *, discard_all_rows: bool) -> None:
         """Empty the star and seed its calendar anew. Run it again to complete one that stopped.
@@ -68,7 +70,7 @@ class Warehouse:
         # Bars go first, so that a stop never leaves a bar without its ticker or day.
         for table in (self.bars, self.applied_corrections, self.load_outcomes, self.tickers, self.calendar):
             table.clear()
-        self.extend_calendar(FIRST_DAY, LAST_SEEDED_DAY)
+        self.set_up()
 
     def extend_calendar(self, first: date, last: date) -> None:
         """Add the days from `first` through `last` that the calendar lacks."""
@@ -78,12 +80,16 @@ class Warehouse:
 
     def import_tables(self, tickers: DataFrame, bars: DataFrame) -> None:
         """Store exported tickers and bars as they are. Rows whose key is stored already are skipped."""
-        self.tickers.insert_missing(tickers)
-        self.bars.insert_missing(bars)
+        side_by_side(self.spark, lambda: self.tickers.insert_missing(tickers), lambda: self.bars.insert_missing(bars))
+
+    def compact(self, year: int) -> None:
+        """Merge the files that a year's loads added, into files that each hold a narrow range of symbols."""
+        self.recover()
+        self.bars.overwrite(self.bars.read(date(year, 1, 1), date(year, 12, 31)).repartitionByRange("symbol"))
 
     def recover(self) -> None:
         """Finish whatever write a stopped job left half done."""
-        for table in (self.tickers, self.applied_corrections, self.load_rejects, self.bars):
+        for table in (self.tickers, self.applied_corrections, self.load_outcomes, self.load_rejects, self.bars):
             table.recover()
 
     def star(self) -> dict[str, DataFrame]:
@@ -97,3 +103,14 @@ class Warehouse:
             for name, rows in self.star().items()
         ]
         return reduce(DataFrame.union, counts)
+
+
+def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in scratch space that stores a data folder's tickers and bars."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    side_by_side(
+        spark,
+        lambda: warehouse.import_tables(read_tickers(spark, data_dir), read_bars(spark, data_dir)),
+        lambda: warehouse.extend_calendar(FIRST_DAY, LAST_SEEDED_DAY),
+    )
+    return warehouse

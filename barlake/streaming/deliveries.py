@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.dates import day_of
-
 # A backlog is cut into deliveries of about this size, so that a stop never loses more than one of them.
 MAX_DELIVERY_BYTES = 256 * 2**30
 
@@ -25,9 +21,3 @@ def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None
     """Call `apply` with each delivery that has not been applied yet, and its number. Progress is kept in `folder`."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/_progress")
     writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
-
-
-def day_span(rows: DataFrame, first: str, last: str) -> tuple[date, date] | None:
-    """The day of the least time in `first` and that of the greatest in `last`; none without rows."""
-    span = rows.agg(F.min(day_of(first)), F.max(day_of(last))).first()
-    return tuple(span) if span[0] else None

@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.coverage import day_span
 from barlake.operators.joins import join_lookup
 from barlake.schemas import INT, LONG, STRING, TIME, record
+from barlake.sources.parallel import side_by_side
 from barlake.sources.scratch import workspace
 from barlake.sources.table import Table, by_month
-from barlake.streaming.deliveries import day_span, drain
+from barlake.streaming.deliveries import drain
 
 MATCH_WITHIN = timedelta(days=7)
 
@@ -32,15 +34,20 @@ def follow_feedback(feedback: DataFrame, forecasts: DataFrame, folder: str) -> D
             new = pin(delivery.distinct())
             known = new_forecasts = new.where(F.isnull("feedback_id")).select(FORECASTS.names)
             unmatched = new_feedback = new.where(F.isnotnull("feedback_id")).select(FEEDBACK.names)
-            if made.exists() and (days := day_span(new_feedback, "given_at", "given_at")):
+            if made.exists() and (days := day_span(new_feedback, "given_at")):
                 known = known.union(made.read(days[0] - MATCH_WITHIN, days[1])).distinct()
-            if waiting.exists() and (days := day_span(new_forecasts, "made_at", "made_at")):
+            if waiting.exists() and (days := day_span(new_forecasts, "made_at")):
                 unmatched = unmatched.union(waiting.read(days[0], days[1] + MATCH_WITHIN)).distinct()
 
             is_timely = F.col("given_at").between(F.col("made_at"), F.col("made_at") + MATCH_WITHIN)
-            matches.insert_missing(join_lookup(unmatched, known, ["forecast_id"]).where(is_timely))
-            waiting.insert_missing(join_lookup(new_feedback, known, ["forecast_id"], "left_anti"))
-            made.insert_missing(new_forecasts)
+            matched = join_lookup(unmatched, known, ["forecast_id"]).where(is_timely)
+            early = join_lookup(new_feedback, known, ["forecast_id"], "left_anti")
+            side_by_side(
+                spark,
+                lambda: matches.insert_missing(matched),
+                lambda: waiting.insert_missing(early),
+                lambda: made.insert_missing(new_forecasts),
+            )
 
     given = feedback.where(F.isnotnull("forecast_id")).select(FEEDBACK.names)
     drain(given.unionByName(forecasts.select(FORECASTS.names), allowMissingColumns=True), folder, apply)

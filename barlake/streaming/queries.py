@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.defaults import RUN_AT
-from barlake.plans.queries import warehouse_copy
 from barlake.sources.inputs import INPUT_SCHEMAS, read_bars, read_table
 from barlake.sources.scratch import new_folder
+from barlake.sources.warehouse import warehouse_copy
 from barlake.streaming import feedback, prices, requests
 from barlake.streaming.deliveries import landing_stream
 from barlake.streaming.ingest import ingest

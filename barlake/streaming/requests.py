@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from barlake.assistant.audit import OK, Policy, audit_log
 from barlake.functions.dates import hour_start
+from barlake.operators.coverage import day_span
 from barlake.schemas import LONG, STRING, TIME, record
 from barlake.sources.scratch import workspace
 from barlake.sources.table import Table, by_month
-from barlake.streaming.deliveries import day_span, drain
+from barlake.streaming.deliveries import drain
 
 SESSION_GAP_MINUTES = 30
 SESSION_GAP = timedelta(minutes=SESSION_GAP_MINUTES)
@@ -59,9 +60,9 @@ def follow_sessions(requests: DataFrame, folder: str) -> DataFrame:
             seen.insert_missing(new)
             spans = pin(_spans_to_redo(new, sessions.read()))
             if days := day_span(spans, "since", "until"):
-                redone = sessions_of(_within(seen.read(*days), "asked_at", spans))
-                outdated = _within(sessions.read(*days), "session_start", spans)
-                sessions.replace(outdated.select(sessions.key), pin(redone))
+                redone = pin(sessions_of(_within(seen.read(*days), "asked_at", spans)))
+                outdated = _within(sessions.read(*days), "session_start", spans).select(sessions.key)
+                sessions.replace(outdated.union(redone.select(sessions.key)), redone)
 
     drain(requests.where(F.isnotnull("user_id")).select(REQUESTS.names), folder, apply)
     return sessions.read()
