@@ -122,7 +122,7 @@ FROM days d ASOF JOIN fact_ohlcv f ON f.symbol = d.symbol AND d.date >= f.date
 DAILY_MOVERS = f"""
 WITH {MOVES}
 SELECT date, CASE WHEN daily_return > 0 THEN 'gain' ELSE 'loss' END AS side,
-       (row_number() OVER (PARTITION BY date, side ORDER BY abs(round(daily_return, 10)) DESC, symbol))::INT AS position,
+       row_number() OVER (PARTITION BY date, side ORDER BY abs(round(daily_return, 10)) DESC, symbol)::INT AS position,
        symbol, close_price, daily_return
 FROM moves
 WHERE daily_return <> 0

@@ -52,7 +52,8 @@ def correlated_peers(
         return pa.concat_tables(_best_of_rows(tile.symbols, *view, count, min_similarity) for view in views)
 
     schema = "symbol string, peer string, similarity double"
-    found = compare_in_tiles(_bucketed(series, bits, tables, seed), ["table", "bucket"], nearest, schema, block_size)
+    candidates, group = (_bucketed(series, bits, tables, seed), ["table", "bucket"]) if bits else (series, [])
+    found = compare_in_tiles(candidates, group, nearest, schema, block_size)
     ranking = Window.partitionBy("symbol").orderBy(without_noise("similarity").desc(), "peer")
     return (
         found.groupBy("symbol", "peer")
@@ -77,8 +78,6 @@ def hashing_plan(symbols: int, min_similarity: float, block_size: int) -> tuple[
 
 def _bucketed(series: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
     """One copy of each series per hash `table`, with its `bucket` there: the sides it takes of `bits` hyperplanes."""
-    if not bits:
-        return series.withColumns({"table": F.lit(0), "bucket": F.lit(0)})
 
     @F.arrow_udf("array<bigint>")
     def buckets(days: pa.Array, values: pa.Array) -> pa.Array:

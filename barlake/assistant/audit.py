@@ -65,7 +65,8 @@ def describe_statements(rows: DataFrame) -> DataFrame:
     code and joined back.
     """
     code = sql_text.code_of("statement").alias("code")
-    described = join_lookup(rows.distinct().select("*", code), _describe_code(rows.select(code).distinct()), ["code"], "left")
+    descriptions = _describe_code(rows.select(code).distinct())
+    described = join_lookup(rows.distinct().select("*", code), descriptions, ["code"], "left")
     is_well_formed = (F.col("statement") != "") & F.col("is_balanced") & sql_text.has_closed_quotes("statement")
     return described.withColumn("is_well_formed", is_well_formed.eqNullSafe(True)).drop("is_balanced")
 

@@ -17,7 +17,9 @@ _STATEMENTS = f"""statements AS (
 )"""
 
 
-def _reason(allowed: str = "'dim_tickers', 'dimtime', 'fact_ohlcv'", max_limit: int = 500, required: bool = True) -> str:
+def _reason(
+    allowed: str = "'dim_tickers', 'dimtime', 'fact_ohlcv'", max_limit: int = 500, required: bool = True
+) -> str:
     return rf"""CASE
         WHEN coalesce(statement, '') = '' OR regexp_matches(code, '[''"]') OR regexp_matches(rest, '[()]')
             THEN 'MALFORMED'

@@ -40,7 +40,8 @@ class Form:
     def statement(self) -> Column:
         """The statement for a row's values. A quote in a symbol is doubled, so it stays inside its literal."""
         template = self.sql.format(**{name: f"%{place}$s" for place, name in enumerate(self.slots, 1)})
-        return F.format_string(template, *[F.replace(F.col(name).cast("string"), F.lit("'"), F.lit("''")) for name in self.slots])
+        values = [F.replace(F.col(name).cast("string"), F.lit("'"), F.lit("''")) for name in self.slots]
+        return F.format_string(template, *values)
 
 
 def _rows(answers: DataFrame, position: Column, *columns: str) -> DataFrame:
@@ -88,8 +89,8 @@ def _leaders(asked: DataFrame, star: Star, period: str, period_of_bar: Column) -
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= MAX_ROWS)
     )
-    position = F.col("position")
-    return _rows(asked.drop("symbol").join(leaders, period).where(position <= F.col("count")), position, "symbol", "traded")
+    wanted = asked.drop("symbol").join(leaders, period).where(F.col("position") <= F.col("count"))
+    return _rows(wanted, F.col("position"), "symbol", "traded")
 
 
 def _month_ends(asked: DataFrame, star: Star) -> DataFrame:
@@ -107,7 +108,8 @@ LAST_CLOSES = Form(
     lambda asked, star: _neighbouring_closes(asked, star, "today", backwards=True),
 )
 CLOSES_SINCE = Form(
-    "SELECT date, close_price FROM fact_ohlcv WHERE symbol = '{symbol}' AND date >= '{day}' ORDER BY date LIMIT {count}",
+    "SELECT date, close_price FROM fact_ohlcv WHERE symbol = '{symbol}' AND date >= '{day}' "
+    "ORDER BY date LIMIT {count}",
     lambda asked, star: _neighbouring_closes(asked, star, "day", backwards=False),
 )
 MONTHLY_RANGES = Form(
@@ -115,7 +117,9 @@ MONTHLY_RANGES = Form(
     "WHERE symbol = '{symbol}' AND EXTRACT(YEAR FROM date) = {year} GROUP BY 1 ORDER BY 1 LIMIT 12",
     _monthly_ranges,
 )
-TICKER_DETAILS = Form("SELECT symbol, name, market, sector FROM dim_tickers WHERE symbol = '{symbol}' LIMIT 1", _details)
+TICKER_DETAILS = Form(
+    "SELECT symbol, name, market, sector FROM dim_tickers WHERE symbol = '{symbol}' LIMIT 1", _details
+)
 DAY_LEADERS = Form(_LEADERS % "date = '{day}'", lambda asked, star: _leaders(asked, star, "day", F.col("date")))
 YEAR_LEADERS = Form(
     _LEADERS % "EXTRACT(YEAR FROM date) = {year}", lambda asked, star: _leaders(asked, star, "year", F.year("date"))

@@ -92,7 +92,10 @@ def write_statements(questions: DataFrame, tickers: DataFrame) -> DataFrame:
     wording = F.coalesce(F.replace(spaced, F.concat(F.lit(" "), "term", F.lit(" ")), F.lit(" ")), spaced)
     named = questions.join(_named_tickers(questions, tickers), "question", "left").withColumn("wording", wording)
     values = computed_once(
-        named, day=number(r"\d{4}-\d\d-\d\d", "date"), year=number(r"\d{4}", "int"), count=number(r"[1-9]\d{0,2}", "int")
+        named,
+        day=number(r"\d{4}-\d\d-\d\d", "date"),
+        year=number(r"\d{4}", "int"),
+        count=number(r"[1-9]\d{0,2}", "int"),
     )
     count = F.least(F.coalesce("count", by_intent(lambda intent: intent.count)), F.lit(forms.MAX_ROWS))
     statement = by_intent(lambda intent: intent.form.statement())
@@ -144,8 +147,6 @@ def _run_in_bulk(approved: DataFrame, star: Star) -> DataFrame:
 
     used_forms = dict.fromkeys(intent.form for intent in INTENTS.values())
     in_order = F.sort_array(F.collect_list(F.struct("position", "row")))["row"]
-    return (
-        reduce(DataFrame.union, map(answer, used_forms))
-        .groupBy("key")
-        .agg(F.count("*").alias("row_count"), F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("rows"))
-    )
+    as_json = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]"))
+    rows = reduce(DataFrame.union, map(answer, used_forms))
+    return rows.groupBy("key").agg(F.count("*").alias("row_count"), as_json.alias("rows"))

@@ -20,7 +20,8 @@ TODAY = r"(?i:current_date)\b(?:\s*+\(\s*+\))?"
 
 # Three backticks that start a line, with their language tag and the white space after it, or that end a line.
 _FENCE = r"(?md)```(?:(?<=^```)(?i:sql)?\s*+|$)"
-_WORD = r"[\p{L}\p{M}\p{N}_$]++"
+_LETTER = r"[\p{L}\p{M}\p{N}_$]"
+_WORD = rf"{_LETTER}++"
 _NAME = rf"(?:{_WORD}|{QUOTED_NAME})(?:\s*+\.\s*+(?:{_WORD}|{QUOTED_NAME}))*+"
 _TOKEN = rf"is\s++(?:not\s++)?distinct\s++from\b|{_NAME}|[(),]|'(?:\s*+,\s*+')*+|\[[^\[\]()\"]*+\]"
 _WITH_NAME = (
@@ -109,7 +110,7 @@ def outer_limit(after_limit: str, outer_depth: Column) -> Column:
 def selects_star(syntax: str) -> Column:
     """Whether * or alias.* is selected anywhere. Counting rows and multiplying don't count."""
     uncounted = F.regexp_replace(syntax, r"\bcount\s*+\([^()*]*+\*\s*+\)", "count")
-    alias = r"\b[\p{L}_][\p{L}\p{N}_$]*+\s*+\."
+    alias = rf"(?<!{_LETTER})(?!\d){_WORD}\s*+\."
     return uncounted.rlike(rf"(?:\b(?:select|distinct|all)|,|{alias})\s*+\*|\*\s*+(?:,|from\b)")
 
 
@@ -156,7 +157,9 @@ def _advance(state: Column, token: Column) -> Column:
 
     # A FROM in an expression, as in EXTRACT(year FROM date), brings no table; nor does a comma outside a FROM list.
     brings_table = (
-        token.isin("join", "table") | ((token == "from") & ~is_at(_IN_EXPRESSION)) | ((token == ",") & is_at(_AFTER_TABLE))
+        token.isin("join", "table")
+        | ((token == "from") & ~is_at(_IN_EXPRESSION))
+        | ((token == ",") & is_at(_AFTER_TABLE))
     )
     next_places = (
         F.when((token == ")") | (places == ""), outside)

@@ -29,7 +29,9 @@ ROLLING_METRICS = f"WITH {MOVES}, {_FEATURES} SELECT * FROM features"
 FEATURE_REFRESH = f"""
 WITH {CORRECTED}, {moves_of("corrected")}, {_FEATURES}
 SELECT * EXCLUDE (window_start)
-FROM (SELECT *, lag(date, 49, DATE '0001-01-01') OVER (PARTITION BY symbol ORDER BY date) AS window_start FROM features) f
+FROM (
+    SELECT *, lag(date, 49, DATE '0001-01-01') OVER (PARTITION BY symbol ORDER BY date) AS window_start FROM features
+) f
 WHERE EXISTS (SELECT 1 FROM winners w WHERE w.symbol = f.symbol AND w.date BETWEEN window_start AND f.date)
 """
 

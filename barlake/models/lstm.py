@@ -125,7 +125,7 @@ def _latest_closes(bars: DataFrame, run_day: date, count: int) -> DataFrame:
         .where(F.col("age") <= count)
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct("date", "close_price"))).alias("tail"))
-        .select("symbol", F.col("tail.date").alias("dates"), F.col("tail.close_price").cast("array<double>").alias("closes"))
+        .selectExpr("symbol", "tail.date AS dates", "CAST(tail.close_price AS ARRAY<DOUBLE>) AS closes")
     )
 
 

@@ -14,9 +14,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     Spark would run such a join inside the aggregation's stage, where adaptive execution cannot split a skewed
     partition. Joining on the key's hash as well gives the lookup a shuffle of its own and makes the split possible.
     """
-    key_hash = F.xxhash64(*key)
-    joined = rows.withColumn("key_hash", key_hash).join(lookup.withColumn("key_hash", key_hash), [*key, "key_hash"], how)
-    return joined.drop("key_hash")
+    rows, lookup = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, lookup))
+    return rows.join(lookup, [*key, "key_hash"], how).drop("key_hash")
 
 
 def join_newest_bar(rows: DataFrame, bars: DataFrame, as_of: str) -> DataFrame:
@@ -31,4 +30,4 @@ def join_newest_bar(rows: DataFrame, bars: DataFrame, as_of: str) -> DataFrame:
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumn("is_asked", F.isnull("bar"))
     so_far = Window.partitionBy("symbol").orderBy(as_of, "is_asked").rowsBetween(Window.unboundedPreceding, 0)
     answers = timeline.withColumn("bar", F.last("bar", ignorenulls=True).over(so_far)).where("is_asked")
-    return rows.join(answers.select("symbol", as_of, "bar.*"), ["symbol", as_of], "left")
+    return join_lookup(rows, answers.select("symbol", as_of, "bar.*"), ["symbol", as_of], "left")

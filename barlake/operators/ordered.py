@@ -23,7 +23,8 @@ def with_running_total(
     `order` must tell all rows of a group apart.
     """
     # Slice boundaries come from a sample, so they are fixed by writing the slices before anything reads them twice.
-    sliced = pin(rows.repartitionByRange(*group, *order).withColumns({"slice": F.spark_partition_id(), "amount": amount}))
+    ranged = rows.withColumn("amount", amount).repartitionByRange(*group, *order)
+    sliced = pin(ranged.withColumn("slice", F.spark_partition_id()))
     piece = [*group, "slice"]
 
     whole_group = Window.partitionBy(*group)

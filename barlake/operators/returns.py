@@ -57,7 +57,7 @@ def returns(bars: DataFrame) -> DataFrame:
 
 
 def returns_of_year(bars: DataFrame, year: int) -> DataFrame:
-    """The returns dated in `year`. Of all earlier bars only each symbol's last, which the first return needs, is shuffled."""
+    """The returns dated in `year`. Of all earlier bars only each symbol's last is needed, and shuffled."""
     closes = priced(bars).select("symbol", "date", "close_price")
     first, last = date(year, 1, 1), date(year, 12, 31)
     before = closes.where(F.col("date") < first).groupBy("symbol").agg(F.max("date"), F.max_by("close_price", "date"))

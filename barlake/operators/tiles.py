@@ -68,7 +68,8 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Run `compare` on tiles that together hold each pair of symbols of a group exactly once.
 
-    `series` comes from `year_series` and is read twice, so it should be pinned.
+    With no `group` columns all symbols are one group. `series` comes from `year_series` and is read twice, so it
+    should be pinned.
     """
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
@@ -80,9 +81,9 @@ def compare_in_tiles(
         return compare(Tile(tuple(group_values), rows["symbol"].combine_chunks(), matrix, left, right, low == high))
 
     block_counts = series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    counted = join_lookup(series, block_counts, group) if group else series.withColumn("blocks", block_counts.scalar())
     return (
-        join_lookup(series, block_counts, group)
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+        counted.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*group, "low", "high", "block", "symbol", "days", "values")

@@ -93,7 +93,9 @@ GROUP BY symbol
 
 DAILY_LOAD = f"{LOAD} SELECT * FROM after"
 
-DAILY_LOAD_REJECTS = f"{LOAD} SELECT symbol, date, volume, landed_at, reasons FROM batch WHERE is_complete AND reasons <> ''"
+DAILY_LOAD_REJECTS = f"""{LOAD}
+SELECT symbol, date, volume, landed_at, reasons FROM batch WHERE is_complete AND reasons <> ''
+"""
 
 DAILY_LOAD_TICKERS = f"""{LOAD}, spans AS (
     SELECT symbol, min(date) AS first_day, max(date) AS last_day, (sum(volume) // count(*))::BIGINT AS mean_volume

@@ -2,10 +2,44 @@
 
 from __future__ import annotations
 
-from barlake.operators.expected_sql import MARKET, MOVES, rounded
+from barlake.operators.expected_sql import BARS, MARKET, MOVES, calendar_through, rounded
 
 _SPANS = "spans AS (SELECT symbol, min(date) AS first_day, max(date) AS last_day FROM fact_ohlcv GROUP BY symbol)"
 
+_CONSTRAINTS = {
+    "dim_tickers": {
+        "MISSING_VALUE": "symbol || name || market IS NULL",
+        "DUPLICATE_KEY": "copies > 1",
+        "SYMBOL_TOO_LONG": "length(symbol) > 20",
+        "NAME_TOO_LONG": "length(name) > 100",
+        "MARKET_TOO_LONG": "length(market) > 20",
+        "SECTOR_TOO_LONG": "length(sector) > 50",
+    },
+    "dimtime": {"MISSING_VALUE": "date IS NULL", "DUPLICATE_KEY": "copies > 1"},
+    "fact_ohlcv": {
+        "MISSING_VALUE": "symbol || date IS NULL OR open_price + high_price + low_price + close_price + volume IS NULL",
+        "DUPLICATE_KEY": "copies > 1",
+        "NEGATIVE_OPEN": "open_price < 0",
+        "NEGATIVE_VOLUME": "volume < 0",
+        "ZERO_CLOSE": "close_price = 0",
+        "VOLATILITY_OVERFLOW": "close_price <> 0 AND high_price + low_price IS NOT NULL AND volatility IS NULL",
+        "UNKNOWN_SYMBOL": "symbol NOT IN (SELECT symbol FROM dim_tickers)",
+        "OUTSIDE_CALENDAR": "year(date) NOT BETWEEN 2020 AND 2026",
+    },
+}
+
+WAREHOUSE_INTEGRITY = f"""
+WITH {BARS}, {calendar_through()},
+counted_dim_tickers AS (SELECT *, count(symbol) OVER (PARTITION BY symbol) AS copies FROM dim_tickers),
+counted_dimtime AS (SELECT *, count(date) OVER (PARTITION BY date) AS copies FROM calendar),
+counted_fact_ohlcv AS (SELECT *, count(symbol || date) OVER (PARTITION BY symbol, date) AS copies FROM bars)
+""" + "UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS row_count, "
+    f"count(*) FILTER ({is_broken}) AS broken_rows FROM counted_{table}\n"
+    for table, rules in _CONSTRAINTS.items()
+    for rule, is_broken in rules.items()
+)
+
 TRADING_GAPS = f"""
 WITH {_SPANS}, dates AS (
     SELECT date AS day, count(*) AS bar_count FROM fact_ohlcv GROUP BY date

@@ -41,7 +41,8 @@ def _trading_days(bars: DataFrame) -> DataFrame:
     """Each date that has bars, with the count of trading days up to it and the nearest one on either side."""
     listings = coverage(bars).selectExpr("stack(2, first_date, 'start', last_date, 'end') AS (date, event)")
     events = bars.select("date", F.lit("bar").alias("event")).union(listings)
-    dates = events.groupBy("date").agg(*[F.count_if(F.col("event") == name).alias(name) for name in ("bar", "start", "end")])
+    counts = [F.count_if(F.col("event") == name).alias(name) for name in ("bar", "start", "end")]
+    dates = events.groupBy("date").agg(*counts)
 
     so_far = calendar_so_far("date")
     earlier = calendar_so_far("date", include_current=False)

@@ -16,7 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every column expression takes longer than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

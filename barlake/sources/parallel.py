@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run the steps at once, in the caller's job group. If any fails, the first failure is raised once all have ended."""
+    """Run the steps at once, in the caller's job group. A failure is raised only when all of them have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for run in runs:

@@ -35,7 +35,8 @@ def follow_verdicts(requests: DataFrame, folder: str, policy: Policy = Policy())
 
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
-            audited = pin(audit_log(delivery, policy).select(*REFUSED.names, hour_start("asked_at").alias("hour_start")))
+            audited = audit_log(delivery, policy).select(REFUSED.names)
+            audited = pin(audited.withColumn("hour_start", hour_start("asked_at")))
             refused.insert_missing(audited.where(F.col("reason") != OK))
             verdicts.insert_missing(audited)
             # Touched hours are counted afresh rather than added to, so that a replay cannot count twice.
