@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -35,12 +35,12 @@ class Folders:
         self._system.create(self._path(path)).close()
 
     @contextmanager
-    def temporary(self, parent: str, label: str) -> Iterator[str]:
-        """Make a new folder inside `parent` and remove it when the block succeeds.
-
-        After a failure the folder stays, for recovery or inspection.
-        """
+    def temporary(self, parent: str, label: str, keep_if: Callable[[str], bool] = lambda _: False) -> Iterator[str]:
+        """Make a new folder inside `parent`, and remove it when the block ends unless `keep_if` holds for it then."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
         self.make(folder)
-        yield folder
-        self._system.delete(self._path(folder), True)
+        try:
+            yield folder
+        finally:
+            if not keep_if(folder):
+                self._system.delete(self._path(folder), True)

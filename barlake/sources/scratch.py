@@ -51,7 +51,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Pin]:
-    """Give a function like `pin` whose tables are removed again when the block succeeds."""
+    """Give a function like `pin` whose tables are removed again when the block ends."""
     parent = shared_folder(spark).rstrip("/")
     with Folders(spark, parent).temporary(parent, "work") as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", spark)

@@ -193,8 +193,10 @@ class Table:
 
     def _unfinished(self) -> list[str]:
         stages = [f"{self._staging}/{name}" for name in self._folders.names(self._staging)]
-        exists = self._folders.exists
-        return [stage for stage in stages if exists(f"{stage}/{_READY}") and not exists(f"{stage}/{_PUBLISHED}")]
+        return [stage for stage in stages if self._is_unfinished(stage)]
+
+    def _is_unfinished(self, stage: str) -> bool:
+        return self._folders.exists(f"{stage}/{_READY}") and not self._folders.exists(f"{stage}/{_PUBLISHED}")
 
     def _scan(self, folder: str) -> DataFrame:
         if not self._folders.exists(folder):
@@ -233,7 +235,7 @@ class Table:
         rows.write.parquet(folder, mode="append", partitionBy=self._period_column)
 
     def _stage_and_publish(self, rows: DataFrame, mode: str, periods: Iterable[int] = ()) -> None:
-        with self._folders.temporary(self._staging, mode) as stage:
+        with self._folders.temporary(self._staging, mode, keep_if=self._is_unfinished) as stage:
             self._write(rows, stage)
             for number in periods:
                 self._folders.make(f"{stage}/{self.period.folder(number)}")

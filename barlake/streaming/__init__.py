@@ -2,7 +2,7 @@
 
 No row may be lost for arriving late, so no job has a watermark. What a job must remember about past rows would
 then grow without bound in Spark's state store. It is kept in tables split by time instead, of which a delivery
-reads only the days that it touches. Every write can be repeated, so a delivery replayed after a stop counts once.
+reads only the periods that it touches. Every write can be repeated, so a delivery replayed after a stop counts once.
 
 Each job takes a streaming DataFrame and a folder of its own, works off whatever has landed, and returns. Called
 again with the same folder, it resumes where it left off.

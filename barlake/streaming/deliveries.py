@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 # A backlog is cut into deliveries of about this size, so that a stop never loses more than one of them.
 MAX_DELIVERY_BYTES = 256 * 2**30
 
+# By default Spark passes over a file that is a week older than the newest, as one moved in from an archive may be.
+MAX_FILE_AGE = "36500d"
+
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream whose deliveries are limited in size or in files."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_DELIVERY_BYTES}
-    return spark.readStream.schema(schema).options(**limit).parquet(str(folder))
+    return spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(str(folder))
 
 
 def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import bar_day
+from barlake.operators.coverage import day_span
 from barlake.plans import load
 from barlake.schemas import BAR_KEY, BOOLEAN, DATE, FIRST_DAY, RAW_BARS, STRING, TICKERS, record
+from barlake.sources.parallel import side_by_side
 from barlake.sources.scratch import workspace
 from barlake.sources.table import Table
 from barlake.sources.warehouse import Warehouse
@@ -31,18 +33,21 @@ def ingest(landing: DataFrame, warehouse: Warehouse, watchlist: DataFrame, run_a
     warehouse.recover()
     warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31))
     starts = Table(spark, f"{folder}/starts", STARTS, ["symbol"])
-    tickers = warehouse.tickers.read().select("symbol", F.struct(*TICKERS.names).alias("ticker"))
-    starts.insert_missing(load.load_windows(watchlist, warehouse.bars.read(), run_day).join(tickers, "symbol", "left"))
-    windows = starts.read().join(watchlist, "symbol").withColumn("is_due", F.col("start_date") <= run_day)
+    unseen = watchlist.join(starts.read(), "symbol", "left_anti")
+    if not unseen.isEmpty():
+        tickers = warehouse.tickers.read().select("symbol", F.struct(*TICKERS.names).alias("ticker"))
+        starts.append(load.load_windows(unseen, warehouse.bars.read(), run_day).join(tickers, "symbol", "left"))
 
     def apply(delivery: DataFrame, number: int) -> None:
         dated = delivery.withColumns({"bar_date": bar_day(), "is_early": bar_day() > run_day})
         wanted = dated.join(windows.select("symbol", "start_date"), "symbol").where("bar_date >= start_date")
-        wanted.select(DELIVERED_ROWS.names).write.mode("overwrite").parquet(f"{folder}/rows/delivery={number}")
+        wanted.select(DELIVERED_ROWS.names).write.parquet(f"{folder}/rows/delivery={number}", mode="overwrite")
         delivered = spark.read.schema(DELIVERED_ROWS).parquet(f"{folder}/rows")
         _recheck_days(warehouse, windows, delivered, delivered.where(F.col("delivery") == number), run_at)
 
-    drain(landing, folder, apply)
+    with workspace(spark) as pin:
+        windows = pin(starts.read().join(watchlist, "symbol").withColumn("is_due", F.col("start_date") <= run_day))
+        drain(landing, folder, apply)
     return _bars_since_start(warehouse.bars.read(), starts.read())
 
 
@@ -50,23 +55,31 @@ def _recheck_days(
     warehouse: Warehouse, windows: DataFrame, delivered: DataFrame, new: DataFrame, run_at: datetime
 ) -> None:
     """Settle anew each symbol and day that has a `new` row, from all rows `delivered` for it."""
+    if not (span := day_span(new, "bar_date")):
+        return
     run_day = run_at.date()
     with workspace(warehouse.spark) as pin:
         days = pin(new.select("symbol", "bar_date").distinct())
-        rows = delivered.join(days, days.columns, "left_semi")
+        rows = delivered.where(F.col("bar_date").between(*span)).join(days, days.columns, "left_semi")
         batch = pin(load.check_batch(rows.where(~F.col("is_early")), windows, run_day))
-        accepted, keys = load.accepted_bars(batch), days.toDF(*BAR_KEY)
-
-        early = rows.where("is_early").withColumns({"reasons": F.lit("AFTER_RUN_DAY"), "run_day": F.lit(run_day)})
-        rejected = load.rejected_rows(batch, run_day)
-        refused = rejected.union(early.select(rejected.columns))
-        warehouse.load_rejects.replace(days.withColumn("run_day", F.lit(run_day)), refused)
-
-        touched = windows.join(days, "symbol", "left_semi")
-        standing = _bars_since_start(warehouse.bars.read(), touched).join(keys, BAR_KEY, "left_anti").union(accepted)
-        summary = pin(load.summarise_batch(standing.withColumn("outcome", F.lit(load.ACCEPTED)), touched))
-        tickers = load.merge_tickers(warehouse.tickers.read(), summary, run_at)
-        warehouse.tickers.overwrite(_restore_tickers(tickers, summary.join(rejected, "symbol", "left_semi")))
+        accepted, rejected, keys = load.accepted_bars(batch), load.rejected_rows(batch, run_day), days.toDF(*BAR_KEY)
+
+        def write_rejects() -> None:
+            early = rows.where("is_early").withColumns({"reasons": F.lit("AFTER_RUN_DAY"), "run_day": F.lit(run_day)})
+            refused = rejected.union(early.select(rejected.columns))
+            warehouse.load_rejects.replace(days.withColumn("run_day", F.lit(run_day)), refused)
+
+        def write_tickers() -> None:
+            touched = windows.join(days.select("symbol").distinct(), "symbol")
+            earliest_start, _ = day_span(touched, "start_date")
+            streamed = _bars_since_start(warehouse.bars.read(earliest_start), touched)
+            standing = streamed.join(keys, BAR_KEY, "left_anti").union(accepted)
+            summary = pin(load.summarise_batch(standing.withColumn("outcome", F.lit(load.ACCEPTED)), touched))
+            tickers = load.merge_tickers(warehouse.tickers.read(), summary, run_at)
+            with_rejects = summary.join(rejected.select("symbol").distinct(), "symbol")
+            warehouse.tickers.overwrite(_restore_tickers(tickers, with_rejects))
+
+        side_by_side(warehouse.spark, write_rejects, write_tickers)
         warehouse.bars.replace(keys, accepted)
 
 

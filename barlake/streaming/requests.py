@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.assistant.audit import OK, Policy, audit_log
-from barlake.functions.dates import hour_start
+from barlake.functions.dates import day_of, hour_start
 from barlake.operators.coverage import day_span
 from barlake.schemas import LONG, STRING, TIME, record
 from barlake.sources.scratch import workspace
@@ -58,12 +58,15 @@ def follow_sessions(requests: DataFrame, folder: str) -> DataFrame:
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
             new = pin(delivery.distinct())
+            if not (new_days := day_span(new, "asked_at")):
+                return
             seen.insert_missing(new)
-            spans = pin(_spans_to_redo(new, sessions.read()))
-            if days := day_span(spans, "since", "until"):
-                redone = pin(sessions_of(_within(seen.read(*days), "asked_at", spans)))
-                outdated = _within(sessions.read(*days), "session_start", spans).select(sessions.key)
-                sessions.replace(outdated.union(redone.select(sessions.key)), redone)
+            recent = sessions.read().where(day_of("session_end") >= new_days[0] - timedelta(days=1))
+            spans = pin(_spans_to_redo(new, recent))
+            days = day_span(spans, "since", "until")
+            redone = pin(sessions_of(_within(seen.read(*days), "asked_at", spans)))
+            outdated = _within(sessions.read(*days), "session_start", spans).select(sessions.key)
+            sessions.replace(outdated.union(redone.select(sessions.key)), redone)
 
     drain(requests.where(F.isnotnull("user_id")).select(REQUESTS.names), folder, apply)
     return sessions.read()
