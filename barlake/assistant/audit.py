@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.assistant import sql_text
+from barlake.assistant.sql_traits import with_traits
 from barlake.functions.prices import any_of
-from barlake.operators.columns import computed_once
 from barlake.operators.joins import join_lookup
 
 FACT_TABLE = "fact_ohlcv"
@@ -65,24 +65,12 @@ def describe_statements(rows: DataFrame) -> DataFrame:
     code and joined back.
     """
     code = sql_text.code_of("statement").alias("code")
-    descriptions = _describe_code(rows.select(code).distinct())
-    described = join_lookup(rows.distinct().select("*", code), descriptions, ["code"], "left")
+    traits = with_traits(rows.select(code).distinct())
+    described = join_lookup(rows.distinct().select("*", code), traits, ["code"], "left")
     is_well_formed = (F.col("statement") != "") & F.col("is_balanced") & sql_text.has_closed_quotes("statement")
     return described.withColumn("is_well_formed", is_well_formed.eqNullSafe(True)).drop("is_balanced")
 
 
-def _describe_code(codes: DataFrame) -> DataFrame:
-    parts = codes.withColumns({"syntax": sql_text.without_quoted_names("code"), "nesting": sql_text.nesting("code")})
-    return computed_once(
-        parts.withColumn("after_limit", sql_text.after_last_limit("syntax")),
-        is_balanced=F.col("nesting.is_balanced"),
-        is_one_select=sql_text.is_one_select("syntax"),
-        tables=F.array_except("nesting.sources", sql_text.with_names("code")),
-        row_limit=sql_text.outer_limit("after_limit", F.col("nesting.outer_depth")),
-        selects_star=sql_text.selects_star("syntax"),
-    ).drop("syntax", "nesting", "after_limit")
-
-
 def describe_log(requests: DataFrame) -> DataFrame:
     """Each distinct request of the assistant's log with its statement and the description of that."""
     return describe_statements(clean_completions(requests).drop("question", "had_fence"))

@@ -6,6 +6,7 @@ tickers and dates they name. The others come back as 'not_understood'; they are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,15 +60,15 @@ def answer_questions(requests: DataFrame, star: Star, policy: Policy = Policy())
     Each is answered as of the day it was asked. `status` is 'answered', 'not_understood' or the policy's reason.
     """
     asked = requests.select("request_id", "question", day_of("asked_at").alias("today")).distinct()
-    written = pin(write_statements(requests.select("question").distinct(), star["dim_tickers"]))
+    questions = requests.groupBy("question").agg(F.min("request_id").alias("question_id"))
+    written = pin(write_statements(questions, star["dim_tickers"]))
     checked = describe_statements(written).select(*written.columns, policy.reason().alias("reason"))
     # Statements that don't mention the current date have the same rows whenever they were asked.
     key = F.concat_ws(" @", "statement", F.when(F.col("statement").contains("CURRENT_DATE"), F.col("today")))
     asked = pin(join_lookup(asked, checked, ["question"], "left").withColumn("key", key))
 
-    results = _run_in_bulk(asked.where(F.col("reason") == OK), star)
     is_run = F.col("reason") == OK
-    return join_lookup(asked, results, ["key"], "left").select(
+    return join_lookup(asked, _run_in_bulk(asked.where(is_run), star), ["key"], "left").select(
         "request_id",
         "intent",
         "symbol",
@@ -84,13 +85,13 @@ def write_statements(questions: DataFrame, tickers: DataFrame) -> DataFrame:
     def number(pattern: str, kind: str) -> Column:
         return F.regexp_extract("wording", f" ({pattern}) ", 1).try_cast(kind)
 
-    def by_intent(value_of) -> Column:
+    def by_intent(value_of: Callable[[Intent], Column | int]) -> Column:
         return F.coalesce(*[F.when(F.col("intent") == name, value_of(intent)) for name, intent in INTENTS.items()])
 
     # The ticker is cut out of the wording, since a name such as "Top 500 Fund" has cues and numbers of its own.
     spaced = F.concat(F.lit(" "), F.lower(F.array_join(_words("question"), " ")), F.lit(" "))
     wording = F.coalesce(F.replace(spaced, F.concat(F.lit(" "), "term", F.lit(" ")), F.lit(" ")), spaced)
-    named = questions.join(_named_tickers(questions, tickers), "question", "left").withColumn("wording", wording)
+    named = questions.join(_named_tickers(questions, tickers), "question_id", "left").withColumn("wording", wording)
     values = computed_once(
         named,
         day=number(r"\d{4}-\d\d-\d\d", "date"),
@@ -121,18 +122,18 @@ def _named_tickers(questions: DataFrame, tickers: DataFrame) -> DataFrame:
     )
     (longest,) = terms.agg(F.max(F.size(F.split("spelling", " ")))).first()
     lengths = F.sequence(F.lit(1), F.least(F.lit(longest or 1), F.size("words") - F.col("start")))
-    best_first = Window.partitionBy("question").orderBy(F.length("term").desc(), "term")
+    best_first = Window.partitionBy("question_id").orderBy(F.length("term").desc(), "term")
     return (
         questions.withColumn("words", _words("question"))
-        .select("question", "words", F.posexplode("words").alias("start", "word"))
+        .select("question_id", "words", F.posexplode("words").alias("start", "word"))
         .withColumn("length", F.explode(lengths))
-        .select("question", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("run"))
+        .select("question_id", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("run"))
         .withColumn("term", F.lower("run"))
         .join(terms.withColumn("term", F.lower("spelling")), "term")
         .where(~F.col("is_exact") | (F.col("run") == F.col("spelling")))
         .withColumn("rank", F.rank().over(best_first))
         .where(F.col("rank") == 1)
-        .select("question", "term", "symbol")
+        .select("question_id", "term", "symbol")
         .distinct()
     )
 

@@ -14,17 +14,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.assistant import sql_text
 from barlake.assistant.audit import OK, Policy, clean_completions, describe_statements
+from barlake.assistant.sql_text import COMMENT, LITERAL, QUOTED_NAME
 from barlake.sources.scratch import checkpoint
 
 Star = Mapping[str, DataFrame]
 
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
-
 # Built-in functions that call Java code or name a table at run time.
 ESCAPING_FUNCTIONS = ("reflect", "try_reflect", "java_method", "identifier")
 
+_TODAY = r"\bcurrent_date\b(?:\s*\(\s*\))?"
+_RESPELT = re.compile(rf"(?P<literal>{LITERAL})|(?P<name>{QUOTED_NAME})|(?P<today>{_TODAY})|{COMMENT}|;", re.IGNORECASE)
+
 
 class StatementRefused(ValueError):
     """The statement was not run, for the given `reason`."""
@@ -47,22 +48,19 @@ def run_statement(
     `today`, if given, stands for CURRENT_DATE.
     """
     request = clean_completions(spark.sql("SELECT CAST(? AS STRING) AS completion", args=[text]))
-    runnable = spark_dialect("statement")
-    if today:
-        runnable = sql_text.replace_in_code(runnable, sql_text.TODAY, f"DATE '{today}'")
-    reason, sql = describe_statements(request).select(reason_not_to_run(spark, policy), runnable).first()
+    reason, statement = describe_statements(request).select(_reason_not_to_run(spark, policy), "statement").first()
     if reason != OK:
         raise StatementRefused(reason)
     try:
-        rows = query_over(spark, star, sql)
-        if not reads_only(rows, star):
+        rows = _query_over(spark, star, _spark_dialect(statement, today))
+        if not _reads_only(rows, star):
             raise StatementRefused("TABLE_NOT_ALLOWED")
         return checkpoint(rows)
-    except SPARK_ERRORS as error:
-        raise StatementFailed(error_text(error)) from error
+    except (PySparkException, Py4JJavaError) as error:
+        raise StatementFailed(_error_text(error)) from error
 
 
-def reason_not_to_run(spark: SparkSession, policy: Policy) -> Column:
+def _reason_not_to_run(spark: SparkSession, policy: Policy) -> Column:
     """The policy's reason, or OUTSIDE_CODE for an approved statement that uses Spark's ways out of plain SQL.
 
     Those are Java calls, user-defined functions, scripts, variables and, in backticks, file paths.
@@ -74,27 +72,37 @@ def reason_not_to_run(spark: SparkSession, policy: Policy) -> Column:
     return F.coalesce(F.nullif(policy.reason(), F.lit(OK)), F.when(escapes, "OUTSIDE_CODE").otherwise(OK))
 
 
-def spark_dialect(statement: str) -> Column:
+def _spark_dialect(statement: str, today: date | None) -> str:
     """The statement without comments and semicolon, and with standard SQL's quoting spelt as Spark reads it."""
-    bare = F.regexp_replace(statement, rf"({sql_text.LITERAL}|{sql_text.QUOTED_NAME})|{sql_text.COMMENT}|;", "$1")
-    return sql_text.replace_in_code(F.replace(bare, F.lit("\\"), F.lit("\\\\")), r'"([^"]*+)"', "`$2`")
+
+    def respell(match: re.Match) -> str:
+        if match["literal"]:
+            return match["literal"].replace("\\", "\\\\")
+        if match["name"]:
+            return "`" + match["name"][1:-1].replace('""', '"') + "`"
+        if match["today"]:
+            return f"DATE '{today}'" if today else match["today"]
+        return " "
+
+    return _RESPELT.sub(respell, statement)
 
 
-def query_over(spark: SparkSession, tables: Star, sql: str) -> DataFrame:
+def _query_over(spark: SparkSession, tables: Star, sql: str) -> DataFrame:
     """`sql` as a query in which the given names mean the given tables, leaving no view behind in the session.
 
     Spark runs a command as soon as it is handed one. In these parentheses only a query is valid syntax.
     """
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    return spark.sql(f"WITH {definitions} ({sql.replace('{', '{{').replace('}', '}}')})", **tables)
+    without_placeholders = sql.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} ({without_placeholders})", **tables)
 
 
-def reads_only(rows: DataFrame, tables: Star) -> bool:
+def _reads_only(rows: DataFrame, tables: Star) -> bool:
     """Whether Spark's own reading of the query agrees with the audit that it touches no other table's files."""
     return set(rows.inputFiles()) <= {path for table in tables.values() for path in table.inputFiles()}
 
 
-def error_text(error: Exception) -> str:
+def _error_text(error: Exception) -> str:
     """The first line of a Spark error, without the plan and stack that follow it."""
     cause = error.java_exception if isinstance(error, Py4JJavaError) else error
     return str(cause).strip().partition("\n")[0]

@@ -1,12 +1,11 @@
-"""Column expressions that find things in SQL text by its words and parentheses, without parsing or running it.
+"""Column expressions that tidy SQL text: stripping fences, and hiding literals and comments.
 
-Texts come from a language model and may be anything. All quantifiers over unbounded input are therefore
-possessive: the patterns neither backtrack nor recurse, however long the text.
+Texts come from a language model and may be anything. Repetitions are therefore possessive (`*+`, `++`), so that
+no pattern overflows the stack, however long the text.
 """
 
 from __future__ import annotations
 
-import re
 import string
 
 from pyspark.sql import Column
@@ -16,25 +15,15 @@ LITERAL = r"'(?:[^']++|'')*+'"
 QUOTED_NAME = r'"(?:[^"]++|"")*+"'
 LINE_COMMENT = r"--[^\n]*+"
 COMMENT = rf"{LINE_COMMENT}|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?"
-TODAY = r"(?i:current_date)\b(?:\s*+\(\s*+\))?"
+
+# Lets a search pass over most characters without trying each of the patterns above.
+_AT_QUOTE_OR_COMMENT = r"""(?=['"/-])"""
 
 # Three backticks that start a line, with their language tag and the white space after it, or that end a line.
 _FENCE = r"(?md)```(?:(?<=^```)(?i:sql)?\s*+|$)"
-_LETTER = r"[\p{L}\p{M}\p{N}_$]"
-_WORD = rf"{_LETTER}++"
-_NAME = rf"(?:{_WORD}|{QUOTED_NAME})(?:\s*+\.\s*+(?:{_WORD}|{QUOTED_NAME}))*+"
-_TOKEN = rf"is\s++(?:not\s++)?distinct\s++from\b|{_NAME}|[(),]|'(?:\s*+,\s*+')*+|\[[^\[\]()\"]*+\]"
-_WITH_NAME = (
-    rf'{QUOTED_NAME}|(?:\bwith\b\s*+(?:recursive\b\s*+)?|\)\s*+,\s*+)({_WORD}|"[^".]*+")\s*+(?:\([^()]*+\)\s*+)?'
-    r"as\s*+(?:(?:not\s++)?materialized\s*+)?\([\s(]*+(?=(?:select|with|values|table|insert|update|delete)\b)"
-)
-
-_QUERY_WORDS = ["select", "with", "values", "update", "delete"]
-_AFTER_TABLES = "where group having window order limit offset fetch for union except intersect returning".split()
-_TABLE_PREFIXES = ["lateral", "only"]
 
-# Where a token stands within its own pair of parentheses.
-_IN_EXPRESSION, _IN_QUERY, _BEFORE_TABLE, _AFTER_TABLE = "e", "q", "t", "f"
+# Digits, possibly with a fraction, that aren't part of a name.
+_NUMBER = r"\d(?<!\w\d)\d*+(?:\.\d++)?(?!\w)"
 
 
 def strip_fences(reply: str) -> Column:
@@ -54,125 +43,17 @@ def has_closed_quotes(statement: str) -> Column:
 
 def code_of(statement: str) -> Column:
     """The statement in lower case, with each comment blanked and each string literal reduced to a lone quote."""
-    pattern = rf"""(?=['"/-])(?:(?=(')){LITERAL}|({QUOTED_NAME})|{COMMENT})"""
+    pattern = rf"{_AT_QUOTE_OR_COMMENT}(?:(?=(')){LITERAL}|({QUOTED_NAME})|{COMMENT})"
     return F.lower(F.regexp_replace(statement, pattern, "$1$2 "))
 
 
-def without_quoted_names(code: str) -> Column:
-    """`code_of` with a plain word for each quoted name, so that nothing inside one is taken for syntax."""
-    return F.regexp_replace(code, QUOTED_NAME, " name ")
-
-
-def nesting(code: str) -> Column:
-    """What takes the depth of parentheses to see, as a struct.
-
-    `is_balanced`: whether they pair up. `outer_depth`: how many of them enclose the whole statement.
-    `sources`: the names in table position at any depth, WITH names included.
-    """
-    tokens = F.regexp_extract_all(code, F.lit(_TOKEN), 0)
-    start = _state(F.lit(_IN_EXPRESSION), F.array().cast("array<string>"), F.length(code))
-
-    def finish(state: Column) -> Column:
-        return F.struct(
-            (F.length(state["places"]) == 1).alias("is_balanced"),
-            state["outer_depth"].alias("outer_depth"),
-            F.transform(state["sources"], _plain_name).alias("sources"),
-        )
-
-    return F.aggregate(tokens, start, _advance, finish)
-
-
-def with_names(code: str) -> Column:
-    """The names that the statement's WITH clauses define."""
-    return F.transform(F.array_remove(F.regexp_extract_all(code, F.lit(_WITH_NAME), 1), ""), _plain_name)
-
-
-def is_one_select(syntax: str) -> Column:
-    """Whether the text is a single SELECT, possibly after WITH clauses or inside parentheses."""
-    text = F.col(syntax)
-    leads_to_select = text.rlike(r"\)[\s(]*+select\b") & ~text.rlike(r"\)\s*+(?:insert|update|delete|merge)\s")
-    is_select = text.rlike(r"\A[\s(]*+select\b") | (text.rlike(r"\A[\s(]*+with\b") & leads_to_select)
-    return is_select & ~text.rlike(r";\s*+\S")
-
-
-def after_last_limit(syntax: str) -> Column:
-    """The text that follows the last LIMIT; empty without one."""
-    return F.regexp_extract(syntax, r"(?s)\A.*(?<![.$])\blimit\b(.*)", 1)
-
-
-def outer_limit(after_limit: str, outer_depth: Column) -> Column:
-    """The statement's own LIMIT if that is a lone integer, as a double so that any number of digits fits."""
-    depth = F.regexp_count(after_limit, F.lit(r"\)")) - F.regexp_count(after_limit, F.lit(r"\("))
-    number = F.regexp_extract(after_limit, r"\A\s*+([+-]?\s*+\d++)(?:\s++offset\b|[\s);]*+\z)", 1)
-    return F.when(depth == outer_depth, F.regexp_replace(number, r"\s", "").try_cast("double"))
-
-
-def selects_star(syntax: str) -> Column:
-    """Whether * or alias.* is selected anywhere. Counting rows and multiplying don't count."""
-    uncounted = F.regexp_replace(syntax, r"\bcount\s*+\([^()*]*+\*\s*+\)", "count")
-    alias = rf"(?<!{_LETTER})(?!\d){_WORD}\s*+\."
-    return uncounted.rlike(rf"(?:\b(?:select|distinct|all)|,|{alias})\s*+\*|\*\s*+(?:,|from\b)")
-
-
 def shape_of(statement: str) -> Column:
     """The statement with ? for each value or list of values, and without comments, case and layout."""
-    text = F.regexp_replace(statement, rf"(?=['-])(?:({LITERAL})|{LINE_COMMENT})", "$1")
-    text = F.regexp_replace(F.regexp_replace(text, LITERAL, "?"), r"\d(?<!\w\d)\d*+(?:\.\d++)?(?!\w)", "?")
+    text = F.regexp_replace(statement, rf"{_AT_QUOTE_OR_COMMENT}(?:({LITERAL})|{LINE_COMMENT})", "$1")
+    text = F.regexp_replace(F.regexp_replace(text, LITERAL, "?"), _NUMBER, "?")
     text = F.translate(text, string.ascii_uppercase + ";", string.ascii_lowercase)
     return F.regexp_replace(F.trim(F.regexp_replace(text, r"\s++", " ")), r"\?(?: ?, ?\?)++", "?")
 
 
-def replace_in_code(text: Column | str, pattern: str, replacement: str) -> Column:
-    """Replace `pattern` wherever it starts outside quotes and words. Its groups are numbered from 2."""
-    passed_over = rf"(?:(?!{pattern})(?:{LITERAL}|`[^`]*+`|{_WORD}|[^'`]))*+"
-    return F.regexp_replace(text, rf"\G({_without_groups(passed_over)}){pattern}", f"$1{replacement}")
-
-
-def _without_groups(pattern: str) -> str:
-    return re.sub(r"(?<!\\)\((?!\?)", "(?:", pattern)
-
-
 def _strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(string.whitespace))
-
-
-def _plain_name(name: Column) -> Column:
-    return F.regexp_replace(name, r'"|(?<!\s)\s*+(\.)\s*+', "$1")
-
-
-def _state(places: Column, sources: Column, outer_depth: Column) -> Column:
-    """`places` has one letter for the statement and one for each open parenthesis, the innermost first."""
-    return F.struct(places.alias("places"), sources.alias("sources"), outer_depth.alias("outer_depth"))
-
-
-def _advance(state: Column, token: Column) -> Column:
-    places, sources, outer_depth = state["places"], state["sources"], state["outer_depth"]
-    outside = F.substr(places, F.lit(2))
-
-    def is_at(place: str) -> Column:
-        return places.startswith(place)
-
-    def move_to(place: str) -> Column:
-        return F.concat(F.lit(place), outside)
-
-    # A FROM in an expression, as in EXTRACT(year FROM date), brings no table; nor does a comma outside a FROM list.
-    brings_table = (
-        token.isin("join", "table")
-        | ((token == "from") & ~is_at(_IN_EXPRESSION))
-        | ((token == ",") & is_at(_AFTER_TABLE))
-    )
-    next_places = (
-        F.when((token == ")") | (places == ""), outside)
-        .when((token == "(") & is_at(_BEFORE_TABLE), move_to(_BEFORE_TABLE + _AFTER_TABLE))
-        .when(token == "(", F.concat(F.lit(_IN_EXPRESSION), places))
-        .when(token.isin(_QUERY_WORDS) | (is_at(_AFTER_TABLE) & token.isin(_AFTER_TABLES)), move_to(_IN_QUERY))
-        .when(brings_table, move_to(_BEFORE_TABLE))
-        .when(is_at(_BEFORE_TABLE) & ~token.isin(_TABLE_PREFIXES), move_to(_AFTER_TABLE))
-        .otherwise(places)
-    )
-    is_source = is_at(_BEFORE_TABLE) & token.rlike(r'\A[\p{L}_"]') & ~token.isin(_QUERY_WORDS + _TABLE_PREFIXES)
-    return _state(
-        next_places,
-        F.when(is_source, F.array_union(sources, F.array(token))).otherwise(sources),
-        F.when(token.isin("(", ")"), outer_depth).otherwise(F.least(outer_depth, F.octet_length(places) - 1)),
-    )

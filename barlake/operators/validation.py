@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barlake.functions.prices import any_of, to_price, volatility
 from barlake.operators.joins import join_lookup
 from barlake.schemas import BAR_PRICES, RAW_PRICES
+from barlake.sources.scratch import Pin
 
 Rules = Mapping[str, Column]
 
@@ -46,14 +47,15 @@ def broken_rules(rules: Rules) -> Column:
     return F.concat_ws(",", *[F.when(is_broken, code) for code, is_broken in rules.items()])
 
 
-def flag_repeats(rows: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
+def flag_repeats(rows: DataFrame, key: Sequence[str], among: Column | None = None, pin: Pin | None = None) -> DataFrame:
     """Add `is_repeated`: whether the row's non-null key occurs more than once, counting only rows `among`.
 
     Keys are counted by aggregation and joined back, so that the copies of one key never meet in one task.
+    With `pin`, Spark learns how few keys repeat before it plans that join, and can spare `rows` the shuffle.
     """
     counted = rows if among is None else rows.where(among)
     repeated = counted.groupBy(*key).count().where(F.col("count") > 1)
-    return flag_present(rows, repeated, key, "is_repeated")
+    return flag_present(rows, pin(repeated) if pin else repeated, key, "is_repeated")
 
 
 def flag_present(rows: DataFrame, known: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

@@ -11,7 +11,8 @@ from barlake.functions.dates import bar_day
 from barlake.functions.prices import is_incomplete
 from barlake.operators.validation import broken_rules, flag_present, flag_repeats, value_rules, with_stored_values
 from barlake.schemas import BARS, RAW_BARS, RAW_PRICES, STRING, TICKER_LENGTHS, record
-from barlake.sources.scratch import workspace
+from barlake.sources.parallel import side_by_side
+from barlake.sources.scratch import Pin, workspace
 
 FAILING_ROWS = record(RAW_BARS, rules=STRING)
 
@@ -23,9 +24,9 @@ class CheckedRows(NamedTuple):
     failing: DataFrame
 
 
-def check_landed(landed: DataFrame, symbols: DataFrame, calendar: DataFrame) -> DataFrame:
+def check_landed(landed: DataFrame, symbols: DataFrame, calendar: DataFrame, pin: Pin | None = None) -> DataFrame:
     """Each row typed as a bar, with the `rules` it breaks and, if there are any, its `raw` values."""
-    rows = flag_repeats(landed.withColumn("day", bar_day()), ["symbol", "day"])
+    rows = flag_repeats(landed.withColumn("day", bar_day()), ["symbol", "day"], pin=pin)
     rows = flag_present(rows, symbols.select("symbol").distinct(), ["symbol"], "is_known")
     rows = flag_present(rows, calendar.select(F.col("date").alias("day")), ["day"], "has_day")
     rules = {
@@ -52,9 +53,12 @@ def split_landed(landed: DataFrame, symbols: DataFrame, calendar: DataFrame, out
     """
     spark = landed.sparkSession
     with workspace(spark) as pin:
-        checked = pin(check_landed(landed, symbols, calendar))
-        checked.where(F.col("rules") == "").select(BARS.names).write.parquet(f"{out}/passing")
-        checked.where(F.col("rules") != "").select("raw.*", "rules").write.parquet(f"{out}/failing")
+        checked = pin(check_landed(landed, symbols, calendar, pin))
+        side_by_side(
+            spark,
+            lambda: checked.where(F.col("rules") == "").select(BARS.names).write.parquet(f"{out}/passing"),
+            lambda: checked.where(F.col("rules") != "").select("raw.*", "rules").write.parquet(f"{out}/failing"),
+        )
     return CheckedRows(
         spark.read.schema(BARS).parquet(f"{out}/passing"), spark.read.schema(FAILING_ROWS).parquet(f"{out}/failing")
     )

@@ -20,7 +20,7 @@ from barlake.operators.coverage import coverage
 from barlake.operators.validation import broken_rules, flag_repeats, value_rules, with_stored_values
 from barlake.schemas import BAR_PRICES, BARS, FIRST_DAY, RAW_BARS, RAW_PRICES
 from barlake.sources.parallel import side_by_side
-from barlake.sources.scratch import workspace
+from barlake.sources.scratch import Pin, workspace
 from barlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def run_load(
         windows = pin(load_windows(watchlist, warehouse.bars.read(), run_day))
         totals = Observation()
         counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (ACCEPTED, REJECTED)]
-        batch = pin(check_batch(landed, windows, run_day).observe(totals, *counts))
+        batch = pin(check_batch(landed, windows, run_day, pin).observe(totals, *counts))
         accepted, rejected = totals.get[ACCEPTED], totals.get[REJECTED]
         if strict and rejected:
             raise RowsRejected(f"{rejected} landed rows break the warehouse's rules")
@@ -107,7 +107,7 @@ def fetch_plan(windows: DataFrame, run_day: date) -> DataFrame:
     )
 
 
-def check_batch(landed: DataFrame, windows: DataFrame, run_day: date) -> DataFrame:
+def check_batch(landed: DataFrame, windows: DataFrame, run_day: date, pin: Pin | None = None) -> DataFrame:
     """The landed rows inside their symbol's window, typed as bars, each with its `outcome`.
 
     Incomplete rows are dropped before anything is checked. Of a repeated day every copy is rejected, since
@@ -123,7 +123,7 @@ def check_batch(landed: DataFrame, windows: DataFrame, run_day: date) -> DataFra
     rules = {"DUPLICATE_KEY": F.col("is_repeated"), **value_rules(), "TICKER_TOO_LONG": F.col("is_too_long")}
     outcome = F.when(~is_complete, DROPPED).when(F.col("reasons") != "", REJECTED).otherwise(ACCEPTED)
     return (
-        with_stored_values(flag_repeats(in_window, ["symbol", "day"], among=is_complete))
+        with_stored_values(flag_repeats(in_window, ["symbol", "day"], among=is_complete, pin=pin))
         .withColumn("reasons", broken_rules(rules))
         .withColumn("outcome", outcome)
         .select(

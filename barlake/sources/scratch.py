@@ -58,5 +58,6 @@ def workspace(spark: SparkSession) -> Iterator[Pin]:
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    rows.write.parquet(path)
+    # Dictionaries take a third of the time of a write, too much for a table that is read only a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

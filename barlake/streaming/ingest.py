@@ -61,7 +61,7 @@ def _recheck_days(
     with workspace(warehouse.spark) as pin:
         days = pin(new.select("symbol", "bar_date").distinct())
         rows = delivered.where(F.col("bar_date").between(*span)).join(days, days.columns, "left_semi")
-        batch = pin(load.check_batch(rows.where(~F.col("is_early")), windows, run_day))
+        batch = pin(load.check_batch(rows.where(~F.col("is_early")), windows, run_day, pin))
         accepted, rejected, keys = load.accepted_bars(batch), load.rejected_rows(batch, run_day), days.toDF(*BAR_KEY)
 
         def write_rejects() -> None:
