@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_of, month_number
 from barlake.functions.tickers import search_term
-from barlake.operators.coverage import coverage
+from barlake.operators.coverage import coverage, newest_bars
 from barlake.operators.joins import join_lookup, join_newest_bar
 
 MAX_TOP_ROWS = 500
@@ -17,13 +17,7 @@ MAX_TOP_ROWS = 500
 
 def latest_bars(bars: DataFrame, today: date) -> DataFrame:
     """Each symbol's newest bar strictly before `today`, however old: what 'yesterday' and 'latest' both mean."""
-    values = [name for name in bars.columns if name not in ("symbol", "date")]
-    return (
-        bars.where(F.col("date") < today)
-        .groupBy("symbol")
-        .agg(F.max("date").alias("date"), *[F.max_by(name, "date").alias(name) for name in values])
-        .withColumn("age_days", F.datediff(F.lit(today), "date"))
-    )
+    return newest_bars(bars.where(F.col("date") < today)).withColumn("age_days", F.datediff(F.lit(today), "date"))
 
 
 def symbol_history(bars: DataFrame, symbol: str, first: date, last: date) -> DataFrame:

@@ -99,7 +99,7 @@ def _catch_up(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _ingest(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load the files that have landed since the last time."""
     landing = landing_stream(warehouse.spark, args.landing, schemas.RAW_BARS)
-    ingest(landing, warehouse, _watchlist(warehouse, args), datetime.combine(args.run_day, LOAD_TIME))
+    ingest(landing, warehouse, _watchlist(warehouse, args), datetime.combine(args.run_day, LOAD_TIME), args.state)
     return warehouse.row_counts()
 
 
@@ -187,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(_ingest, loads=True)
     options.add_argument("--landing", required=True, help="the folder that Parquet files of provider rows land in")
+    options.add_argument("--state", required=True, help="the folder in which the stream keeps its progress")
     options.add_argument("--run-day", **day)
 
     command(_correct).add_argument("--corrections", required=True, help="the corrected bars, as Parquet")

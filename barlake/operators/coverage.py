@@ -1,10 +1,10 @@
-"""The days that rows extend over."""
+"""The days that rows extend over, and the bars that matter for a span of days."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,18 @@ def coverage(bars: DataFrame) -> DataFrame:
     )
 
 
+def newest_bars(bars: DataFrame) -> DataFrame:
+    """Each symbol's newest bar."""
+    values = [F.max_by(name, "date").alias(name) for name in bars.columns if name != "symbol"]
+    return bars.groupBy("symbol").agg(*values)
+
+
+def bars_in_effect(bars: DataFrame, first: Column | date, last: Column | date) -> DataFrame:
+    """The bars from `first` through `last`, and of all earlier ones only each symbol's newest."""
+    earlier = newest_bars(bars.where(F.col("date") < first))
+    return bars.where(F.col("date").between(first, last)).unionByName(earlier)
+
+
 def day_span(rows: DataFrame, start: str, end: str | None = None) -> tuple[date, date] | None:
     """The first day in column `start` and the last in `end`, by default the same; none without rows.
 

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.coverage import bars_in_effect
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, among which a key may be hot, to a `lookup` that was aggregated on that very key.
+    """Join `rows`, among which a key may be hot, to a `lookup` with one row per key.
 
-    Spark would run such a join inside the aggregation's stage, where adaptive execution cannot split a skewed
-    partition. Joining on the key's hash as well gives the lookup a shuffle of its own and makes the split possible.
+    Adaptive execution won't split a skewed partition of a join that shares its stage with an aggregation on the same
+    key, before or after it. Joining on the key's hash as well gives the join a stage of its own.
     """
     rows, lookup = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, lookup))
     return rows.join(lookup, [*key, "key_hash"], how).drop("key_hash")
@@ -22,10 +24,11 @@ def join_newest_bar(rows: DataFrame, bars: DataFrame, as_of: str) -> DataFrame:
     """Add to each row the columns of its symbol's newest bar on or before the day in `as_of`; nulls without one.
 
     Each distinct symbol and day is answered once, by sorting it in among the symbol's bars. That sort holds at
-    most two rows per calendar day however often the symbol is asked for. `rows` is read twice.
+    most two rows per calendar day however often the symbol is asked for. `rows` is read more than once.
     """
     columns = [name for name in bars.columns if name != "symbol"]
     asked = rows.select("symbol", as_of).dropna().distinct()
+    bars = bars_in_effect(bars, rows.agg(F.min(as_of)).scalar(), rows.agg(F.max(as_of)).scalar())
     known = bars.select("symbol", F.col("date").alias(as_of), F.struct(*columns).alias("bar"))
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumn("is_asked", F.isnull("bar"))
     so_far = Window.partitionBy("symbol").orderBy(as_of, "is_asked").rowsBetween(Window.unboundedPreceding, 0)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import price_ratio
+from barlake.operators.coverage import bars_in_effect
 
 # Models see log returns only within this size, so that splits and mistyped closes don't dominate a fit.
 RETURN_LIMIT = 0.1
@@ -57,8 +58,6 @@ def returns(bars: DataFrame) -> DataFrame:
 
 
 def returns_of_year(bars: DataFrame, year: int) -> DataFrame:
-    """The returns dated in `year`. Of all earlier bars only each symbol's last is needed, and shuffled."""
-    closes = priced(bars).select("symbol", "date", "close_price")
+    """The returns dated in `year`, without shuffling the bars of all other years."""
     first, last = date(year, 1, 1), date(year, 12, 31)
-    before = closes.where(F.col("date") < first).groupBy("symbol").agg(F.max("date"), F.max_by("close_price", "date"))
-    return returns(closes.where(F.col("date").between(first, last)).union(before))
+    return returns(bars_in_effect(priced(bars), first, last))

@@ -63,11 +63,11 @@ def winning_corrections(valid: DataFrame, applied: DataFrame, bars: DataFrame) -
     outcome = (
         F.when(this == F.col("applied"), F.col("outcome")).when(F.col("is_stored"), "updated").otherwise("inserted")
     )
+    newest = keep_greatest(valid, BAR_KEY, PRECEDENCE)
     return (
-        keep_greatest(valid, BAR_KEY, PRECEDENCE)
-        .join(on_record, BAR_KEY, "left")
+        newest.join(on_record, BAR_KEY, "left")
         .where(F.isnull("applied") | (this >= F.col("applied")))
-        .join(_stored_keys(bars, valid), BAR_KEY, "left")
+        .join(_stored_keys(bars, newest), BAR_KEY, "left")
         .select(*BARS.names, *PRECEDENCE, outcome.alias("outcome"))
     )
 

@@ -17,6 +17,7 @@ from barlake.functions.dates import bar_day, day_of, wall_clock
 from barlake.functions.prices import is_incomplete
 from barlake.functions.tickers import is_too_long, market
 from barlake.operators.coverage import coverage
+from barlake.operators.joins import join_lookup
 from barlake.operators.validation import broken_rules, flag_repeats, value_rules, with_stored_values
 from barlake.schemas import BAR_PRICES, BARS, FIRST_DAY, RAW_BARS, RAW_PRICES
 from barlake.sources.parallel import side_by_side
@@ -67,12 +68,9 @@ def run_load(
 
         def write_summaries() -> None:
             summary = pin(summarise_batch(batch, windows).withColumn("run_at", wall_clock(run_at)))
+            warehouse.load_outcomes.upsert(_outcomes_to_record(summary, warehouse.load_outcomes.read(run_day, run_day)))
             if accepted:
-                warehouse.load_outcomes.upsert(summary)
                 warehouse.tickers.overwrite(merge_tickers(warehouse.tickers.read(), summary, run_at))
-            else:
-                # If this is a rerun, the outcomes of the attempt that did the work stay on record.
-                warehouse.load_outcomes.insert_missing(summary)
 
         side_by_side(
             warehouse.spark,
@@ -114,12 +112,9 @@ def check_batch(landed: DataFrame, windows: DataFrame, run_day: date, pin: Pin |
     nothing says which one is right. Rejected rows keep their `reasons` and, in `raw`, what the provider sent.
     """
     is_complete = ~is_incomplete(RAW_PRICES)
-    in_window = (
-        landed.withColumn("day", bar_day())
-        .where(F.col("day") <= run_day)
-        .join(windows.select("symbol", "start_date", is_too_long().alias("is_too_long")), "symbol")
-        .where(F.col("day") >= F.col("start_date"))
-    )
+    due = windows.where("is_due").select("symbol", "start_date", is_too_long().alias("is_too_long"))
+    watched = join_lookup(landed.withColumn("day", bar_day()), due, ["symbol"])
+    in_window = watched.where(F.col("day").between(F.col("start_date"), run_day))
     rules = {"DUPLICATE_KEY": F.col("is_repeated"), **value_rules(), "TICKER_TOO_LONG": F.col("is_too_long")}
     outcome = F.when(~is_complete, DROPPED).when(F.col("reasons") != "", REJECTED).otherwise(ACCEPTED)
     return (
@@ -209,3 +204,10 @@ def bars_loaded(warehouse: Warehouse, first_run: date, last_run: date) -> DataFr
         .where(F.col("date").between(F.col("loaded_from"), F.col("loaded_through")))
         .select(*BARS.names, day_of("run_at").alias("loaded_on"))
     )
+
+
+def _outcomes_to_record(summary: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Where a rerun finds a symbol's bars loaded already, the outcome of the attempt that loaded them stays."""
+    has_loaded = F.col("rows_loaded") > 0
+    idle = summary.where(~has_loaded).join(recorded.where(has_loaded), ["run_at", "symbol"], "left_anti")
+    return summary.where(has_loaded).unionByName(idle)

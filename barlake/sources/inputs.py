@@ -1,4 +1,7 @@
-"""Readers for a data folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+"""Readers for a data folder, which holds each input table as a file or folder called `<name>.parquet` or `<name>`.
+
+A warehouse that no job is writing to is thus a data folder too, with tickers and bars.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.functions.prices import volatility
+from barlake.sources.folders import Folders
 
 INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
@@ -24,7 +28,10 @@ INPUT_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema, path = INPUT_SCHEMAS[name], f"{data_dir}/{name}.parquet"
+    if not Folders(spark, path).exists(path):
+        path = f"{data_dir}/{name}"
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from barlake.sources.warehouse import Warehouse
 from barlake.streaming.deliveries import drain
 
 
-def follow_corrections(corrections: DataFrame, warehouse: Warehouse) -> DataFrame:
+def follow_corrections(corrections: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
     """Upsert each delivery of corrections; return every corrected bar as stored, with its `correction_id`."""
-    folder = f"{warehouse.root}/_streams/corrections"
     drain(corrections, folder, lambda delivery, _: apply_corrections(warehouse, delivery))
     return warehouse.bars.read().join(warehouse.applied_corrections.read().select(*BAR_KEY, "correction_id"), BAR_KEY)

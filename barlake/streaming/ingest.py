@@ -3,7 +3,7 @@
 The batch load moves a symbol's window past each bar it stores, which would lose rows that a later file brings.
 Here a window is fixed when the stream first sees the symbol, and each delivery is checked together with all
 earlier rows for the same days. So a late row is still loaded, and a bar whose day turns out to be repeated is
-taken out again. While it is in use, this job is the warehouse's only loader.
+taken out again. While it is in use, this job is the warehouse's only loader. After a rebuild it needs a new folder.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ STARTS = record(symbol=STRING, last_loaded=DATE, start_date=DATE, ticker=TICKERS
 DELIVERED_ROWS = record(RAW_BARS, bar_date=DATE, is_early=BOOLEAN)
 
 
-def ingest(landing: DataFrame, warehouse: Warehouse, watchlist: DataFrame, run_at: datetime) -> DataFrame:
+def ingest(landing: DataFrame, warehouse: Warehouse, watchlist: DataFrame, run_at: datetime, folder: str) -> DataFrame:
     """Load the files that have landed since the last call; return all bars that the stream has added so far."""
-    spark, run_day, folder = warehouse.spark, run_at.date(), f"{warehouse.root}/_streams/ingest"
+    spark, run_day = warehouse.spark, run_at.date()
     warehouse.recover()
     warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31))
     starts = Table(spark, f"{folder}/starts", STARTS, ["symbol"])

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import bar_day, bar_time, hour_start
 from barlake.functions.prices import is_finite
 from barlake.operators.candles import fold_candles, short_bars
+from barlake.operators.coverage import newest_bars
 from barlake.operators.dedupe import keep_greatest
+from barlake.operators.joins import join_lookup
 from barlake.operators.returns import priced
 from barlake.schemas import BAR_KEY, DATE, DOUBLE, LONG, PRICE, RAW_PRICES, STRING, TIME, record
 from barlake.sources.scratch import workspace
@@ -60,7 +62,7 @@ def follow_hourly_candles(raw: DataFrame, folder: str) -> DataFrame:
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
             new = pin(delivery)
-            earlier = seen.read_alongside(new).join(new.select(hour).distinct(), hour, "left_semi")
+            earlier = join_lookup(seen.read_alongside(new), new.select(hour).distinct(), hour, "left_semi")
             candles.upsert(pin(fold_candles(new.unionByName(earlier), F.col("hour_start"))))
             # A replay appends these rows again, which is harmless: folding counts each bar once.
             seen.append(new)
@@ -80,8 +82,7 @@ def follow_price_alerts(raw: DataFrame, bars: DataFrame, folder: str) -> DataFra
     bases.recover()
     alerts.recover()
     if not bases.exists():
-        newest = F.max("date").alias("base_date"), F.max_by("close_price", "date").alias("base_close")
-        bases.append_whole(priced(bars).groupBy("symbol").agg(*newest))
+        bases.append_whole(newest_bars(priced(bars).select("symbol", "date", "close_price")).toDF(*BASE_CLOSES.names))
 
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
@@ -96,7 +97,7 @@ def _breaches(closes: DataFrame, bases: DataFrame) -> DataFrame:
     """An alert for each row that is too far off. A close too large to be a decimal certainly is."""
     distance = F.abs(F.col("close").try_cast("decimal(16,4)") - F.col("base_close"))
     is_far = F.coalesce(distance > F.col("base_close") * ALERT_MOVE, F.lit(True))
-    far = closes.join(bases, "symbol").where((F.col("date") > F.col("base_date")) & is_far)
+    far = join_lookup(closes, bases, ["symbol"]).where((F.col("date") > F.col("base_date")) & is_far)
     return far.select("symbol", "date", "base_close", "landed_at", "close", "close").toDF(*ALERTS.names)
 
 

@@ -21,8 +21,8 @@ from barlake.streaming.ingest import ingest
 
 def stream_ingest(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stream the landed rows into a copy of the warehouse; return the bars that they added."""
-    watchlist = read_table(spark, data_dir, "watchlist")
-    return ingest(_stream(spark, data_dir, "raw_bars"), warehouse_copy(spark, data_dir), watchlist, run_at)
+    landing, watchlist = _stream(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "watchlist")
+    return ingest(landing, warehouse_copy(spark, data_dir), watchlist, run_at, new_folder(spark, "stream"))
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

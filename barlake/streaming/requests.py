@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.assistant.audit import OK, Policy, audit_log
 from barlake.functions.dates import day_of, hour_start
 from barlake.operators.coverage import day_span
+from barlake.operators.joins import join_lookup
 from barlake.schemas import LONG, STRING, TIME, record
 from barlake.sources.scratch import workspace
 from barlake.sources.table import Table, by_month
@@ -40,8 +41,8 @@ def follow_verdicts(requests: DataFrame, folder: str, policy: Policy = Policy())
             refused.insert_missing(audited.where(F.col("reason") != OK))
             verdicts.insert_missing(audited)
             # Touched hours are counted afresh rather than added to, so that a replay cannot count twice.
-            touched = verdicts.read_alongside(audited).join(audited.select("hour_start").distinct(), "hour_start")
-            hourly.upsert(pin(touched.groupBy("hour_start", "reason").agg(F.count("*").alias("request_count"))))
+            counts = verdicts.read_alongside(audited).groupBy(*hourly.key).agg(F.count("*").alias("request_count"))
+            hourly.upsert(pin(counts.join(audited.select("hour_start").distinct(), "hour_start")))
 
     drain(requests.drop("question"), folder, apply)
     hour_total = F.sum("request_count").over(Window.partitionBy("hour_start"))
@@ -103,4 +104,4 @@ def _spans_to_redo(new: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _within(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
-    return rows.join(spans, "user_id").where(F.col(time).between(F.col("since"), F.col("until")))
+    return join_lookup(rows, spans, ["user_id"]).where(F.col(time).between(F.col("since"), F.col("until")))

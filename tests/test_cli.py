@@ -28,11 +28,12 @@ def data_dir(spark, tmp_path) -> str:
 def test_commands_in_turn(spark, data_dir, capsys):
     root, rows = f"{data_dir}/warehouse", f"{data_dir}/raw_bars.parquet"
     watched = f"--watchlist={data_dir}/watchlist.csv"
+    stream = f"--landing={rows}*", f"--state={data_dir}/state"
     steps = [
         (["init", f"--import-from={data_dir}"], [100]),
         (["load", watched, f"--downloads={data_dir}/downloads", "--run-day=2026-01-28"], [100, 2]),
         (["catch-up", watched, f"--landed={rows}", "--first=2026-01-29", "--last=2026-01-29"], [100, 2, 102]),
-        (["ingest", watched, f"--landing={rows}*", "--run-day=2026-01-30"], [100, 2, 102, 102]),
+        (["ingest", watched, *stream, "--run-day=2026-01-30"], [100, 2, 102, 102]),
         (["correct", f"--corrections={data_dir}/bar_corrections.parquet"], [50, 2, 102, 102]),
         (["repair", f"--landed={rows}"], [50, 102, 2, 102, 102]),
         (["compact", "--year=2026"], [50, 102, 2, 102, 102]),
@@ -57,6 +58,8 @@ def test_refusals_give_an_exit_status_and_a_reason(data_dir, capsys):
         main(["rebuild", root])
 
 
-def test_query_writes_its_whole_result(spark, data_dir):
-    assert main(["query", "coverage_report", data_dir, f"--out={data_dir}/report"]) == 0
-    assert spark.read.parquet(f"{data_dir}/report").select("symbol", "bar_count").collect() == [("A", 1)]
+def test_query_runs_on_a_data_folder_or_a_warehouse(spark, data_dir):
+    main(["init", f"{data_dir}/warehouse", f"--import-from={data_dir}"])
+    for source in (data_dir, f"{data_dir}/warehouse"):
+        assert main(["query", "coverage_report", source, f"--out={source}/report"]) == 0
+        assert spark.read.parquet(f"{source}/report").select("symbol", "bar_count").collect() == [("A", 1)]

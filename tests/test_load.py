@@ -79,6 +79,20 @@ def test_rerun_changes_nothing(loaded):
     assert contents(loaded) == before
 
 
+def test_two_loads_store_the_bars_of_one(spark, warehouse, tmp_path):
+    at_once = Warehouse(spark, tmp_path / "at_once")
+    run(at_once, SECOND_RUN)
+    for run_at in (FIRST_RUN, SECOND_RUN):
+        run(warehouse, run_at)
+    assert_same_rows(warehouse.bars.read(), at_once.bars.read())
+
+
+def test_rerun_with_more_rows_adds_to_the_report(warehouse, loaded):
+    run(warehouse, landed=[row for row in LANDED if row["symbol"] != "WIDE"])
+    run(warehouse)
+    assert contents(warehouse) == contents(loaded)
+
+
 def test_later_load_keeps_hand_kept_columns_and_stored_files(spark, warehouse):
     stored = ticker("CHIP", sector="Tech", first_date=day("2001-01-01"), avg_volume=5)
     warehouse.import_tables(frame(spark, TICKERS, [stored]), bars_frame(spark, [bar("CHIP", "2024-01-02")]))

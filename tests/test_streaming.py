@@ -74,10 +74,11 @@ def run_with_a_stop(job: Callable[[], DataFrame], stop_in: str, data_dir: str, *
     return result
 
 
-def test_ingest(spark, odd_dir, landing):
+def test_ingest(spark, odd_dir, landing, state):
     rows, watched = landing("raw_bars"), read_table(spark, odd_dir, "watchlist")
     streamed, loaded = warehouse_copy(spark, odd_dir), warehouse_copy(spark, odd_dir)
-    added = run_with_a_stop(lambda: ingest(rows.stream, streamed, watched, RUN_AT), streamed.bars.path, odd_dir, rows)
+    job = partial(ingest, rows.stream, streamed, watched, RUN_AT, state)
+    added = run_with_a_stop(job, streamed.bars.path, odd_dir, rows)
     assert_matches_sql(added, expected_sql.STREAM_INGEST, odd_dir)
     assert_matches_sql(streamed.bars.read(), batch_sql.DAILY_LOAD, odd_dir)
     assert_matches_sql(streamed.tickers.read(), batch_sql.DAILY_LOAD_TICKERS, odd_dir)
@@ -88,21 +89,22 @@ def test_ingest(spark, odd_dir, landing):
     assert rows_of(rejects.where("bar_date > run_day").select("reasons").distinct()) == [("AFTER_RUN_DAY",)]
 
 
-def test_ingest_takes_back_bars_and_tickers_when_a_copy_lands_later(spark, warehouse, landing):
+def test_ingest_takes_back_bars_and_tickers_when_a_copy_lands_later(spark, warehouse, landing, state):
     tickers = frame(spark, TICKERS, [ticker("OLD", avg_volume=5)])
     warehouse.import_tables(tickers, bars_frame(spark, [bar("OLD", "2025-01-02")]))
     before = rows_of(warehouse.tickers.read()), rows_of(warehouse.bars.read())
     rows = landing("raw_bars")
     for bars_expected in (2, 0):
         rows.land([raw("OLD", "2026-01-30"), raw("NEW", "2026-01-30")])
-        assert ingest(rows.stream, warehouse, watchlist(spark, "OLD", "NEW"), RUN_AT).count() == bars_expected
+        assert ingest(rows.stream, warehouse, watchlist(spark, "OLD", "NEW"), RUN_AT, state).count() == bars_expected
     assert (rows_of(warehouse.tickers.read()), rows_of(warehouse.bars.read())) == before
     assert warehouse.load_rejects.read().count() == 4
 
 
-def test_corrections(spark, odd_dir, landing):
+def test_corrections(spark, odd_dir, landing, state):
     rows, warehouse = landing("bar_corrections"), warehouse_copy(spark, odd_dir)
-    corrected = run_with_a_stop(lambda: follow_corrections(rows.stream, warehouse), warehouse.bars.path, odd_dir, rows)
+    job = partial(follow_corrections, rows.stream, warehouse, state)
+    corrected = run_with_a_stop(job, warehouse.bars.path, odd_dir, rows)
     assert_matches_sql(corrected, expected_sql.STREAM_CORRECTIONS, odd_dir)
     whole_table = f"SELECT * EXCLUDE (outcome) FROM ({batch_sql.CORRECTIONS_UPSERT})"
     assert_matches_sql(warehouse.bars.read(), whole_table, odd_dir)
