@@ -21,6 +21,7 @@ from barlake.plans.repairs import repair_from_provider
 from barlake.plans.weekday_loads import run_weekday_loads
 from barlake.quality.integrity import integrity_report
 from barlake.session import build_session
+from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers
 from barlake.sources.provider_files import import_files
 from barlake.sources.scratch import new_folder
@@ -40,8 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
-    except (RowsRejected, StatementRefused, StatementFailed) as error:
+        result = args.run(_open(spark, args) if "warehouse" in args else spark, args)
+    except (FileNotFoundError, RowsRejected, StatementRefused, StatementFailed, UnfinishedWrite) as error:
         print(error, file=sys.stderr)
         return 1
     if args.out:
@@ -62,6 +63,14 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _open(spark: SparkSession, args: Arguments) -> Warehouse:
+    """A mistyped folder must not pass for an empty warehouse, which a load would fill with all history."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.run is not _init and not Folders(spark, warehouse.root).exists(warehouse.calendar.path):
+        raise FileNotFoundError(f"there is no warehouse in {warehouse.root}; create one with init")
+    return warehouse
+
+
 def _init(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Create the missing tables and calendar days; stored rows are left alone."""
     warehouse.set_up()

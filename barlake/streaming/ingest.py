@@ -43,7 +43,8 @@ def ingest(landing: DataFrame, warehouse: Warehouse, watchlist: DataFrame, run_a
         wanted = dated.join(windows.select("symbol", "start_date"), "symbol").where("bar_date >= start_date")
         wanted.select(DELIVERED_ROWS.names).write.parquet(f"{folder}/rows/delivery={number}", mode="overwrite")
         delivered = spark.read.schema(DELIVERED_ROWS).parquet(f"{folder}/rows")
-        _recheck_days(warehouse, windows, delivered, delivered.where(F.col("delivery") == number), run_at)
+        is_new = F.col("delivery") == number
+        _recheck_days(warehouse, windows, delivered.where(is_new), delivered.where(~is_new), run_at)
 
     with workspace(spark) as pin:
         windows = pin(starts.read().join(watchlist, "symbol").withColumn("is_due", F.col("start_date") <= run_day))
@@ -52,15 +53,15 @@ def ingest(landing: DataFrame, warehouse: Warehouse, watchlist: DataFrame, run_a
 
 
 def _recheck_days(
-    warehouse: Warehouse, windows: DataFrame, delivered: DataFrame, new: DataFrame, run_at: datetime
+    warehouse: Warehouse, windows: DataFrame, new: DataFrame, earlier: DataFrame, run_at: datetime
 ) -> None:
-    """Settle anew each symbol and day that has a `new` row, from all rows `delivered` for it."""
+    """Settle anew each symbol and day that has a `new` row, together with its `earlier` rows."""
     if not (span := day_span(new, "bar_date")):
         return
     run_day = run_at.date()
     with workspace(warehouse.spark) as pin:
         days = pin(new.select("symbol", "bar_date").distinct())
-        rows = delivered.where(F.col("bar_date").between(*span)).join(days, days.columns, "left_semi")
+        rows = new.unionByName(earlier.where(F.col("bar_date").between(*span)).join(days, days.columns, "left_semi"))
         batch = pin(load.check_batch(rows.where(~F.col("is_early")), windows, run_day, pin))
         accepted, rejected, keys = load.accepted_bars(batch), load.rejected_rows(batch, run_day), days.toDF(*BAR_KEY)
 

@@ -51,6 +51,9 @@ def test_commands_in_turn(spark, data_dir, capsys):
 def test_refusals_give_an_exit_status_and_a_reason(data_dir, capsys):
     root = f"{data_dir}/warehouse"
     inputs = f"--watchlist={data_dir}/watchlist.csv", f"--landed={data_dir}/raw_bars.parquet"
+    assert main(["check", root]) == 1
+    assert "there is no warehouse" in capsys.readouterr().err
+    main(["init", root])
     assert main(["sql", root, "DROP TABLE dimtime"]) == 1
     assert main(["load", root, *inputs, "--run-day=2026-02-02", "--strict"]) == 1
     assert capsys.readouterr().err == "statement refused: NOT_SELECT\n1 landed rows break the warehouse's rules\n"
