@@ -25,6 +25,7 @@ from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers
 from barlake.sources.provider_files import import_files
 from barlake.sources.scratch import new_folder
+from barlake.sources.table import UnfinishedWrite
 from barlake.sources.warehouse import Warehouse
 from barlake.streaming.deliveries import landing_stream
 from barlake.streaming.ingest import ingest
