@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from barlake.assistant import sql_text
 from barlake.assistant.sql_traits import with_traits
-from barlake.functions.prices import any_of
+from barlake.functions.logic import any_of
+from barlake.operators.columns import computed_once
 from barlake.operators.joins import join_lookup
+from barlake.sources import scratch
+from barlake.sources.scratch import Pin
 
 FACT_TABLE = "fact_ohlcv"
 STAR_TABLES = ("dim_tickers", "dimtime", FACT_TABLE)
@@ -37,8 +40,8 @@ class Policy:
     def reason(self) -> Column:
         """The first rule that a row of `describe_statements` breaks, or OK."""
         reads_fact = F.array_contains("tables", FACT_TABLE)
-        text = F.upper("statement")
-        is_dangerous = any_of([F.lit(False), *[text.contains(pattern.upper()) for pattern in self.dangerous_patterns]])
+        # As the argument of a function the text is upper-cased once, not once for each pattern.
+        is_dangerous = F.exists(F.array(F.upper("statement")), self._has_dangerous_pattern)
         return (
             F.when(~F.col("is_well_formed"), MALFORMED)
             .when(~F.col("is_one_select"), NOT_SELECT)
@@ -51,6 +54,9 @@ class Policy:
             .otherwise(OK)
         )
 
+    def _has_dangerous_pattern(self, text: Column) -> Column:
+        return any_of(text.contains(pattern.upper()) for pattern in self.dangerous_patterns)
+
 
 def clean_completions(requests: DataFrame) -> DataFrame:
     """Replace each `completion` by the `statement` in it, noting whether it `had_fence`."""
@@ -58,27 +64,30 @@ def clean_completions(requests: DataFrame) -> DataFrame:
     return requests.withColumns(cleaned).drop("completion")
 
 
-def describe_statements(rows: DataFrame) -> DataFrame:
-    """The distinct rows, with what any policy asks about their `statement`.
+def describe_statements(rows: DataFrame, pin: Pin | None = scratch.pin) -> DataFrame:
+    """Add what any policy asks about each `statement`.
 
-    Most statements differ only in their literals. The costly examination is therefore made once per distinct
-    code and joined back.
+    Most statements differ only in their literals, so the costly examination is made once per distinct code, pinned
+    and joined back. Without `pin` it is made for every row, which suits a single statement.
     """
-    code = sql_text.code_of("statement").alias("code")
-    traits = with_traits(rows.select(code).distinct())
-    described = join_lookup(rows.distinct().select("*", code), traits, ["code"], "left")
+    coded = rows.withColumn("code", sql_text.code_of("statement"))
+    if pin:
+        described = join_lookup(coded, pin(with_traits(coded.select("code").distinct())), ["code"], "left")
+    else:
+        described = with_traits(coded)
     is_well_formed = (F.col("statement") != "") & F.col("is_balanced") & sql_text.has_closed_quotes("statement")
     return described.withColumn("is_well_formed", is_well_formed.eqNullSafe(True)).drop("is_balanced")
 
 
-def describe_log(requests: DataFrame) -> DataFrame:
+def describe_log(requests: DataFrame, pin: Pin = scratch.pin) -> DataFrame:
     """Each distinct request of the assistant's log with its statement and the description of that."""
-    return describe_statements(clean_completions(requests).drop("question", "had_fence"))
+    statements = clean_completions(requests).drop("question", "had_fence")
+    return describe_statements(statements, pin).drop("code").distinct()
 
 
-def audit_log(requests: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def audit_log(requests: DataFrame, policy: Policy = Policy(), pin: Pin = scratch.pin) -> DataFrame:
     """The rows of `describe_log` with the policy's `reason`."""
-    return describe_log(requests).withColumn("reason", policy.reason())
+    return computed_once(describe_log(requests, pin), reason=policy.reason())
 
 
 def verdicts(requests: DataFrame, policy: Policy = Policy()) -> DataFrame:

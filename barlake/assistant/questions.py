@@ -17,7 +17,7 @@ from barlake.assistant import forms
 from barlake.assistant.audit import OK, Policy, describe_statements
 from barlake.assistant.read_only import Star
 from barlake.functions.dates import day_of
-from barlake.functions.prices import all_of
+from barlake.functions.logic import all_of
 from barlake.operators.columns import computed_once
 from barlake.operators.joins import join_lookup
 from barlake.sources.scratch import pin

@@ -48,14 +48,15 @@ def run_statement(
     `today`, if given, stands for CURRENT_DATE.
     """
     request = clean_completions(spark.sql("SELECT CAST(? AS STRING) AS completion", args=[text]))
-    reason, statement = describe_statements(request).select(_reason_not_to_run(spark, policy), "statement").first()
+    described = describe_statements(request, pin=None)
+    reason, statement = described.select(_reason_not_to_run(spark, policy), "statement").first()
     if reason != OK:
         raise StatementRefused(reason)
+    query = _query_over(star, _spark_dialect(statement, today))
     try:
-        rows = _query_over(spark, star, _spark_dialect(statement, today))
-        if not _reads_only(rows, star):
+        if _other_tables(spark, star, query, policy):
             raise StatementRefused("TABLE_NOT_ALLOWED")
-        return checkpoint(rows)
+        return checkpoint(spark.sql(query, **star))
     except (PySparkException, Py4JJavaError) as error:
         raise StatementFailed(_error_text(error)) from error
 
@@ -87,19 +88,25 @@ def _spark_dialect(statement: str, today: date | None) -> str:
     return _RESPELT.sub(respell, statement)
 
 
-def _query_over(spark: SparkSession, tables: Star, sql: str) -> DataFrame:
-    """`sql` as a query in which the given names mean the given tables, leaving no view behind in the session.
+def _query_over(star: Star, sql: str) -> str:
+    """`sql` as a template for `spark.sql` that takes the star's tables by name, and leaves no view in the session.
 
     Spark runs a command as soon as it is handed one. In these parentheses only a query is valid syntax.
     """
-    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in star)
     without_placeholders = sql.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {definitions} ({without_placeholders})", **tables)
+    return f"WITH {definitions} ({without_placeholders})"
 
 
-def _reads_only(rows: DataFrame, tables: Star) -> bool:
-    """Whether Spark's own reading of the query agrees with the audit that it touches no other table's files."""
-    return set(rows.inputFiles()) <= {path for table in tables.values() for path in table.inputFiles()}
+def _other_tables(spark: SparkSession, star: Star, query: str, policy: Policy) -> list[str]:
+    """The tables and paths beyond the policy's that Spark itself finds in the query.
+
+    Its grammar has ways of naming a table that the audit doesn't know. A name unknown to the catalog is a WITH name.
+    """
+    plan = spark.sql(f"EXPLAIN EXTENDED {query}", **star).first().plan
+    names = {name.lower() for name in re.findall(r"'UnresolvedRelation \[(.*?)\], \[", plan)}
+    beyond = names - {name.lower() for name in policy.allowed_tables}
+    return [name for name in beyond if not re.fullmatch(r"[\w ]+", name) or spark.catalog.tableExists(f"`{name}`")]
 
 
 def _error_text(error: Exception) -> str:

@@ -3,26 +3,15 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barlake.functions.logic import any_of
 from barlake.schemas import PRICE, RATIO
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR."""
-    return reduce(operator.or_, conditions)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by AND."""
-    return reduce(operator.and_, conditions)
-
-
 def is_finite(value: Column | str) -> Column:
     """False for the infinities and for NaN, which Spark sorts above them; null for null."""
     return F.abs(value) < math.inf

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.kernels import ship_with_tasks
-from barlake.functions.prices import all_of, is_finite
+from barlake.functions.logic import all_of
+from barlake.functions.prices import is_finite
 from barlake.operators.returns import priced
 from barlake.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from barlake.sources.scratch import pin

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.prices import all_of
+from barlake.functions.logic import all_of
 from barlake.sources.scratch import workspace
 from barlake.sources.table import Table, by_day, by_year
 

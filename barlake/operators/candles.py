@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.prices import all_of, is_finite
+from barlake.functions.logic import all_of
+from barlake.functions.prices import is_finite
 from barlake.operators.dedupe import keep_greatest
 from barlake.schemas import RAW_PRICES
 

@@ -27,10 +27,16 @@ def bars_in_effect(bars: DataFrame, first: Column | date, last: Column | date) -
     return bars.where(F.col("date").between(first, last)).unionByName(earlier)
 
 
-def day_span(rows: DataFrame, start: str, end: str | None = None) -> tuple[date, date] | None:
-    """The first day in column `start` and the last in `end`, by default the same; none without rows.
+def day_span(rows: DataFrame, start: str, end: str | None = None, margin_days: int = 0) -> tuple[date, date] | None:
+    """The first day in column `start` and the last in `end`, by default the same, with a margin; none without rows.
 
-    As literals in a filter they let Spark skip the folders and files of all other days.
+    As literals in a filter they let Spark skip the folders of all other days.
     """
-    first, last = rows.agg(F.min(start).cast("date"), F.max(end or start).cast("date")).first()
-    return (first, last) if first else None
+    first, last = rows.agg(*[F.unix_date(bound.cast("date")) for bound in (F.min(start), F.max(end or start))]).first()
+    return None if first is None else (_nearest_day(first - margin_days), _nearest_day(last + margin_days))
+
+
+def _nearest_day(days_since_1970: int) -> date:
+    """Held within Python's range of dates, so that a placeholder such as 9999-12-31 cannot stop a job."""
+    ordinal = date(1970, 1, 1).toordinal() + days_since_1970
+    return date.fromordinal(min(max(ordinal, date.min.toordinal()), date.max.toordinal()))

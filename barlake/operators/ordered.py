@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.prices import all_of
+from barlake.functions.logic import all_of
 from barlake.sources.scratch import pin
 
 

@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.prices import any_of, to_price, volatility
+from barlake.functions.logic import any_of
+from barlake.functions.prices import to_price, volatility
 from barlake.operators.joins import join_lookup
 from barlake.schemas import BAR_PRICES, RAW_PRICES
 from barlake.sources.scratch import Pin

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.prices import any_of
+from barlake.functions.logic import any_of
 from barlake.operators.validation import Rules, flag_present, flag_repeats
 from barlake.schemas import BAR_KEY, BAR_PRICES, CALENDAR, TICKER_LENGTHS
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.prices import all_of, any_of
+from barlake.functions.logic import all_of, any_of
 from barlake.operators.columns import computed_once
 from barlake.schemas import BAR_PRICES, DATE, LONG, PRICE, RAW_BARS, RAW_PRICES, TIME
 from barlake.sources.scratch import workspace

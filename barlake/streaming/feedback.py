@@ -34,10 +34,10 @@ def follow_feedback(feedback: DataFrame, forecasts: DataFrame, folder: str) -> D
             new = pin(delivery.distinct())
             known = new_forecasts = new.where(F.isnull("feedback_id")).select(FORECASTS.names)
             unmatched = new_feedback = new.where(F.isnotnull("feedback_id")).select(FEEDBACK.names)
-            if made.exists() and (days := day_span(new_feedback, "given_at")):
-                known = known.union(made.read(days[0] - MATCH_WITHIN, days[1])).distinct()
-            if waiting.exists() and (days := day_span(new_forecasts, "made_at")):
-                unmatched = unmatched.union(waiting.read(days[0], days[1] + MATCH_WITHIN)).distinct()
+            if made.exists() and (days := day_span(new_feedback, "given_at", margin_days=MATCH_WITHIN.days)):
+                known = known.union(made.read(*days)).distinct()
+            if waiting.exists() and (days := day_span(new_forecasts, "made_at", margin_days=MATCH_WITHIN.days)):
+                unmatched = unmatched.union(waiting.read(*days)).distinct()
 
             is_timely = F.col("given_at").between(F.col("made_at"), F.col("made_at") + MATCH_WITHIN)
             matched = join_lookup(unmatched, known, ["forecast_id"]).where(is_timely)

@@ -36,7 +36,7 @@ def follow_verdicts(requests: DataFrame, folder: str, policy: Policy = Policy())
 
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
-            audited = audit_log(delivery, policy).select(REFUSED.names)
+            audited = audit_log(delivery, policy, pin).select(REFUSED.names)
             audited = pin(audited.withColumn("hour_start", hour_start("asked_at")))
             refused.insert_missing(audited.where(F.col("reason") != OK))
             verdicts.insert_missing(audited)
@@ -59,10 +59,10 @@ def follow_sessions(requests: DataFrame, folder: str) -> DataFrame:
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
             new = pin(delivery.distinct())
-            if not (new_days := day_span(new, "asked_at")):
+            if not (new_days := day_span(new, "asked_at", margin_days=1)):
                 return
             seen.insert_missing(new)
-            recent = sessions.read().where(day_of("session_end") >= new_days[0] - timedelta(days=1))
+            recent = sessions.read().where(day_of("session_end") >= new_days[0])
             spans = pin(_spans_to_redo(new, recent))
             days = day_span(spans, "since", "until")
             redone = pin(sessions_of(_within(seen.read(*days), "asked_at", spans)))

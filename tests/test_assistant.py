@@ -103,11 +103,21 @@ def test_user_defined_function_is_outside_code(spark, stored):
     spark.sql("DROP TEMPORARY FUNCTION shout")
 
 
-def test_table_hidden_behind_a_with_name_is_not_read(spark, stored):
-    spark.range(1).write.saveAsTable("secret")
+@pytest.mark.parametrize(
+    "text",
+    [
+        "WITH secret AS (SELECT id FROM secret) SELECT id FROM secret",
+        "WITH secret AS (SELECT id FROM secret) SELECT (SELECT max(id) FROM secret)",
+        "SELECT id FROM dimtime window, default.secret",
+        "SELECT (FROM secret_view SELECT max(id))",
+        'SELECT (FROM parquet."{path}" SELECT max(symbol))',
+    ],
+)
+def test_table_that_only_spark_would_see_is_not_read(spark, stored, text):
+    spark.range(1).write.saveAsTable("secret", mode="ignore")
+    spark.range(1).createOrReplaceTempView("secret_view")
     with pytest.raises(StatementRefused, match="TABLE_NOT_ALLOWED"):
-        run(stored, "WITH secret AS (SELECT id FROM secret) SELECT id FROM secret")
-    spark.sql("DROP TABLE secret")
+        run(stored, text.format(path=stored.tickers.path))
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -36,8 +38,11 @@ class Landing:
         self.stream = landing_stream(spark, str(self.folder), INPUT_SCHEMAS[name], max_files=1)
 
     def land(self, rows: list[dict]) -> None:
+        """Each file is dated a year before the one that landed ahead of it, as if moved in from an archive."""
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(INPUT_SCHEMAS[self.name], rows), self.folder / f"{number}.parquet")
+        path, modified = self.folder / f"{number}.parquet", datetime(2026 - number, 1, 1).timestamp()
+        pq.write_table(arrow_table(INPUT_SCHEMAS[self.name], rows), path)
+        os.utime(path, (modified, modified))
 
 
 @pytest.fixture(scope="module")
@@ -171,3 +176,12 @@ def test_feedback_matches(odd_dir, landing, state, table):
     job = partial(follow_feedback, given.stream, made.stream, state)
     matches = run_with_a_stop(job, f"{state}/{table}", odd_dir, given, made)
     assert_matches_sql(matches, expected_sql.STREAM_FEEDBACK_MATCH, odd_dir)
+
+
+def test_feedback_waits_for_its_forecast_up_to_the_last_microsecond_of_the_week(landing, state):
+    given, made = landing("forecast_feedback"), landing("forecasts")
+    times = [at("2026-02-04 19:00"), at("2026-02-04 19:00:00.000001"), datetime.max]
+    given.land([{"feedback_id": number, "forecast_id": 1, "given_at": time} for number, time in enumerate(times)])
+    assert follow_feedback(given.stream, made.stream, state).isEmpty()
+    made.land([{"forecast_id": 1, "made_at": at("2026-01-28 19:00")}, {"forecast_id": 2, "made_at": datetime.max}])
+    assert rows_of(follow_feedback(given.stream, made.stream, state).select("feedback_id")) == [(0,)]
