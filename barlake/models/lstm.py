@@ -12,8 +12,9 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.kernels import ship_with_tasks
 from barlake.functions.logic import all_of
@@ -85,23 +86,26 @@ def explain(bars: DataFrame, versions: DataFrame, run_day: date) -> DataFrame:
     return _apply_versions(bars, versions, run_day, _explain_block, EXPLANATIONS)
 
 
-def _apply_versions(bars: DataFrame, versions: DataFrame, run_day: date, kernel: Callable, schema) -> DataFrame:
+def _apply_versions(
+    bars: DataFrame, versions: DataFrame, run_day: date, kernel: Callable[..., pd.DataFrame], schema: StructType
+) -> DataFrame:
     """Call `kernel` with every usable version and every block of the symbols whose histories are long enough for it."""
     usable = versions.where(version_problem().isNull()).select("model_id", "lookback", "weights.*")
     longest, weight_count = usable.agg(F.max("lookback"), F.sum(F.size("hidden_w"))).first()
     if longest is None:
         return no_rows(bars.sparkSession, schema)
     tails = pin(_latest_closes(bars, run_day, longest + 1))
-    blocks = max(1, math.ceil(tails.count() / SYMBOLS_PER_BLOCK))
-    packs = math.ceil(weight_count / WEIGHTS_PER_PACK)
+    counts = {
+        "block": max(1, math.ceil(tails.count() / SYMBOLS_PER_BLOCK)),
+        "pack": math.ceil(weight_count / WEIGHTS_PER_PACK),
+    }
 
-    def spread(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int):
-        rows = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_count)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    def deal(rows: DataFrame, key: str, into: str, copied_for_each: str) -> GroupedData:
+        dealt = rows.withColumn(into, F.pmod(F.xxhash64(key), F.lit(counts[into])).cast("int"))
+        copies = F.explode(F.sequence(F.lit(0), F.lit(counts[copied_for_each] - 1)))
         # Going by their few bytes, Spark would merge these partitions, though each is seconds of work.
-        return rows.repartition(2 * blocks * packs, "block", "pack").groupBy("block", "pack")
-
-    columns = schema.names
+        tasks = 2 * math.prod(counts.values())
+        return dealt.withColumn(copied_for_each, copies).repartition(tasks, *counts).groupBy(*counts)
 
     def run(block: pd.DataFrame, pack: pd.DataFrame) -> pd.DataFrame:
         results = []
@@ -110,10 +114,11 @@ def _apply_versions(bars: DataFrame, versions: DataFrame, run_day: date, kernel:
             if len(ready):
                 closes = np.stack([closes[-version.lookback - 1 :] for closes in ready["closes"]])
                 results.append(kernel(version, ready, PERCENT * np.log(closes[:, 1:] / closes[:, :-1]), closes[:, -1]))
-        return pd.concat(results) if results else pd.DataFrame(columns=columns)
+        return pd.concat(results) if results else pd.DataFrame(columns=schema.names)
 
-    symbol_blocks = spread(tails, "symbol", "block", blocks, "pack", packs)
-    return symbol_blocks.cogroup(spread(usable, "model_id", "pack", packs, "block", blocks)).applyInPandas(run, schema)
+    blocks = deal(tails, "symbol", into="block", copied_for_each="pack")
+    packs = deal(usable, "model_id", into="pack", copied_for_each="block")
+    return blocks.cogroup(packs).applyInPandas(run, schema)
 
 
 def _latest_closes(bars: DataFrame, run_day: date, count: int) -> DataFrame:

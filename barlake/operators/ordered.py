@@ -28,7 +28,8 @@ def with_running_total(
     piece = [*group, "slice"]
 
     whole_group = Window.partitionBy(*group)
-    offsets = sliced.groupBy(*piece).agg(F.sum("amount").alias("slice_total")).select(
+    totals = sliced.groupBy(*piece).agg(F.sum("amount").alias("slice_total"))
+    offsets = totals.select(
         F.struct(*piece).alias("piece"),
         (F.sum("slice_total").over(whole_group.orderBy("slice")) - F.col("slice_total")).alias("offset"),
         F.sum("slice_total").over(whole_group).alias("group_total"),

@@ -21,8 +21,9 @@ def reconcile_tickers(watchlist: DataFrame, tickers: DataFrame, bars: DataFrame)
     stored = tickers.select("symbol", F.struct("name", "market", "first_date", "last_date").alias("ticker"))
     spans = coverage(bars).select("symbol", F.struct("first_date", "last_date").alias("bars"))
     is_watched, has_ticker, has_bars = (F.isnotnull(side) for side in ("watched", "ticker", "bars"))
+    nothing = F.lit(None)
 
-    def finding(issue: str, applies: Column, stored_value: Column = F.lit(None), expected: Column = F.lit(None)):
+    def finding(issue: str, applies: Column, stored_value: Column = nothing, expected: Column = nothing) -> Column:
         values = stored_value.cast("string").alias("stored_value"), expected.cast("string").alias("expected_value")
         return F.when(applies, F.struct(F.lit(issue).alias("issue"), *values))
 

@@ -147,8 +147,8 @@ class Table:
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that equal a row of `outdated` in all its columns, and add `rows`.
 
-        `outdated` must cover `rows` as well. Only its periods are rewritten, and none if nothing stored is to go.
-        It is read more than once, so pin it if it is costly to compute.
+        Each of `rows` must itself match a row of `outdated`, since only the periods of those are read. They are
+        rewritten unless nothing stored is to go. `outdated` is read more than once, so pin it if it is costly.
         """
         if self.exists() and self._holds_any(periods := self._periods_of(outdated)):
             stored = self._read_periods(periods)

@@ -1,7 +1,7 @@
 """The streaming jobs, fed with the files of a data folder's tables until none is left.
 
-Each keeps its tables and progress under `state_dir` and resumes from there; without one it starts afresh in
-scratch space. It returns the table that it keeps.
+Each returns the table that it keeps. Given a `state_dir`, it keeps its tables and progress there and resumes from
+them; otherwise it starts afresh in scratch space.
 """
 
 from __future__ import annotations
