@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barlake.cli import main
 from barlake.sources.warehouse import Warehouse
-from tests.builders import at, bar, correction, raw, ticker
+from tests.builders import at, bar, correction, day, raw, ticker
 from tests.odd_tables import write_tables
 
 
@@ -48,6 +50,15 @@ def test_commands_in_turn(spark, data_dir, capsys):
     assert "358.0000" in capsys.readouterr().out
 
 
+def test_load_finds_the_providers_own_column_names(spark, data_dir):
+    row = {"Volume": 7, "Close": 2.0, "Adj Close": 9.0, "Low": 1.0, "High": 3.0, "Open": 1.5, "symbol": "A"}
+    pq.write_table(pa.Table.from_pylist([row | {"Datetime": at("2026-01-30 23:30")}]), f"{data_dir}/sent.parquet")
+    root, inputs = f"{data_dir}/warehouse", [f"--watchlist={data_dir}/watchlist.csv", "--run-day=2026-01-30"]
+    main(["init", root])
+    main(["load", root, f"--landed={data_dir}/sent.parquet", *inputs])
+    assert Warehouse(spark, root).bars.read().collect() == [("A", day("2026-01-30"), 1.5, 3, 1, 2, 7, 2, 1)]
+
+
 def test_refusals_give_an_exit_status_and_a_reason(data_dir, capsys):
     root = f"{data_dir}/warehouse"
     inputs = f"--watchlist={data_dir}/watchlist.csv", f"--landed={data_dir}/raw_bars.parquet"
