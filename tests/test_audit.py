@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from barlake.assistant.audit import Policy, audit_log, clean_completions
@@ -125,6 +127,14 @@ def test_whole_text_is_read_however_long_or_deep(spark):
     assert reasons(spark, expected) == list(expected.values())
 
 
+def test_any_jumble_of_sql_gets_one_verdict(spark):
+    pieces = [*"'\"()[],;*.\\\n😀", "```", "--", "/*", "$1", "1", "a", "select ", "from ", "with ", "as ", "limit "]
+    random = Random(0)
+    replies = ["SELECT " + "".join(random.choices(pieces, k=random.randrange(12))) for _ in range(3000)]
+    found = reasons(spark, replies)
+    assert len(found) == len(replies) and set(found) <= set(VERDICTS)
+
+
 def test_only_fences_at_the_ends_of_lines_are_stripped(spark):
     expected = {
         "```sql\nSELECT 1\n```": ("SELECT 1", True),
