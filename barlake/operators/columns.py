@@ -1,4 +1,4 @@
-"""Adding costly columns."""
+"""Adding costly columns and working columns."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline_outer(F.array(values)))
+
+
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """`wanted`, lengthened until it clashes with no column of the frames."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

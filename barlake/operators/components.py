@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.joins import join_lookup
-from barlake.sources.scratch import pin
+from barlake.operators.joins import join_salted
+from barlake.sources.scratch import pin, workspace
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,10 +20,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = pin(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = pin(_small_star(pin(_large_star(edges))))
-    return edges
+    with workspace(links.sparkSession) as hold:
+        edges = hold(edges.where(F.col("node") != F.col("root")).distinct())
+        while not _are_stars(edges):
+            edges = hold(_small_star(hold(_large_star(edges))))
+        return pin(edges)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -33,13 +34,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return join_lookup(edges, onward, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = join_salted(edges, onward, ["root"], "left", spread_by=["node"])
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = join_lookup(edges, _least_neighbours(edges), ["node"])
+    joined = join_salted(edges, _least_neighbours(edges), ["node"], spread_by=["root"])
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.columns import unused_name
 from barlake.operators.coverage import bars_in_effect
 
+HOT_SHARE = 0.01
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, among which a key may be hot, to a `lookup` with one row per key.
@@ -20,6 +23,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup, [*key, "key_hash"], how).drop("key_hash")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join `rows`, among which keys may be hot, to a `lookup` with few rows per key; `how` keeps no unmatched lookup.
+
+    One pass over the key columns finds every key with over `HOT_SHARE` of the rows, in a summary of fixed size, so
+    `rows` should be cheap to read twice. A hot key's rows are dealt over all shuffle partitions, by where they were
+    read and by their `spread_by` columns, and its lookup rows are copied to each. A rerun task deals alike.
+    """
+    key_hash = F.xxhash64(*key)
+    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    is_hot = key_hash.isin(hot_hashes)
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(ways))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
+    salt = unused_name("salt", rows, lookup)
+    return rows.withColumn(salt, own_salt).join(lookup.withColumn(salt, every_salt), [*key, salt], how).drop(salt)
+
+
 def join_newest_bar(rows: DataFrame, bars: DataFrame, as_of: str) -> DataFrame:
     """Add to each row the columns of its symbol's newest bar on or before the day in `as_of`; nulls without one.
 

@@ -36,9 +36,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, for results that the caller goes on to read."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "pinned"), rows.sparkSession)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "pinned"), rows.sparkSession, compression)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def workspace(spark: SparkSession) -> Iterator[Pin]:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", spark)
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession, compression: str = "snappy") -> DataFrame:
     # Dictionaries take a third of the time of a write, too much for a table that is read only a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
