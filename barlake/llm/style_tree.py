@@ -125,6 +125,9 @@ def _surviving(nodes: list[dict], threshold: float) -> list[bool]:
     unlinked = [1 if node["marking"] == ARTICLE else max(0, 1 - node["link_share"]) for node in nodes]
     own = np.array([weights[node["marking"]] * node["content"] for node in nodes]) * unlinked
     chars = np.array([node["mean_chars"] * node["has_text"] for node in nodes])
+    # The parts of a marked article are measured against its best, so that a site of near copies keeps it.
+    in_article = np.array([node["marking"] == ARTICLE for node in nodes]) & (chars > 0)
+    own[in_article] /= own[in_article].max(initial=0)
     value = own * chars
     on_trunk = np.arange(len(nodes)) == value.argmax()
 
