@@ -25,19 +25,14 @@ _TOKEN = "|".join(
     ]
 )
 
-_WITH_NAME = (
-    r"(?:\bwith\b\s*+(?:recursive\b\s*+)?|\)\s*+,\s*+)"  # WITH, or the end of the definition before
-    rf'({_WORD}|"[^".]*+")\s*+(?:\([^()]*+\)\s*+)?'  # the name and its columns
-    r"as\s*+(?:(?:not\s++)?materialized\s*+)?\("
-    r"(?=[\s(]*+(?:select|with|values|table|insert|update|delete)\b)"  # a query, unlike in a WINDOW clause
-)
-
 _QUERY_WORDS = ["select", "with", "values", "update", "delete"]
 _LATER_CLAUSES = "where group having window order limit offset fetch for union except intersect returning".split()
 _TABLE_PREFIXES = ["lateral", "only"]
 
 # Where a token stands within its own pair of parentheses.
 _IN_EXPRESSION, _IN_QUERY, _BEFORE_TABLE, _AFTER_TABLE = "e", "q", "t", "f"
+# The same within a list of WITH definitions. Under WITH RECURSIVE these letters are capitals.
+_BEFORE_NAME, _AFTER_NAME, _BEFORE_BODY, _AFTER_BODY = "w", "n", "b", "d"
 
 
 def with_traits(codes: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def with_traits(codes: DataFrame) -> DataFrame:
         parts,
         is_balanced=F.length("nesting.places") == 1,
         is_one_select=_is_one_select(F.col("syntax")),
-        tables=F.array_except(F.transform("nesting.sources", _plain_name), _with_names(F.col("code"))),
+        tables=F.col("nesting.tables"),
         row_limit=_outer_limit(F.col("syntax"), F.col("nesting.outer_depth")),
         selects_star=_selects_star(F.col("syntax")),
     ).drop("syntax", "nesting")
@@ -61,12 +56,6 @@ def _is_one_select(syntax: Column) -> Column:
     return is_select & ~syntax.rlike(r";\s*+\S")
 
 
-def _with_names(code: Column) -> Column:
-    """The names that the statement's WITH clauses define. Other quoted names are matched only to pass over them."""
-    found = F.regexp_extract_all(code, F.lit(f"{QUOTED_NAME}|{_WITH_NAME}"), 1)
-    return F.transform(F.array_remove(found, ""), _plain_name)
-
-
 def _plain_name(name: Column) -> Column:
     """A name without its quotes and without white space around its dots."""
     return F.regexp_replace(name, r'"|(?<!\s)\s*+(\.)\s*+', "$1")
@@ -89,46 +78,93 @@ def _selects_star(syntax: Column) -> Column:
 
 def _nesting(code: Column) -> Column:
     """What takes the depth of parentheses to see, gathered in one pass over the tokens."""
-    start = _state(F.lit(_IN_EXPRESSION), F.array().cast("array<string>"), F.length(code))
+    no_names = F.array().cast("array<struct<name: string, depth: int, is_visible: boolean>>")
+    start = _state(F.lit(_IN_EXPRESSION), no_names, F.array().cast("array<string>"), F.lit(None).cast("int"))
     return F.aggregate(F.regexp_extract_all(code, F.lit(_TOKEN), 0), start, _advance)
 
 
-def _state(places: Column, sources: Column, outer_depth: Column) -> Column:
+def _state(places: Column, own_names: Column, tables: Column, outer_depth: Column) -> Column:
     """What the pass has seen so far.
 
     `places` has a letter for each open parenthesis, the innermost first, and one for the statement; it stays empty
-    once too many have closed. `sources` are the names in table position. `outer_depth` counts the parentheses that
-    enclose all words.
+    once too many have closed. `own_names` are those that enclosing WITH lists define, and `tables` the other names
+    in table position. `outer_depth` counts the parentheses that enclose all words of the main query.
     """
-    return F.struct(places.alias("places"), sources.alias("sources"), outer_depth.alias("outer_depth"))
+    return F.struct(
+        places.alias("places"), own_names.alias("own_names"), tables.alias("tables"), outer_depth.alias("outer_depth")
+    )
 
 
 def _advance(state: Column, token: Column) -> Column:
-    places, sources, outer_depth = state["places"], state["sources"], state["outer_depth"]
+    places, own_names, tables, outer_depth = (state[name] for name in ("places", "own_names", "tables", "outer_depth"))
+    name, depth = _plain_name(token), F.octet_length(places) - 1
+    is_name = token.rlike(rf'\A(?![\d.\s]++\z)(?:{_LETTER}|")') & ~token.isin(_QUERY_WORDS + _TABLE_PREFIXES)
+    is_own = F.exists(own_names, lambda own: own["is_visible"] & (own["name"] == name) & ~name.contains("."))
+    is_table = places.startswith(_BEFORE_TABLE) & is_name & ~is_own
+    opens_main_query = (token == "(") & _stands(places, _AFTER_BODY) & (depth == outer_depth)
+    return _state(
+        _next_places(places, token),
+        _next_own_names(own_names, places, token),
+        F.when(is_table, F.array_union(tables, F.array(name))).otherwise(tables),
+        F.when(~token.isin("(", ")"), F.least(outer_depth, depth)).when(~opens_main_query, outer_depth),
+    )
+
+
+def _stands(places: Column, place: str) -> Column:
+    return places.startswith(place) | places.startswith(place.upper())
+
+
+def _is_recursive(places: Column) -> Column:
+    return F.ascii(places) < ord("a")
+
+
+def _next_own_names(own_names: Column, places: Column, token: Column) -> Column:
+    """A WITH name hides a table once its body has closed, or at once if recursive, until its parentheses close."""
+    depth, outside = F.octet_length(places), F.substr(places, F.lit(2))
+
+    def after_closing(own: Column) -> Column:
+        ends_body = (own["depth"] == depth - 1) & _stands(outside, _AFTER_BODY)
+        return own.withField("is_visible", own["is_visible"] | ends_body)
+
+    new = F.struct(_plain_name(token).alias("name"), depth.alias("depth"), _is_recursive(places).alias("is_visible"))
+    return (
+        F.when(token == ")", F.transform(F.filter(own_names, lambda own: own["depth"] < depth), after_closing))
+        .when(_stands(places, _BEFORE_NAME) & (token != "recursive"), F.array_append(own_names, new))
+        .otherwise(own_names)
+    )
+
+
+def _next_places(places: Column, token: Column) -> Column:
     outside = F.substr(places, F.lit(2))
     before_table, after_table = places.startswith(_BEFORE_TABLE), places.startswith(_AFTER_TABLE)
 
     def move_to(place: str) -> Column:
         return F.concat(F.lit(place), outside)
 
+    def move_within_list(place: str) -> Column:
+        return F.when(_is_recursive(places), move_to(place.upper())).otherwise(move_to(place))
+
     # A FROM in an expression, as in EXTRACT(year FROM date), brings no table; nor does a comma outside a FROM list.
     brings_table = (
         token.isin("join", "table")
         | ((token == "from") & ~places.startswith(_IN_EXPRESSION))
         | ((token == ",") & after_table)
     )
-    next_places = (
+    opened = (
+        F.when(before_table, move_to(_BEFORE_TABLE + _AFTER_TABLE))
+        .when(_stands(places, _BEFORE_BODY), F.concat(F.lit(_IN_EXPRESSION), move_within_list(_AFTER_BODY)))
+        .otherwise(F.concat(F.lit(_IN_EXPRESSION), places))
+    )
+    return (
         F.when((token == ")") | (places == ""), outside)
-        .when((token == "(") & before_table, move_to(_BEFORE_TABLE + _AFTER_TABLE))
-        .when(token == "(", F.concat(F.lit(_IN_EXPRESSION), places))
+        .when(token == "(", opened)
+        .when(token == "with", move_to(_BEFORE_NAME))
         .when(token.isin(_QUERY_WORDS) | (after_table & token.isin(_LATER_CLAUSES)), move_to(_IN_QUERY))
         .when(brings_table, move_to(_BEFORE_TABLE))
         .when(before_table & ~token.isin(_TABLE_PREFIXES), move_to(_AFTER_TABLE))
+        .when((token == "recursive") & places.startswith(_BEFORE_NAME), move_to(_BEFORE_NAME.upper()))
+        .when(_stands(places, _BEFORE_NAME), move_within_list(_AFTER_NAME))
+        .when((token == "as") & _stands(places, _AFTER_NAME), move_within_list(_BEFORE_BODY))
+        .when((token == ",") & _stands(places, _AFTER_BODY), move_within_list(_BEFORE_NAME))
         .otherwise(places)
     )
-    is_source = before_table & token.rlike(r'\A[\p{L}_"]') & ~token.isin(_QUERY_WORDS + _TABLE_PREFIXES)
-    return _state(
-        next_places,
-        F.when(is_source, F.array_union(sources, F.array(token))).otherwise(sources),
-        F.when(token.isin("(", ")"), outer_depth).otherwise(F.least(outer_depth, F.octet_length(places) - 1)),
-    )

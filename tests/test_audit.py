@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from barlake.assistant.audit import Policy, audit_log, clean_completions
-from barlake.assistant.usage import statement_shapes
+from barlake.assistant.usage import statement_shapes, table_usage
 from barlake.schemas import AGENT_REQUESTS
 from tests.builders import frame, request
 
@@ -157,3 +157,25 @@ def test_values_case_and_layout_leave_a_shape_unchanged(spark):
     ]
     shapes = statement_shapes(log_of(spark, replies)).collect()
     assert shapes == [("select É?, x_2, 3a from dimtime where day in (?) limit ?", 2, 1, 0)]
+
+
+def test_with_name_hides_a_table_only_after_its_body_and_within_its_parentheses(spark):
+    expected = {
+        "WITH fact_ohlcv AS (SELECT * FROM fact_ohlcv) SELECT * FROM fact_ohlcv": "LIMIT_REQUIRED",
+        "SELECT * FROM fact_ohlcv WHERE 1 = (WITH fact_ohlcv AS (SELECT 1 AS x) SELECT x FROM fact_ohlcv)": (
+            "LIMIT_REQUIRED"
+        ),
+        "WITH fact_ohlcv (d) AS (SELECT date FROM fact_ohlcv) SELECT * FROM fact_ohlcv LIMIT 5": "STAR_ON_FACT",
+        "SELECT (WITH secret AS (SELECT 1) SELECT 1 FROM secret) FROM secret": "TABLE_NOT_ALLOWED",
+        "WITH a AS (SELECT 1 FROM later), later AS (SELECT 1) SELECT 1 FROM a": "TABLE_NOT_ALLOWED",
+        "SELECT name FROM 2024_secret": "TABLE_NOT_ALLOWED",
+        "WITH fact_ohlcv AS (SELECT 1) SELECT * FROM fact_ohlcv": "OK",
+        "WITH RECURSIVE a AS (SELECT 1), b AS (SELECT 1 FROM a, b) SELECT 1 FROM b": "OK",
+        "WITH c AS (SELECT date FROM dimtime) (SELECT date FROM c LIMIT 5000)": "LIMIT_TOO_LARGE",
+        "WITH c AS (SELECT date FROM fact_ohlcv) (SELECT date FROM c LIMIT 5)": "OK",
+        "WITH c AS (SELECT date FROM fact_ohlcv LIMIT 5) (SELECT date FROM c)": "LIMIT_REQUIRED",
+        "SELECT date FROM fact_ohlcv, (WITH c AS (SELECT 1) (SELECT 1 FROM c LIMIT 5))": "LIMIT_REQUIRED",
+    }
+    assert reasons(spark, expected) == list(expected.values())
+    usage = table_usage(log_of(spark, list(expected)[:2])).select("table_name", "statement_count")
+    assert usage.collect() == [("fact_ohlcv", 2)]
