@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import day_of, month_number
 from barlake.functions.tickers import search_term
 from barlake.operators.coverage import coverage, newest_bars
-from barlake.operators.joins import join_lookup, join_newest_bar
+from barlake.operators.joins import join_newest_bar, join_salted
+from barlake.sources.scratch import pin
 
 MAX_TOP_ROWS = 500
 
@@ -58,8 +59,8 @@ def price_by_name(lookups: DataFrame, tickers: DataFrame, bars: DataFrame) -> Da
     """For each lookup and each ticker that its term finds, the last close before the day it was asked."""
     asked = lookups.select(
         "lookup_id", search_term("term").alias("term"), F.date_sub(day_of("asked_at"), 1).alias("day_before")
-    ).distinct()
-    matched = asked.join(ticker_terms(tickers), "term", "left")
+    )
+    matched = join_salted(pin(asked.distinct()), ticker_terms(tickers), ["term"], "left", spread_by=["lookup_id"])
     status = F.when(F.isnull("symbol"), "unknown").when(F.isnull("date"), "no_bar").otherwise("found")
     return join_newest_bar(matched, bars.select("symbol", "date", "close_price"), "day_before").select(
         "lookup_id", "symbol", "name", "date", "close_price", status.alias("status")
@@ -74,11 +75,11 @@ def history_lookups(lookups: DataFrame, tickers: DataFrame, bars: DataFrame) ->
         "from_date",
         F.coalesce("to_date", F.date_sub(day_of("asked_at"), 1)).alias("to_date"),
     )
-    terms = ticker_terms(tickers).drop("name")
+    matched = pin(join_salted(asked, ticker_terms(tickers).drop("name"), ["term"], spread_by=["lookup_id"]).distinct())
     span = ["symbol", "from_date", "to_date"]
-    summaries = summarise_ranges(asked.join(terms, "term").select(span).distinct(), bars)
+    summaries = summarise_ranges(matched.select(span).distinct(), bars)
     return (
-        join_lookup(asked.distinct().join(terms, "term"), summaries, span, "left")
+        join_salted(matched, summaries, span, "left", spread_by=["lookup_id"])
         .fillna(0, ["bar_count"])
         .select("lookup_id", "symbol", *summaries.columns[len(span) :])
     )
@@ -115,13 +116,13 @@ def summarise_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     # Clipping to the stored history keeps a range that starts in the year 1 from costing anything.
     start, end = F.greatest("from_date", "first_date"), F.least("to_date", "last_date")
     needed = (
-        join_lookup(ranges, coverage(bars), ["symbol"])
+        join_salted(ranges, coverage(bars), ["symbol"], spread_by=["from_date", "to_date"])
         .where(start <= end)
         .select(*ranges.columns, F.explode(F.sequence(month_number(start), month_number(end))).alias("month"))
         .withColumn("is_edge", F.col("month").isin(month_number("from_date"), month_number("to_date")))
     )
     return (
-        needed.join(pieces, ["symbol", "month", "is_edge"])
+        join_salted(needed, pieces, ["symbol", "month", "is_edge"], spread_by=["from_date", "to_date"])
         .where(F.col("date").between(F.col("from_date"), F.col("to_date")))
         .groupBy(ranges.columns)
         .agg(*combine)

@@ -11,7 +11,7 @@ from barlake.assistant import sql_text
 from barlake.assistant.sql_traits import with_traits
 from barlake.functions.logic import any_of
 from barlake.operators.columns import computed_once
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 from barlake.sources import scratch
 from barlake.sources.scratch import Pin
 
@@ -72,7 +72,7 @@ def describe_statements(rows: DataFrame, pin: Pin | None = scratch.pin) -> DataF
     """
     coded = rows.withColumn("code", sql_text.code_of("statement"))
     if pin:
-        described = join_lookup(coded, pin(with_traits(coded.select("code").distinct())), ["code"], "left")
+        described = join_salted(coded, pin(with_traits(coded.select("code").distinct())), ["code"], "left")
     else:
         described = with_traits(coded)
     is_well_formed = (F.col("statement") != "") & F.col("is_balanced") & sql_text.has_closed_quotes("statement")

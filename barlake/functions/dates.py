@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast(TIME)
 
 
+def literal_day(day: date) -> Column:
+    """A literal day; `lit` fails on years of fewer than four digits."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_of(time: str) -> Column:
     """The calendar day of a wall-clock time."""
     return F.col(time).cast("date")

@@ -10,6 +10,7 @@ from barlake.functions.prices import is_finite
 from barlake.operators.dedupe import keep_greatest
 from barlake.operators.joins import join_newest_bar
 from barlake.operators.returns import priced
+from barlake.sources.scratch import pin
 
 ALERT_DAYS = 7
 ALERT_MIN_FORECASTS = 20
@@ -51,9 +52,9 @@ def forecast_accuracy(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
 def error_alerts(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """Each version's trailing week of relative errors beside those of guessing no change; clearly worse is an alert."""
     known_closes = priced(bars).select("symbol", "date", F.col("close_price").cast("double").alias("naive"))
-    with_guess = join_newest_bar(forecasts.withColumn("made_on", day_of("made_at")), known_closes, "made_on")
+    scored = pin(scored_forecasts(forecasts, bars).withColumn("made_on", day_of("made_at")))
     days = (
-        scored_forecasts(with_guess.drop("made_on", "date"), bars)
+        join_newest_bar(scored, known_closes, "made_on")
         .where(F.isnotnull("naive"))
         .groupBy("model_id", "target_date")
         .agg(

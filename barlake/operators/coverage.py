@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import literal_day
+
 
 def coverage(bars: DataFrame) -> DataFrame:
     """One row per symbol with its `bar_count`, `first_date` and `last_date`."""
@@ -23,6 +25,7 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 
 def bars_in_effect(bars: DataFrame, first: Column | date, last: Column | date) -> DataFrame:
     """The bars from `first` through `last`, and of all earlier ones only each symbol's newest."""
+    first, last = (literal_day(bound) if isinstance(bound, date) else bound for bound in (first, last))
     earlier = newest_bars(bars.where(F.col("date") < first))
     return bars.where(F.col("date").between(first, last)).unionByName(earlier)
 

@@ -1,4 +1,4 @@
-"""Joins of many rows to one row per key: plain and as of a day."""
+"""Joins of many rows to one row per key: plain, salted and as of a day."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.columns import unused_name
-from barlake.operators.coverage import bars_in_effect
+from barlake.operators.coverage import bars_in_effect, day_span
+from barlake.sources.scratch import pin
 
 HOT_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several for each to spread a key evenly.
+SALTS_PER_PARTITION = 4
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,15 +31,19 @@ def join_salted(
 ) -> DataFrame:
     """Join `rows`, among which keys may be hot, to a `lookup` with few rows per key; `how` keeps no unmatched lookup.
 
-    One pass over the key columns finds every key with over `HOT_SHARE` of the rows, in a summary of fixed size, so
-    `rows` should be cheap to read twice. A hot key's rows are dealt over all shuffle partitions, by where they were
-    read and by their `spread_by` columns, and its lookup rows are copied to each. A rerun task deals alike.
+    A lookup within Spark's broadcast threshold needs no shuffle. Otherwise one pass over the key columns finds every
+    key with over `HOT_SHARE` of the rows, in a summary of fixed size, so `rows` should be cheap to read twice. A hot
+    key's rows are dealt over all shuffle partitions, by where they were read and by their `spread_by` columns, and
+    its lookup rows are copied to each. A rerun task deals alike.
     """
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, list(key), how)
     key_hash = F.xxhash64(*key)
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(ways))).otherwise(0)
+    ways = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.hash(*key, *spread_by), F.lit(ways))
+    own_salt = F.when(is_hot, (F.spark_partition_id() + spread) % ways).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
     salt = unused_name("salt", rows, lookup)
     return rows.withColumn(salt, own_salt).join(lookup.withColumn(salt, every_salt), [*key, salt], how).drop(salt)
@@ -46,13 +53,21 @@ def join_newest_bar(rows: DataFrame, bars: DataFrame, as_of: str) -> DataFrame:
     """Add to each row the columns of its symbol's newest bar on or before the day in `as_of`; nulls without one.
 
     Each distinct symbol and day is answered once, by sorting it in among the symbol's bars. That sort holds at
-    most two rows per calendar day however often the symbol is asked for. `rows` is read more than once.
+    most two rows per calendar day however often the symbol is asked for. `rows` is read twice or more, so pin it
+    if it is costly.
     """
     columns = [name for name in bars.columns if name != "symbol"]
-    asked = rows.select("symbol", as_of).dropna().distinct()
-    bars = bars_in_effect(bars, rows.agg(F.min(as_of)).scalar(), rows.agg(F.max(as_of)).scalar())
+    asked = pin(rows.select("symbol", as_of).dropna().distinct())
+    days = day_span(asked, as_of)
+    bars = bars_in_effect(bars, *days) if days else bars.limit(0)
     known = bars.select("symbol", F.col("date").alias(as_of), F.struct(*columns).alias("bar"))
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumn("is_asked", F.isnull("bar"))
     so_far = Window.partitionBy("symbol").orderBy(as_of, "is_asked").rowsBetween(Window.unboundedPreceding, 0)
     answers = timeline.withColumn("bar", F.last("bar", ignorenulls=True).over(so_far)).where("is_asked")
-    return join_lookup(rows, answers.select("symbol", as_of, "bar.*"), ["symbol", as_of], "left")
+    return join_salted(rows, answers.select("symbol", as_of, "bar.*"), ["symbol", as_of], "left")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.logic import any_of
 from barlake.functions.prices import to_price, volatility
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 from barlake.schemas import BAR_PRICES, RAW_PRICES
 from barlake.sources.scratch import Pin
 
@@ -48,18 +48,26 @@ def broken_rules(rules: Rules) -> Column:
     return F.concat_ws(",", *[F.when(is_broken, code) for code, is_broken in rules.items()])
 
 
-def flag_repeats(rows: DataFrame, key: Sequence[str], among: Column | None = None, pin: Pin | None = None) -> DataFrame:
+def flag_repeats(
+    rows: DataFrame,
+    key: Sequence[str],
+    among: Column | None = None,
+    pin: Pin | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Add `is_repeated`: whether the row's non-null key occurs more than once, counting only rows `among`.
 
-    Keys are counted by aggregation and joined back, so that the copies of one key never meet in one task.
+    Keys are counted by aggregation and joined back salted, so no shuffle gathers the copies of one key in one task.
     With `pin`, Spark learns how few keys repeat before it plans that join, and can spare `rows` the shuffle.
     """
     counted = rows if among is None else rows.where(among)
     repeated = counted.groupBy(*key).count().where(F.col("count") > 1)
-    return flag_present(rows, pin(repeated) if pin else repeated, key, "is_repeated")
+    return flag_present(rows, pin(repeated) if pin else repeated, key, "is_repeated", spread_by)
 
 
-def flag_present(rows: DataFrame, known: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+def flag_present(
+    rows: DataFrame, known: DataFrame, key: Sequence[str], flag: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Add `flag`: whether the row's key is in `known`, which holds no key twice. This is a foreign-key check."""
-    joined = join_lookup(rows, known.select(*key, F.lit(True).alias(flag)), key, "left")
+    joined = join_salted(rows, known.select(*key, F.lit(True).alias(flag)), key, "left", spread_by)
     return joined.withColumn(flag, F.isnotnull(flag))

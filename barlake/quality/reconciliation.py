@@ -11,7 +11,7 @@ from barlake.functions.tickers import market
 from barlake.operators.candles import VERSION_ORDER
 from barlake.operators.coverage import coverage
 from barlake.operators.dedupe import keep_greatest
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 from barlake.schemas import BAR_KEY, BAR_PRICES, FIRST_DAY, RAW_PRICES
 
 
@@ -64,7 +64,7 @@ def reconcile_provider(raw: DataFrame, bars: DataFrame) -> DataFrame:
         "landed_at",
     ).dropna()
     behind = (
-        join_lookup(sent, coverage(bars).select("symbol", "last_date"), ["symbol"])
+        join_salted(sent, coverage(bars).select("symbol", "last_date"), ["symbol"])
         .where(F.col("date").between(FIRST_DAY, F.col("last_date")))
         .drop("last_date")
     )
