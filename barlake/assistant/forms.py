@@ -1,25 +1,26 @@
 """The statements that the assistant's stock questions turn into, each with a way to answer all of its kind at once.
 
 A Spark query per statement would scan the warehouse once per question. A form instead takes the table of all
-values that it was asked with, `symbol`, `day`, `year` and `count`, and joins that to the star.
+values that it was asked with, `symbol`, `day`, `year`, `count` and `fields`, and joins that to the star.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.analytics.lookups import summarise_ranges
 from barlake.assistant.read_only import Star
 from barlake.operators.joins import join_newest_bar
 from barlake.operators.returns import history
+from barlake.schemas import BAR_KEY, BAR_PRICES
 
-# No stock statement asks for more rows than this.
-MAX_ROWS = 50
-
-VALUES = ["symbol", "day", "year", "count"]
+VALUES = ["symbol", "day", "year", "count", "fields"]
+FIELDS = (*BAR_PRICES, "volume")
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,12 @@ class Form:
     """SQL with a {slot} for some of the `VALUES`, and the function that gives the rows of many such statements.
 
     That function returns each statement's `key` with the `position` and the JSON text of each `row`.
+    `shows` names the fields of a bar that the statement can tell about.
     """
 
     sql: str
     answer: Callable[[DataFrame, Star], DataFrame]
+    shows: Sequence[str] = ()
 
     @property
     def slots(self) -> list[str]:
@@ -49,17 +52,34 @@ def _rows(answers: DataFrame, position: Column, *columns: str) -> DataFrame:
     return answers.select("key", position.cast("int").alias("position"), row.alias("row"))
 
 
-def _neighbouring_closes(asked: DataFrame, star: Star, day: str, backwards: bool) -> DataFrame:
-    """The `count` closes before `day`, or from it on. Bars are fetched by their number, so none beyond those is met."""
-    closes = star["fact_ohlcv"].select("symbol", "date", "close_price", F.row_number().over(history()).alias("bar_no"))
-    asked = asked.select("key", "symbol", "count", F.date_sub(day, 1).alias("eve"))
-    bars_before, position = F.coalesce("bar_no", F.lit(0)), F.col("position")
+def _chosen_fields(answers: DataFrame, position: Column) -> DataFrame:
+    """Like `_rows`, with each bar's date and those of its fields that the statement selects."""
+    chosen = [F.when(F.col("fields").contains(name), F.col(name)).alias(name) for name in FIELDS]
+    row = F.to_json(F.struct("date", *chosen), {"ignoreNullFields": "true"})
+    return answers.select("key", position.cast("int").alias("position"), row.alias("row"))
+
+
+def _last_bars(asked: DataFrame, star: Star) -> DataFrame:
+    """The `count` bars before today. Bars are fetched by their number, so none beyond those is met."""
+    bars = star["fact_ohlcv"].select(*BAR_KEY, *FIELDS, F.row_number().over(history()).alias("bar_no"))
+    asked = asked.select("key", "symbol", "count", "fields", F.date_sub("today", 1).alias("eve"))
     wanted = (
-        join_newest_bar(asked, closes.drop("close_price"), "eve")
+        join_newest_bar(asked, bars.drop(*FIELDS), "eve")
         .withColumn("position", F.explode(F.sequence(F.lit(1), "count")))
-        .withColumn("bar_no", bars_before + (1 - position if backwards else position))
+        .withColumn("bar_no", F.col("bar_no") + 1 - F.col("position"))
     )
-    return _rows(wanted.drop("date").join(closes, ["symbol", "bar_no"]), position, "date", "close_price")
+    return _chosen_fields(wanted.drop("date").join(bars, ["symbol", "bar_no"]), F.col("position"))
+
+
+def _bar_of_day(asked: DataFrame, star: Star) -> DataFrame:
+    return _chosen_fields(asked.withColumnRenamed("day", "date").join(star["fact_ohlcv"], BAR_KEY), F.lit(1))
+
+
+def _range_since(asked: DataFrame, star: Star) -> DataFrame:
+    ranges = asked.select("key", "symbol", F.col("day").alias("from_date"), F.lit(date.max).alias("to_date"))
+    summaries = summarise_ranges(ranges, star["fact_ohlcv"])
+    answers = asked.select("key").join(summaries, "key", "left").fillna(0, ["bar_count"])
+    return _rows(answers, F.lit(1), *summaries.columns[len(ranges.columns) :])
 
 
 def _monthly_ranges(asked: DataFrame, star: Star) -> DataFrame:
@@ -80,6 +100,7 @@ def _details(asked: DataFrame, star: Star) -> DataFrame:
 def _leaders(asked: DataFrame, star: Star, period: str, period_of_bar: Column) -> DataFrame:
     """The most traded symbols of each period that was asked about, ranked once for all statements."""
     ranking = Window.partitionBy(period).orderBy(F.desc("traded"), "symbol")
+    (longest,) = asked.agg(F.max("count")).first()
     leaders = (
         star["fact_ohlcv"]
         .withColumn(period, period_of_bar)
@@ -87,7 +108,7 @@ def _leaders(asked: DataFrame, star: Star, period: str, period_of_bar: Column) -
         .groupBy(period, "symbol")
         .agg(F.sum(F.col("close_price") * F.col("volume")).alias("traded"))
         .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= MAX_ROWS)
+        .where(F.col("position") <= (longest or 0))
     )
     wanted = asked.drop("symbol").join(leaders, period).where(F.col("position") <= F.col("count"))
     return _rows(wanted, F.col("position"), "symbol", "traded")
@@ -102,20 +123,27 @@ _LEADERS = (
     "GROUP BY symbol ORDER BY traded DESC, symbol LIMIT {count}"
 )
 
-LAST_CLOSES = Form(
-    "SELECT date, close_price FROM fact_ohlcv WHERE symbol = '{symbol}' AND date < CURRENT_DATE "
+LAST_BARS = Form(
+    "SELECT date, {fields} FROM fact_ohlcv WHERE symbol = '{symbol}' AND date < CURRENT_DATE "
     "ORDER BY date DESC LIMIT {count}",
-    lambda asked, star: _neighbouring_closes(asked, star, "today", backwards=True),
+    _last_bars,
+    FIELDS,
+)
+BAR_OF_DAY = Form(
+    "SELECT date, {fields} FROM fact_ohlcv WHERE symbol = '{symbol}' AND date = '{day}' LIMIT 1", _bar_of_day, FIELDS
 )
-CLOSES_SINCE = Form(
-    "SELECT date, close_price FROM fact_ohlcv WHERE symbol = '{symbol}' AND date >= '{day}' "
-    "ORDER BY date LIMIT {count}",
-    lambda asked, star: _neighbouring_closes(asked, star, "day", backwards=False),
+RANGE_SINCE = Form(
+    "SELECT COUNT(*) AS bar_count, MIN_BY(close_price, date) AS first_close, MAX_BY(close_price, date) AS last_close, "
+    "MAX(high_price) AS high_price, MIN(low_price) AS low_price, SUM(volume) AS total_volume "
+    "FROM fact_ohlcv WHERE symbol = '{symbol}' AND date >= '{day}' LIMIT 1",
+    _range_since,
+    ("high_price", "low_price", "close_price", "volume"),
 )
 MONTHLY_RANGES = Form(
     "SELECT EXTRACT(MONTH FROM date) AS month, MIN(low_price) AS low, MAX(high_price) AS high FROM fact_ohlcv "
     "WHERE symbol = '{symbol}' AND EXTRACT(YEAR FROM date) = {year} GROUP BY 1 ORDER BY 1 LIMIT 12",
     _monthly_ranges,
+    ("high_price", "low_price"),
 )
 TICKER_DETAILS = Form(
     "SELECT symbol, name, market, sector FROM dim_tickers WHERE symbol = '{symbol}' LIMIT 1", _details

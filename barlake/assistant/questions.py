@@ -1,7 +1,8 @@
 """From logged questions to rows: write a statement for each, check it against the policy, and answer it.
 
 No language model is called. Stock questions, in English or French, are recognised by their cue words and by the
-tickers and dates they name. The others come back as 'not_understood'; they are the ones worth a model's time.
+tickers, fields, dates and numbers they name. The others, and those of which a statement would leave any such part
+unused, come back as 'not_understood'; they are the ones worth a model's time.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.assistant import forms
@@ -19,7 +20,7 @@ from barlake.assistant.read_only import Star
 from barlake.functions.dates import day_of
 from barlake.functions.logic import all_of
 from barlake.operators.columns import computed_once
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 from barlake.sources.scratch import pin
 
 
@@ -29,22 +30,34 @@ class Intent:
 
     cues: str
     form: forms.Form
-    count: int = forms.MAX_ROWS
+    count: int = 1
 
     def fits(self) -> Column:
-        """Whether the question has a cue and names all that the statement needs."""
-        has_cue = F.col("wording").rlike(rf" (?:{self.cues})")
-        return all_of([*[F.isnotnull(name) for name in self.form.slots if name != "count"], has_cue])
-
-
+        """Whether the question has a cue, and names all that the statement needs and nothing that it would ignore."""
+        slots = self.form.slots
+        uses_values = [F.isnotnull(name) == (name in slots) for name in ("symbol", "day", "year")]
+        uses_count = F.isnull("count") | F.lit("count" in slots)
+        shows_fields = F.forall("named_fields", lambda name: name.isin(*self.form.shows))
+        return all_of([*uses_values, uses_count, shows_fields, F.col("wording").rlike(rf" (?:{self.cues})")])
+
+
+FIELD_CUES = {
+    "open_price": "open|ouvert",
+    "high_price": "high|plus haut",
+    "low_price": "low|plus bas",
+    "close_price": "clos|clôtur",
+    "volume": "volume",
+}
+_PRICE = "price|prix |cours "
 _RANKING = "led |lead|top |biggest|largest|most |rank|classe|premi|plus "
 
 # The first intent that fits a question is taken.
 INTENTS = {
-    "history_since": Intent("since |from |depuis |partir ", forms.CLOSES_SINCE),
+    "history_since": Intent("since |from |depuis |partir ", forms.RANGE_SINCE),
+    "day_price": Intent("|".join([_PRICE, *FIELD_CUES.values()]), forms.BAR_OF_DAY),
     "year_summary": Intent("summar|histor|move|perform|résum|évolu", forms.MONTHLY_RANGES),
-    "recent_history": Intent("histor|recent|récent|évolu", forms.LAST_CLOSES),
-    "latest_price": Intent("yesterday|last |latest |price|hier |derni|prix |cours ", forms.LAST_CLOSES, count=1),
+    "recent_history": Intent("histor|recent|récent|évolu", forms.LAST_BARS, count=50),
+    "latest_price": Intent(f"yesterday|last |latest |hier |derni|{_PRICE}", forms.LAST_BARS),
     "ticker_details": Intent("detail|about |kind |sector|market |détail|sait |secteur|marché", forms.TICKER_DETAILS),
     "day_leaders": Intent(_RANKING, forms.DAY_LEADERS, count=10),
     "year_leaders": Intent(_RANKING, forms.YEAR_LEADERS, count=10),
@@ -65,10 +78,10 @@ def answer_questions(requests: DataFrame, star: Star, policy: Policy = Policy())
     checked = describe_statements(written).select(*written.columns, policy.reason().alias("reason"))
     # Statements that don't mention the current date have the same rows whenever they were asked.
     key = F.concat_ws(" @", "statement", F.when(F.col("statement").contains("CURRENT_DATE"), F.col("today")))
-    asked = pin(join_lookup(asked, checked, ["question"], "left").withColumn("key", key))
+    asked = pin(join_salted(asked, checked, ["question"], "left").withColumn("key", key))
 
     is_run = F.col("reason") == OK
-    return join_lookup(asked, _run_in_bulk(asked.where(is_run), star), ["key"], "left").select(
+    return join_salted(asked, _run_in_bulk(asked.where(is_run), star), ["key"], "left").select(
         "request_id",
         "intent",
         "symbol",
@@ -82,28 +95,39 @@ def answer_questions(requests: DataFrame, star: Star, policy: Policy = Policy())
 def write_statements(questions: DataFrame, tickers: DataFrame) -> DataFrame:
     """The distinct questions that are understood, each with its `intent`, its values and its `statement`."""
 
-    def number(pattern: str, kind: str) -> Column:
-        return F.regexp_extract("wording", f" ({pattern}) ", 1).try_cast(kind)
+    def numbers(pattern: str) -> Column:
+        return F.regexp_extract_all("wording", F.lit(f" ({pattern})(?= )"))
 
     def by_intent(value_of: Callable[[Intent], Column | int]) -> Column:
         return F.coalesce(*[F.when(F.col("intent") == name, value_of(intent)) for name, intent in INTENTS.items()])
 
-    # The ticker is cut out of the wording, since a name such as "Top 500 Fund" has cues and numbers of its own.
-    spaced = F.concat(F.lit(" "), F.lower(F.array_join(_words("question"), " ")), F.lit(" "))
-    wording = F.coalesce(F.replace(spaced, F.concat(F.lit(" "), "term", F.lit(" ")), F.lit(" ")), spaced)
-    named = questions.join(_named_tickers(questions, tickers), "question_id", "left").withColumn("wording", wording)
+    # Tickers are cut out of the wording, since a name such as "Top 500 Fund" has cues and numbers of its own.
+    named = questions.join(_named_tickers(questions, tickers), "question_id", "left")
+    taken = F.coalesce("places", F.array())
+    other_words = F.filter(_words("question"), lambda _, place: ~F.array_contains(taken, place))
+    named = computed_once(named, wording=F.concat(F.lit(" "), F.lower(F.array_join(other_words, " ")), F.lit(" ")))
+
+    # The last number that looks like a year is the year, and another whole number is the count.
+    year = F.try_element_at(numbers(r"(?:19|20)\d\d"), F.lit(-1))
+    fields = [F.when(F.col("wording").rlike(f" (?:{cues})"), name) for name, cues in FIELD_CUES.items()]
     values = computed_once(
-        named,
-        day=number(r"\d{4}-\d\d-\d\d", "date"),
-        year=number(r"\d{4}", "int"),
-        count=number(r"[1-9]\d{0,2}", "int"),
+        named.withColumn("symbol", F.explode_outer("symbols")),
+        day=F.get(numbers(r"\d{4}-\d\d-\d\d"), 0).try_cast("date"),
+        year=year.cast("int"),
+        count=F.get(F.array_except(numbers(r"\d++"), F.array(year)), 0).try_cast("bigint"),
+        named_fields=F.array_compact(F.array(*fields)),
+        n_numbers=F.size(numbers(r"\d[\d.-]*+")),
     )
-    count = F.least(F.coalesce("count", by_intent(lambda intent: intent.count)), F.lit(forms.MAX_ROWS))
+    n_read = sum(F.isnotnull(name).cast("int") for name in ("day", "year", "count"))
+    defaults = {
+        "count": F.coalesce("count", by_intent(lambda intent: intent.count)),
+        "fields": F.when(F.size("named_fields") > 0, F.array_join("named_fields", ", ")).otherwise("close_price"),
+    }
     statement = by_intent(lambda intent: intent.form.statement())
     return (
         computed_once(values, intent=F.coalesce(*[F.when(intent.fits(), name) for name, intent in INTENTS.items()]))
-        .where(F.isnotnull("intent"))
-        .withColumn("count", count)
+        .where(F.isnotnull("intent") & (n_read == F.col("n_numbers")))
+        .withColumns(defaults)
         .select("question", "intent", *forms.VALUES, statement.alias("statement"))
     )
 
@@ -113,8 +137,9 @@ def _words(text: str) -> Column:
 
 
 def _named_tickers(questions: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The tickers of the longest `term` in each question. Every run of its words is looked up by an equi-join.
+    """The `symbols` that each question names, and the `places` of the words that name them.
 
+    Every run of a question's words is looked up by an equi-join, and one that lies within a longer match is ignored.
     A name matches in any case. A symbol must be written as stored, or "on" and "it" would be tickers.
     """
     terms = tickers.selectExpr("symbol", "stack(2, symbol, true, name, false) AS (text, is_exact)").select(
@@ -122,19 +147,28 @@ def _named_tickers(questions: DataFrame, tickers: DataFrame) -> DataFrame:
     )
     (longest,) = terms.agg(F.max(F.size(F.split("spelling", " ")))).first()
     lengths = F.sequence(F.lit(1), F.least(F.lit(longest or 1), F.size("words") - F.col("start")))
-    best_first = Window.partitionBy("question_id").orderBy(F.length("term").desc(), "term")
-    return (
+    runs = (
         questions.withColumn("words", _words("question"))
         .select("question_id", "words", F.posexplode("words").alias("start", "word"))
         .withColumn("length", F.explode(lengths))
-        .select("question_id", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("run"))
-        .withColumn("term", F.lower("run"))
-        .join(terms.withColumn("term", F.lower("spelling")), "term")
+        .withColumn("run", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " "))
+        .selectExpr("question_id", "start", "start + length - 1 AS last", "run", "lower(run) AS term")
+    )
+    matches = (
+        join_salted(runs, terms.withColumn("term", F.lower("spelling")), ["term"], spread_by=["question_id"])
         .where(~F.col("is_exact") | (F.col("run") == F.col("spelling")))
-        .withColumn("rank", F.rank().over(best_first))
-        .where(F.col("rank") == 1)
-        .select("question_id", "term", "symbol")
-        .distinct()
+        .groupBy("question_id")
+        .agg(F.collect_set(F.struct("start", "last", "symbol")).alias("matches"))
+    )
+
+    def lies_within(one: Column, other: Column) -> Column:
+        is_shorter = one["last"] - one["start"] < other["last"] - other["start"]
+        return is_shorter & (one["start"] >= other["start"]) & (one["last"] <= other["last"])
+
+    widest = F.filter("matches", lambda one: ~F.exists("matches", lambda other: lies_within(one, other)))
+    places = F.flatten(F.transform("widest", lambda match: F.sequence(match["start"], match["last"])))
+    return matches.withColumn("widest", widest).select(
+        "question_id", F.array_distinct("widest.symbol").alias("symbols"), places.alias("places")
     )
 
 

@@ -10,7 +10,7 @@ from barlake.assistant.questions import INTENTS, answer_questions
 from barlake.assistant.read_only import StatementFailed, StatementRefused, run_statement
 from barlake.schemas import AGENT_REQUESTS, TICKERS
 from barlake.sources.warehouse import Warehouse
-from tests.builders import at, bars_frame, daily_bars, day, frame, request, ticker
+from tests.builders import at, bar, bars_frame, daily_bars, day, frame, request, ticker
 from tests.compare import assert_same_rows
 from tests.faults import files_in
 
@@ -28,12 +28,22 @@ QUESTIONS = {
     "Which listings led on 2025-01-02?": [("day_leaders", None)],
     "Classe les 2 premières valeurs de 2025": [("year_leaders", None)],
     "calendar check, 2024": [("month_ends", None)],
+    "latest price of CHIP and Onward": [("latest_price", "CHIP"), ("latest_price", "ON")],
+    "What was the opening price of CHIP yesterday?": [("latest_price", "CHIP")],
+    "high and volume of CHIP on 2025-01-04": [("day_price", "CHIP")],
+    "top 200 of 2024": [("year_leaders", None)],
 }
 UNANSWERED = {
     "latest price of DROP": "DANGEROUS_PATTERN",
     "latest price of NOBODY": "not_understood",
     "Tidy up CHIP": "not_understood",
     "Which listings led on 2025-02-30?": "not_understood",
+    "top 1000 of 2025": "LIMIT_TOO_LARGE",
+    "biggest volume of 2025": "not_understood",
+    "opening prices of CHIP since 2025-01-02": "not_understood",
+    "price of CHIP from 2025-01-02 to 2025-01-09": "not_understood",
+    "price of CHIP in 2024": "not_understood",
+    "Was CHIP among the top 5 of 2025?": "not_understood",
     "": "not_understood",
     None: "not_understood",
 }
@@ -44,7 +54,8 @@ def stored(spark, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("star"))
     warehouse.set_up()
     names = {"CHIP": "Top 3 Chips", "EL": "Élan 2000", "EL'B": "Élan 2000", "ON": "Onward", "NEW": "Nu", "DROP": "Dew"}
-    bars = daily_bars("CHIP", range(1, 100)) + daily_bars("EL", [7, 8, 9]) + daily_bars("EL'B", [7, 8, 9])
+    bars = daily_bars("CHIP", range(1, 221)) + daily_bars("EL", [7, 8, 9]) + daily_bars("EL'B", [7, 8, 9])
+    bars += [bar(f"S{number}", "2024-06-03") for number in range(210)]
     tickers = [ticker(symbol, name=name) for symbol, name in names.items()]
     warehouse.import_tables(frame(spark, TICKERS, tickers), bars_frame(spark, bars))
     return warehouse
@@ -81,6 +92,8 @@ def test_quoting_is_that_of_standard_sql(stored):
         (None, "MALFORMED"),
         ("SELECT 1; CACHE TABLE dimtime", "NOT_SELECT"),
         ("SELECT date FROM fact_ohlcv", "LIMIT_REQUIRED"),
+        ("WITH fact_ohlcv AS (SELECT * FROM fact_ohlcv) SELECT * FROM fact_ohlcv", "LIMIT_REQUIRED"),
+        ("SELECT * FROM fact_ohlcv WHERE 1 = (WITH fact_ohlcv AS (SELECT 1) SELECT 1)", "LIMIT_REQUIRED"),
         ("SELECT * FROM text.`/no/such/file`", "TABLE_NOT_ALLOWED"),
         ("SELECT * FROM IDENTIFIER('secret')", "TABLE_NOT_ALLOWED"),
         ("WITH text AS (SELECT 1) SELECT * FROM text.`/no/such/file`", "OUTSIDE_CODE"),
@@ -144,6 +157,15 @@ def test_other_questions_get_a_status_and_no_rows(answers):
     assert_same_rows(found, [(text, status, None) for text, status in UNANSWERED.items()])
 
 
+def test_answers_cover_all_that_was_asked(answers):
+    rows = {text: json.loads(row.rows) for text, row in answers if row.status == "answered"}
+    (moved,) = rows["How has Top 3 Chips moved since 2024-12-25?"]
+    assert (moved["bar_count"], moved["first_close"], moved["last_close"]) == (220, 1, 220)
+    assert len(rows["top 200 of 2024"]) == 200
+    assert rows["What was the opening price of CHIP yesterday?"] == [{"date": "2025-02-28", "open_price": 59}]
+    assert rows["high and volume of CHIP on 2025-01-04"] == [{"date": "2025-01-04", "high_price": 4, "volume": 1000}]
+
+
 def test_bulk_answers_equal_running_each_statement(spark, stored, answers, settings):
     settings({"spark.sql.jsonGenerator.ignoreNullFields": "false"})
     for _, answer in answers:
