@@ -1,7 +1,8 @@
 """Each symbol's nearest peers in the whole market, by the cosine of their daily returns.
 
-A small market is compared exhaustively. A large one is first hashed by random hyperplanes (Charikar, 2002), which
-send similar series to the same bucket, and only buckets are compared.
+Series are reduced to the sides that they take of random hyperplanes (Charikar, 2002). A few sides make a bucket, in
+which similar series meet, and a longer signature of them estimates the angle between two series. Only symbols and
+signatures are copied to the buckets. Series are fetched for the distinct pairs that may be among a symbol's nearest.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from barlake.functions.kernels import ship_with_tasks
 from barlake.functions.prices import clip, without_noise
+from barlake.operators.joins import join_salted
 from barlake.operators.returns import RETURN_LIMIT, returns_of_year
 from barlake.operators.tiles import BLOCK_SIZE, DAYS_IN_YEAR, Tile, as_matrix, compare_in_tiles, year_series
-from barlake.sources.scratch import pin
+from barlake.sources.scratch import pin, workspace
 
 ship_with_tasks(__name__)
 
@@ -26,6 +28,10 @@ MIN_RETURNS = 60
 # The chance that a pair right at the similarity threshold shares a bucket. Closer pairs fare better.
 RECALL = 0.97
 
+SIGNATURE_BITS = 1024
+# Three standard deviations, in bits, of the distance between the signatures of two series at an angle of 45 degrees.
+DISTANCE_MARGIN = 42
+
 
 def correlated_peers(
     bars: DataFrame,
@@ -37,70 +43,69 @@ def correlated_peers(
 ) -> DataFrame:
     """Up to `count` most similar peers per symbol. Hashing may miss a peer, but every similarity is exact."""
     series = year_series(returns_of_year(bars, year), clip(F.col("log_return"), RETURN_LIMIT), MIN_RETURNS)
-    series = pin(series.where((F.array_min("values") < 0) | (F.array_max("values") > 0)))
-    bits, tables = hashing_plan(series.count(), min_similarity, block_size)
-
-    def nearest(tile: Tile) -> pa.Table:
-        unit = np.nan_to_num(tile.series)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        similarity = unit[tile.left] @ unit[tile.right].T
-        views = [(tile.left, tile.right, similarity)]
-        if tile.is_diagonal:
-            np.fill_diagonal(similarity, -np.inf)
-        else:
-            views.append((tile.right, tile.left, similarity.T))
-        return pa.concat_tables(_best_of_rows(tile.symbols, *view, count, min_similarity) for view in views)
-
-    schema = "symbol string, peer string, similarity double"
-    candidates, group = (_bucketed(series, bits, tables, seed), ["table", "bucket"]) if bits else (series, [])
-    found = compare_in_tiles(candidates, group, nearest, schema, block_size)
-    ranking = Window.partitionBy("symbol").orderBy(without_noise("similarity").desc(), "peer")
-    return (
-        found.groupBy("symbol", "peer")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= count)
-        .drop("position")
-    )
+    max_distance = SIGNATURE_BITS * math.acos(min_similarity) / math.pi
+    with workspace(bars.sparkSession) as hold:
+        series = hold(series.where((F.array_min("values") < 0) | (F.array_max("values") > 0)))
+        signed = hold(_signed(series, *hashing_plan(series.count(), min_similarity, block_size), seed))
+        found = compare_in_tiles(
+            signed.select("symbol", "signature", F.posexplode("buckets").alias("table", "bucket")),
+            ["table", "bucket"],
+            lambda tile: _likely_nearest(tile, count, max_distance),
+            "symbol string, peer string",
+            block_size,
+            lambda rows: np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(rows), -1),
+        )
+        pairs = join_salted(hold(found.distinct()), series.toDF("peer", "peer_days", "peer_values"), ["peer"])
+        cosine = F.arrow_udf(_cosines, "double")("days", "values", "peer_days", "peer_values")
+        ranking = Window.partitionBy("symbol").orderBy(without_noise("similarity").desc(), "peer")
+        return pin(
+            pairs.join(series, "symbol")
+            .select("symbol", "peer", cosine.alias("similarity"))
+            .withColumn("position", F.row_number().over(ranking))
+            .where((F.col("position") <= count) & (F.col("similarity") >= min_similarity))
+            .drop("position")
+        )
 
 
 def hashing_plan(symbols: int, min_similarity: float, block_size: int) -> tuple[int, int]:
-    """The bits per hash that make buckets smaller than a block, and the number of hashes that `RECALL` then needs.
-
-    Where that would copy each series more often than comparing all blocks does, there is one hash of no bits.
-    """
-    blocks = max(1, math.ceil(symbols / block_size))
-    bits = math.ceil(math.log2(blocks)) + 1
+    """The bits per hash that make buckets smaller than a block, and the number of hashes that `RECALL` then needs."""
+    bits = math.ceil(math.log2(max(1, symbols / block_size))) + 1
     collision = (1 - math.acos(min(min_similarity, 0.99)) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - collision))
-    return (bits, tables) if tables < blocks else (0, 1)
-
-
-def _bucketed(series: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
-    """One copy of each series per hash `table`, with its `bucket` there: the sides it takes of `bits` hyperplanes."""
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(days: pa.Array, values: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed).standard_normal((DAYS_IN_YEAR, tables * bits))
-        sides = (as_matrix(days, values, 0.0) @ planes > 0).reshape(-1, bits)
-        codes = sides @ (1 << np.arange(bits))
-        return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, tables, dtype=np.int32), codes)
-
-    return series.select("*", F.posexplode(buckets("days", "values")).alias("table", "bucket"))
-
-
-def _best_of_rows(
-    symbols: pa.Array, own: np.ndarray, others: np.ndarray, similarity: np.ndarray, count: int, minimum: float
-) -> pa.Table:
-    """Each row's `count` greatest similarities that reach `minimum`; ties go to the earlier column."""
-    rows, columns = np.nonzero(similarity >= minimum)
-    order = np.lexsort((-similarity[rows, columns].round(10), rows))
-    is_best = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    rows, columns = rows[is_best], columns[order][is_best]
-    return pa.table(
-        {
-            "symbol": symbols.take(own[rows]),
-            "peer": symbols.take(others[columns]),
-            "similarity": similarity[rows, columns].clip(-1, 1),
-        }
-    )
+    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - collision))
+
+
+def _signed(series: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
+    """Each symbol's `signature`, and its `buckets`: for each hash table, the sides it takes of `bits` hyperplanes."""
+
+    @F.arrow_udf("signature binary, buckets array<bigint>")
+    def sides_taken(days: pa.Array, values: pa.Array) -> pa.Array:
+        planes = np.random.default_rng(seed).standard_normal((DAYS_IN_YEAR, SIGNATURE_BITS + tables * bits))
+        signatures, sides = np.split(as_matrix(days, values, 0.0) @ planes > 0, [SIGNATURE_BITS], axis=1)
+        codes = sides.reshape(-1, bits) @ (1 << np.arange(bits))
+        buckets = pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, tables, dtype=np.int32), codes)
+        packed = pa.array([row.tobytes() for row in np.packbits(signatures, axis=1)])
+        return pa.StructArray.from_arrays([packed, buckets], ["signature", "buckets"])
+
+    return series.select("symbol", sides_taken("days", "values").alias("sides")).select("symbol", "sides.*")
+
+
+def _likely_nearest(tile: Tile, count: int, max_distance: float) -> pa.Table:
+    """For each symbol, those whose signatures lie within the margin of its `count` nearest and of `max_distance`."""
+    found = []
+    for own, others in [(tile.left, tile.right), (tile.right, tile.left)][: 2 - tile.is_diagonal]:
+        # Of symbols with one signature, ties go to the first few.
+        _, signature_no = np.unique(tile.series[others], axis=0, return_inverse=True)
+        others = others[np.tril(signature_no[:, None] == signature_no).sum(axis=1) <= count + 1]
+        distance = np.where(own[:, None] == others, np.inf, 0.0)
+        for word in tile.series.T:
+            distance += np.bitwise_count(word[own, None] ^ word[others])
+        farthest = np.sort(distance, axis=1)[:, :count].max(axis=1, initial=0, keepdims=True)
+        rows, columns = np.nonzero(distance <= np.minimum(farthest, max_distance) + DISTANCE_MARGIN)
+        found.append(pa.table({"symbol": tile.symbols.take(own[rows]), "peer": tile.symbols.take(others[columns])}))
+    return pa.concat_tables(found)
+
+
+def _cosines(days: pa.Array, values: pa.Array, peer_days: pa.Array, peer_values: pa.Array) -> pa.Array:
+    own, peers = as_matrix(days, values, 0.0), as_matrix(peer_days, peer_values, 0.0)
+    lengths = np.linalg.norm(own, axis=1) * np.linalg.norm(peers, axis=1)
+    return pa.array(((own * peers).sum(axis=1) / lengths).clip(-1, 1))

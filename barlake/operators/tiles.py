@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.kernels import ship_with_tasks
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 
 ship_with_tasks(__name__)
 
@@ -65,28 +65,29 @@ def compare_in_tiles(
     compare: Callable[[Tile], pa.Table],
     schema: str,
     block_size: int = BLOCK_SIZE,
+    unpack: Callable[[pa.Table], np.ndarray] = lambda rows: as_matrix(rows["days"], rows["values"], np.nan),
 ) -> DataFrame:
     """Run `compare` on tiles that together hold each pair of symbols of a group exactly once.
 
-    With no `group` columns all symbols are one group. `series` comes from `year_series` and is read twice, so it
-    should be pinned.
+    `series` is read twice, so it should be pinned. It comes from `year_series` unless `unpack` makes the tile's matrix
+    from other columns.
     """
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         *group_values, low, high = (part.as_py() for part in key)
         rows = rows.sort_by("symbol")
         block = rows["block"].to_numpy()
-        matrix = as_matrix(rows["days"], rows["values"], np.nan)
+        matrix = unpack(rows)
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         return compare(Tile(tuple(group_values), rows["symbol"].combine_chunks(), matrix, left, right, low == high))
 
     block_counts = series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    counted = join_lookup(series, block_counts, group) if group else series.withColumn("blocks", block_counts.scalar())
     return (
-        counted.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+        join_salted(series, block_counts, group, spread_by=["symbol"])
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*group, "low", "high", "block", "symbol", "days", "values")
+        .select(*series.columns, "low", "high", "block")
         .groupBy(*group, "low", "high")
         .applyInArrow(run, schema)
     )

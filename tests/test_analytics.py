@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,8 +11,9 @@ import pytest
 
 from barlake.analytics import lookups
 from barlake.analytics.correlations import correlated_pairs, correlation_groups
-from barlake.analytics.peers import correlated_peers, hashing_plan
+from barlake.analytics.peers import correlated_peers
 from barlake.schemas import TICKERS
+from barlake.sources.inputs import read_bars
 from tests.builders import bars_frame, daily_bars, day, frame, ticker
 from tests.compare import assert_same_rows, rows_of
 
@@ -74,15 +76,24 @@ def test_groups_follow_chains_across_tiles(spark, sector, block_size):
     assert_same_rows(correlation_groups(*sector_inputs(spark, sector), block_size=block_size), expected)
 
 
-@pytest.mark.parametrize(("block_size", "is_hashed", "min_recall"), [(1000, False, 1), (60, False, 1), (4, True, 0.9)])
-def test_peers_are_the_nearest_with_true_similarities(spark, block_size, is_hashed, min_recall):
+@pytest.mark.parametrize("block_size", [1000, 60, 4])
+def test_peers_are_the_nearest_with_true_similarities(spark, block_size):
     random = np.random.default_rng(1)
     factors = random.normal(0, 0.02, (30, 90))
     closes = {f"S{n:03}": prices(factors[n % 30] + random.normal(0, 0.012, 90)) for n in range(240)}
     closes |= {f"COPY{n}": closes["S000"] for n in range(8)} | {"FLAT": [5] * 90, "SHORT": closes["S000"][:60]}
     rows = [row for symbol, series in closes.items() for row in daily_bars(symbol, series)]
+    assert_nearest_peers(rows_of(correlated_peers(bars_frame(spark, rows), 2025, block_size=block_size)), rows)
 
-    vectors = np.log(ratios_by_day(rows).drop(columns=["FLAT", "SHORT"])).clip(-0.1, 0.1).fillna(0)
+
+def test_peers_in_the_given_tables(spark, sample_dir):
+    bars = read_bars(spark, sample_dir)
+    assert_nearest_peers(rows_of(correlated_peers(bars, 2025)), bars.toArrow().to_pylist())
+
+
+def assert_nearest_peers(found: list[tuple], rows: list[dict]) -> None:
+    moves = np.log(ratios_by_day(rows).loc[: day("2025-12-31")]).clip(-0.1, 0.1)
+    vectors = moves.loc[:, (moves.count() >= 60) & (moves.abs().max() > 0)].fillna(0)
     vectors /= np.linalg.norm(vectors, axis=0)
     cosines = vectors.T @ vectors
     nearest = set()
@@ -90,11 +101,9 @@ def test_peers_are_the_nearest_with_true_similarities(spark, block_size, is_hash
         best = cosines[symbol].drop(symbol).round(10).sort_values(ascending=False, kind="stable")[:5]
         nearest |= {(symbol, peer) for peer in best.index[best >= 0.7]}
 
-    found = rows_of(correlated_peers(bars_frame(spark, rows), 2025, block_size=block_size))
-    assert (hashing_plan(len(cosines), 0.7, block_size)[0] > 0) == is_hashed
     assert all(value >= 0.7 and value == pytest.approx(cosines[symbol][peer]) for symbol, peer, value in found)
-    assert pd.Series([symbol for symbol, *_ in found]).value_counts().max() == 5
-    assert len(nearest & {row[:2] for row in found}) >= min_recall * len(nearest)
+    assert Counter(row[0] for row in found) <= Counter(symbol for symbol, _ in nearest)
+    assert len(nearest & {row[:2] for row in found}) >= 0.9 * len(nearest) > 0
 
 
 def test_symbol_is_a_value_and_never_sql(spark):
