@@ -25,20 +25,25 @@ RETURN_FEATURES = {"last_return": 0, "second_last_return": 1, "third_last_return
 # Volatility over the last day, week and month of bars, as in Corsi's heterogeneous autoregression (2009).
 VOLATILITY_FEATURES = {"day_level": 1, "week_level": 5, "month_level": 20}
 
-# Volatility is modelled as the logarithm of itself plus the floor, so that halts stay finite; typing errors are capped.
-VOLATILITY_FLOOR, VOLATILITY_CAP = 0.005, 0.5
+# Volatility is modelled as the logarithm of itself plus the floor, so that halts stay finite.
+VOLATILITY_FLOOR = 0.005
 
 
-def forecast_next_close(bars: DataFrame, cutoff: date, store: ModelStore) -> DataFrame:
-    """Train a new version on recent returns, save it, predict with the saved version and record its test errors."""
+def forecast_next_close(
+    bars: DataFrame, cutoff: date, store: ModelStore, input_limit: float = RETURN_LIMIT
+) -> DataFrame:
+    """Train a new version on recent returns, save it, predict with the saved version and record its test errors.
+
+    The model sees log returns clipped to `input_limit`, so that splits and mistyped closes don't dominate the fit.
+    """
     features = {name: F.lag("move", age).over(history()) for name, age in RETURN_FEATURES.items()}
-    moves = with_returns(bars).withColumn("move", clip(F.col("log_return"), RETURN_LIMIT))
+    moves = with_returns(bars).withColumn("move", clip(F.col("log_return"), input_limit))
     kept = ["close_price", F.lead("close_price").over(history()).alias("next_close")]
     training, test = _split_examples(moves, features, "move", kept, cutoff)
 
     no_change = LinearModel(0.0, dict.fromkeys(features, 0.0))
     version_no = store.save(NEXT_CLOSE, fit_linear(training, list(features), "target", no_change), cutoff)
-    growth = F.exp(clip(store.load(NEXT_CLOSE, version_no).predict(), RETURN_LIMIT))
+    growth = F.exp(store.load(NEXT_CLOSE, version_no).predict())
     predictions = test.select(
         "symbol", "date", "close_price", "next_close", (F.col("close_price") * growth).alias("predicted_close")
     )
@@ -46,16 +51,19 @@ def forecast_next_close(bars: DataFrame, cutoff: date, store: ModelStore) -> Dat
     return predictions
 
 
-def forecast_volatility(bars: DataFrame, cutoff: date) -> DataFrame:
-    """Predict each bar's next volatility. Fitted on logarithms, the prediction is a median rather than a mean."""
+def forecast_volatility(bars: DataFrame, cutoff: date, input_limit: float = 0.5) -> DataFrame:
+    """Predict each bar's next volatility. Fitted on logarithms, the prediction is a median rather than a mean.
+
+    The model sees volatilities clipped to `input_limit`, so that typing errors don't dominate the fit.
+    """
     features = {name: moving_mean("level", size) for name, size in VOLATILITY_FEATURES.items()}
-    size = F.least(F.abs("volatility").cast("double"), F.lit(VOLATILITY_CAP))
+    size = F.least(F.abs("volatility").cast("double"), F.lit(input_limit))
     levels = priced(bars).where(F.isnotnull("volatility")).withColumn("level", F.log(size + VOLATILITY_FLOOR))
     kept = ["volatility", F.lead("volatility").over(history()).alias("next_volatility")]
     training, test = _split_examples(levels, features, "level", kept, cutoff)
 
     model = fit_linear(training, list(features), "target", fallback=LinearModel(0.0, {"month_level": 1.0}))
-    predicted = F.greatest(F.least(F.exp(model.predict()) - VOLATILITY_FLOOR, F.lit(VOLATILITY_CAP)), F.lit(0.0))
+    predicted = F.greatest(F.exp(model.predict()) - VOLATILITY_FLOOR, F.lit(0.0))
     return test.select("symbol", "date", "volatility", "next_volatility", predicted.alias("predicted_volatility"))
 
 

@@ -28,10 +28,15 @@ def classify_remarks(feedback: DataFrame, cutoff: date) -> DataFrame:
     )
     remarks = pin(remarks.distinct())
     training, recent = remarks.where(F.col("is_past") & F.isnotnull("label")), remarks.where(~F.col("is_past"))
+    return with_predicted_label(recent, training).select("feedback_id", "label", "predicted_label")
+
+
+def with_predicted_label(remarks: DataFrame, training: DataFrame) -> DataFrame:
+    """Add to each `remark` the `predicted_label` of a model of the `training` remarks and their `label`."""
     sizes = dict(training.groupBy("label").count().collect())
     if len(sizes) < len(LABELS):
         only_label = next(iter(sizes), LABELS[-1])
-        return recent.select("feedback_id", "label", F.lit(only_label).alias("predicted_label"))
+        return remarks.withColumn("predicted_label", F.lit(only_label))
 
     # Both labels weigh the same in total, so that the rarer one isn't simply never predicted.
     is_positive = F.col("label") == LABELS[1]
@@ -39,7 +44,7 @@ def classify_remarks(feedback: DataFrame, cutoff: date) -> DataFrame:
     examples = _with_terms(training).withColumns({"target": is_positive.cast("double"), "weight": weight})
     model = NaiveBayes(labelCol="target", weightCol="weight", smoothing=SMOOTHING).fit(examples)
     predicted = F.lit(LABELS)[F.col("prediction").cast("int")]
-    return model.transform(_with_terms(recent)).select("feedback_id", "label", predicted.alias("predicted_label"))
+    return model.transform(_with_terms(remarks)).select(*remarks.columns, predicted.alias("predicted_label"))
 
 
 def _with_terms(remarks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import week_start
 from barlake.functions.remarks import phrases, rating_label
+from barlake.models.sentiment import with_predicted_label
 from barlake.operators.dedupe import keep_greatest
 from barlake.operators.joins import join_lookup
 from barlake.sources.scratch import pin
@@ -47,12 +48,16 @@ def weekly_votes(feedback: DataFrame, forecasts: DataFrame) -> DataFrame:
 def feedback_themes(feedback: DataFrame, forecasts: DataFrame, count: int = 5) -> DataFrame:
     """Each version's `count` most frequent phrases of praise and of complaint.
 
-    A phrase is a clause of a rated remark. Whether it praises or complains is learnt from the ratings of all
-    remarks, in any language; greetings and asides, which go with either rating, drop out. `share` is the part of
+    A phrase is a clause of a remark. A remark's side is that of its rating; without a clear one, a model of the rated
+    remarks tells it from the text. Greetings and asides, which occur on either side, drop out. `share` is the part of
     the version's remarks on that side in which the phrase occurs.
     """
-    rated = feedback.select("feedback_id", "forecast_id", "given_at", "remark", rating_label().alias("sentiment"))
-    remarks = _with_forecast(rated.dropna().distinct(), forecasts).withColumn("phrases", phrases("remark"))
+    said = feedback.select("feedback_id", "forecast_id", "given_at", "remark", rating_label().alias("label"))
+    said = pin(said.where(F.col("remark").rlike(r"\S")).distinct())
+    sided = with_predicted_label(said, said.where(F.isnotnull("label")))
+    remarks = _with_forecast(sided, forecasts).withColumns(
+        {"sentiment": F.coalesce("label", "predicted_label"), "phrases": phrases("remark")}
+    )
     # The null phrase stands for the remark as a whole, so one pass counts both remarks and mentions.
     mentions = remarks.where(F.size("phrases") > 0).withColumn("phrase", F.explode(F.array_append("phrases", None)))
     counts = pin(mentions.groupBy("model_id", "sentiment", "phrase").agg(F.count("*").alias("mention_count")))

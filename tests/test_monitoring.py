@@ -94,6 +94,7 @@ def test_themes_are_the_phrases_that_go_with_one_side(spark):
     # Remarks made up for the test, as (forecast, rating, text).
     said = [(1, 5, "Hello, spot on!")] * 6 + [(1, 4, "Hello. Très  précis; spot on, SPOT ON")] * 5 + [(1, 5, None)]
     said += [(2, 1, "hello, way off")] * 7 + [(2, 2, "spot on"), (2, 3, "way off"), (9, 1, "way off"), (1, 5, "rare")]
+    said += [(2, None, "Way off.")]
     given = [
         {"feedback_id": number, "forecast_id": forecast, "given_at": at("2025-01-02"), "rating": rating, "remark": text}
         for number, (forecast, rating, text) in enumerate(said)
@@ -104,6 +105,7 @@ def test_themes_are_the_phrases_that_go_with_one_side(spark):
         [
             (10, "positive", 1, "spot on", 11, 11 / 12),
             (10, "positive", 2, "très précis", 5, 5 / 12),
-            (20, "negative", 1, "way off", 7, 7 / 8),
+            # Seven rated remarks, one with a middling rating and one without any.
+            (20, "negative", 1, "way off", 9, 9 / 10),
         ],
     )
