@@ -44,12 +44,12 @@ def symbol_history(
     last: date = date(2025, 6, 30),
 ) -> DataFrame:
     """One symbol's bars over a range of days."""
-    return lookups.symbol_history(read_bars(spark, data_dir), symbol, first, last)
+    return lookups.symbol_history(read_bars(spark, data_dir, (first, last)), symbol, first, last)
 
 
 def cross_section(spark: SparkSession, data_dir: str, day: date = date(2026, 1, 30)) -> DataFrame:
     """All symbols on one day, with their ticker details."""
-    return lookups.cross_section(read_bars(spark, data_dir), read_tickers(spark, data_dir), day)
+    return lookups.cross_section(read_bars(spark, data_dir, (day, day)), read_tickers(spark, data_dir), day)
 
 
 def top_bars(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:

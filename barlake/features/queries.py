@@ -31,8 +31,10 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_copy(spark, data_dir)
     features = rolling.feature_table(spark, warehouse.root)
     features.append(rolling.rolling_metrics(warehouse.bars.read()))
-    apply_corrections(warehouse, read_table(spark, data_dir, "bar_corrections"))
-    return rolling.refresh_features(features, warehouse.bars.read(), warehouse.applied_corrections.read())
+    corrections = read_table(spark, data_dir, "bar_corrections")
+    apply_corrections(warehouse, corrections)
+    just_applied = warehouse.applied_corrections.read().join(corrections, "correction_id", "left_semi")
+    return rolling.refresh_features(features, warehouse.bars.read(), just_applied)
 
 
 def year_range(spark: SparkSession, data_dir: str) -> DataFrame:

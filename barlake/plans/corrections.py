@@ -23,8 +23,7 @@ PRECEDENCE = ["issued_at", "correction_id"]
 
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Quarantine the invalid corrections and upsert the newest valid one of each bar. Tickers aren't touched."""
-    warehouse.recover()
-    with workspace(warehouse.spark) as pin:
+    with warehouse.writing(), workspace(warehouse.spark) as pin:
         checked = pin(check_corrections(corrections, warehouse.tickers.read(), warehouse.calendar.read()))
         valid = checked.where(F.col("reasons") == "").drop("reasons", "raw")
         invalid = checked.where(F.col("reasons") != "").select("raw.*", "reasons")
@@ -35,7 +34,7 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
                 winners = pin(winning_corrections(valid, applied, bars))
                 # The record comes first: once a bar is stored, a retry could no longer tell that it had been missing.
                 warehouse.applied_corrections.upsert(winners)
-                warehouse.bars.upsert(winners)
+                warehouse.upsert_bars(winners)
 
         side_by_side(warehouse.spark, upsert, lambda: warehouse.correction_rejects.insert_missing(invalid.distinct()))
 

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import bar_day, day_of, wall_clock
 from barlake.functions.prices import is_incomplete
 from barlake.functions.tickers import is_too_long, market
-from barlake.operators.coverage import coverage
-from barlake.operators.joins import join_lookup
+from barlake.operators.coverage import coverage, day_span
+from barlake.operators.joins import join_salted
 from barlake.operators.validation import broken_rules, flag_repeats, value_rules, with_stored_values
 from barlake.schemas import BAR_PRICES, BARS, FIRST_DAY, RAW_BARS, RAW_PRICES
 from barlake.sources.parallel import side_by_side
@@ -53,11 +53,25 @@ def run_load(
     """Load the `landed` provider rows that are new for the watched symbols, through the day of `run_at`.
 
     Refused rows go to the quarantine with their reasons, or with `strict` fail the run before it writes anything.
+    While another job writes to the warehouse, this raises `Busy`.
     """
+    with warehouse.writing():
+        load_as_writer(warehouse, watchlist, landed, run_at, strict=strict, on_step=on_step)
+
+
+def load_as_writer(
+    warehouse: Warehouse,
+    watchlist: DataFrame,
+    landed: DataFrame,
+    run_at: datetime,
+    *,
+    strict: bool = False,
+    on_step: StepListener = log_step,
+) -> None:
+    """`run_load` as one step of a job that is within `warehouse.writing()` already."""
     run_day = run_at.date()
-    warehouse.recover()
     with workspace(warehouse.spark) as pin:
-        windows = pin(load_windows(watchlist, warehouse.bars.read(), run_day))
+        windows = pin(load_windows(watchlist, warehouse.positions(), run_day))
         totals = Observation()
         counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (ACCEPTED, REJECTED)]
         batch = pin(check_batch(landed, windows, run_day, pin).observe(totals, *counts))
@@ -80,7 +94,7 @@ def run_load(
         )
         on_step(run_at, TICKERS_WRITTEN)
         if accepted:
-            warehouse.bars.append_whole(accepted_bars(batch))
+            warehouse.add_bars(accepted_bars(batch))
         on_step(run_at, BARS_WRITTEN)
 
 
@@ -110,15 +124,22 @@ def check_batch(landed: DataFrame, windows: DataFrame, run_day: date, pin: Pin |
 
     Incomplete rows are dropped before anything is checked. Of a repeated day every copy is rejected, since
     nothing says which one is right. Rejected rows keep their `reasons` and, in `raw`, what the provider sent.
+    With `pin`, the rows inside the windows are set aside once and checked from there.
     """
     is_complete = ~is_incomplete(RAW_PRICES)
     due = windows.where("is_due").select("symbol", "start_date", is_too_long().alias("is_too_long"))
-    watched = join_lookup(landed.withColumn("day", bar_day()), due, ["symbol"])
-    in_window = watched.where(F.col("day").between(F.col("start_date"), run_day))
+    earliest, _ = day_span(due, "start_date") or (run_day, run_day)
+    recent = landed.where(_on_days("date", earliest, run_day) | _on_days("datetime", earliest, run_day))
+    watched = join_salted(recent.withColumn("day", bar_day()), due, ["symbol"], spread_by=["date", "datetime"])
+    in_window = watched.where(F.col("day").between(F.col("start_date"), run_day)).drop("start_date")
+    spread_by = []
+    if pin:
+        # Once written, the numbers are the same for every rerun task, and tell even identical copies apart.
+        in_window, spread_by = pin(in_window.withColumn("row_no", F.monotonically_increasing_id())), ["row_no"]
     rules = {"DUPLICATE_KEY": F.col("is_repeated"), **value_rules(), "TICKER_TOO_LONG": F.col("is_too_long")}
     outcome = F.when(~is_complete, DROPPED).when(F.col("reasons") != "", REJECTED).otherwise(ACCEPTED)
     return (
-        with_stored_values(flag_repeats(in_window, ["symbol", "day"], among=is_complete, pin=pin))
+        with_stored_values(flag_repeats(in_window, ["symbol", "day"], among=is_complete, pin=pin, spread_by=spread_by))
         .withColumn("reasons", broken_rules(rules))
         .withColumn("outcome", outcome)
         .select(
@@ -206,6 +227,12 @@ def bars_loaded(warehouse: Warehouse, first_run: date, last_run: date) -> DataFr
     )
 
 
+def _on_days(moment: str, first: date, last: date) -> Column:
+    """Whether a time lies in the days, in a form that Parquet's statistics can answer."""
+    since, until = datetime.combine(first, time.min), datetime.combine(last, time.max)
+    return F.col(moment).between(wall_clock(since), wall_clock(until))
+
+
 def _outcomes_to_record(summary: DataFrame, recorded: DataFrame) -> DataFrame:
     """Where a rerun finds a symbol's bars loaded already, the outcome of the attempt that loaded them stays."""
     has_loaded = F.col("rows_loaded") > 0

@@ -17,15 +17,15 @@ def repair_from_provider(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
     A bar that breaks a constraint is left out, and a bar that was corrected by hand stays as corrected.
     """
-    warehouse.recover()
     is_storable = (F.col("open_price") >= 0) & (F.col("volume") >= 0) & F.isnotnull("volatility")
-    repairs = pin(
-        reconcile_provider(landed, warehouse.bars.read())
-        .withColumns({"adj_close": F.col("close_price"), "volatility": volatility()})
-        .where(is_storable)
-        .join(warehouse.tickers.read(), "symbol", "left_semi")
-        .join(warehouse.applied_corrections.read(), BAR_KEY, "left_anti")
-        .select(*BARS.names, "finding")
-    )
-    warehouse.bars.upsert(repairs)
+    with warehouse.writing():
+        repairs = pin(
+            reconcile_provider(landed, warehouse.bars.read())
+            .withColumns({"adj_close": F.col("close_price"), "volatility": volatility()})
+            .where(is_storable)
+            .join(warehouse.tickers.read(), "symbol", "left_semi")
+            .join(warehouse.applied_corrections.read(), BAR_KEY, "left_anti")
+            .select(*BARS.names, "finding")
+        )
+        warehouse.upsert_bars(repairs)
     return repairs

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators.calendar import calendar_days
 from barlake.quality import anomalies, gaps, integrity, reconciliation
-from barlake.sources.inputs import read_bars, read_table, read_tickers
+from barlake.sources.inputs import read_bars, read_calendar, read_table, read_tickers
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each of the star's constraints."""
-    return integrity.integrity_report(read_tickers(spark, data_dir), calendar_days(spark), read_bars(spark, data_dir))
+    return integrity.integrity_report(*(read(spark, data_dir) for read in (read_tickers, read_calendar, read_bars)))
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

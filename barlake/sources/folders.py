@@ -34,6 +34,23 @@ class Folders:
         """Create an empty marker file."""
         self._system.create(self._path(path)).close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new path, in a folder that exists."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def modification_times(self, pattern: str) -> list[float]:
+        """When each file that matches the glob was last written, in seconds by the storage's own clock."""
+        return [entry.getModificationTime() / 1000 for entry in self._system.globStatus(self._path(pattern)) or ()]
+
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     @contextmanager
     def temporary(self, parent: str, label: str, keep_if: Callable[[str], bool] = lambda _: False) -> Iterator[str]:
         """Make a new folder inside `parent`, and remove it when the block ends unless `keep_if` holds for it then."""

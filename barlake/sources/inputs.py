@@ -1,15 +1,19 @@
 """Readers for a data folder, which holds each input table as a file or folder called `<name>.parquet` or `<name>`.
 
-A warehouse that no job is writing to is thus a data folder too, with tickers and bars.
+A warehouse that no job is writing to is thus a data folder too, with tickers, calendar and bars.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.functions.prices import volatility
+from barlake.operators.calendar import calendar_days
 from barlake.sources.folders import Folders
+from barlake.sources.table import by_year
 
 INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
@@ -26,12 +30,16 @@ INPUT_SCHEMAS = {
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the folder keeps a table, or would keep it."""
+    exported = f"{data_dir}/{name}.parquet"
+    return exported if Folders(spark, exported).exists(exported) else f"{data_dir}/{name}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    schema, path = INPUT_SCHEMAS[name], f"{data_dir}/{name}.parquet"
-    if not Folders(spark, path).exists(path):
-        path = f"{data_dir}/{name}"
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    schema = INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name)).select(schema.names)
 
 
 def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +47,20 @@ def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dim_tickers")
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported fact table, with the volatility that exports leave out."""
-    return read_table(spark, data_dir, "fact_ohlcv").withColumn("volatility", volatility())
+def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored calendar. Exports usually leave it out; it is then the one that a warehouse is seeded with."""
+    path = table_path(spark, data_dir, "dimtime")
+    is_stored = Folders(spark, path).exists(path)
+    return spark.read.schema(schemas.CALENDAR).parquet(path) if is_stored else calendar_days(spark)
+
+
+def read_bars(spark: SparkSession, data_dir: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """The fact table, with the volatility that exports leave out.
+
+    Given the first and last of the `days` wanted, a table stored by year is read only in their years.
+    """
+    bars = spark.read.schema(schemas.EXPORTED_BARS).parquet(table_path(spark, data_dir, "fact_ohlcv"))
+    if days:
+        years = by_year("date")
+        bars = bars.where(years.spans(*days) if years.column in bars.columns else bars["date"].between(*days))
+    return bars.select(schemas.EXPORTED_BARS.names).withColumn("volatility", volatility())

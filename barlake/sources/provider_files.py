@@ -6,14 +6,19 @@ columns by position, doesn't fit. Each file's header is resolved once and its li
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.logic import all_of, any_of
 from barlake.operators.columns import computed_once
 from barlake.schemas import BAR_PRICES, DATE, LONG, PRICE, RAW_BARS, RAW_PRICES, TIME
+from barlake.sources.folders import Folders
 from barlake.sources.scratch import workspace
 
 # The provider's header names for each stored column, in order of preference.
@@ -75,10 +80,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast(TIME).alias("landed_at"),
         F.col("value").alias("body"),
     )
-    # A scan gives no row for a file of zero bytes, but the listing that Spark made for the scan has it.
-    listed = spark.createDataFrame([(uri,) for uri in texts.inputFiles()], "uri string")
+    # A scan gives no row for a file of zero bytes, so the files are listed as well.
     return (
-        listed.select(_plain_path(F.col("uri")).alias("path"))
+        _listed_paths(spark, folder)
         .join(bodies, "path", "left")
         .select(
             F.xxhash64("path").alias("file_id"),
@@ -144,6 +148,30 @@ def file_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _listed_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain `path` of every file that Spark would read under `folder`. Tasks list one symbol's folder at a time."""
+    uri = Folders(spark, folder).uri(folder)
+
+    def entries(store: fs.FileSystem, parent: str, recursive: bool) -> Iterator[fs.FileInfo]:
+        found = store.get_file_info(fs.FileSelector(parent, recursive=recursive))
+        return (entry for entry in found if not re.search("/[_.]", entry.path.removeprefix(parent)))
+
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = entries(*fs.FileSystem.from_uri(uri), recursive=False)
+        yield from pa.Table.from_pylist([{"path": top.path, "is_file": top.is_file} for top in found]).to_batches()
+
+    def files_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+        for top in (row for batch in batches for row in batch.to_pylist()):
+            inside = [] if top["is_file"] else entries(store, top["path"], True)
+            paths = [top["path"]] * top["is_file"] + [entry.path for entry in inside if entry.is_file]
+            yield pa.record_batch({"below": pa.array([path.removeprefix(root) for path in paths], pa.string())})
+
+    tops = spark.range(1, numPartitions=1).mapInArrow(top_level, "path string, is_file boolean")
+    files = tops.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(files_within, "below string")
+    return files.select(F.concat(_plain_path(F.lit(uri)), "below").alias("path"))
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add the header's `width`, the `places` of the wanted columns in it, and whether it `has_columns` for all."""
 

@@ -1,15 +1,16 @@
 """Keyed writes to a plain Parquet folder, built from Spark's append and dynamic partition overwrite.
 
-Parquet has no transactions, so a write that must not stay half done is first completed in a staging folder
-beside the table and only then copied in. If the copy is interrupted, the table refuses to be read until
-`recover` has repeated it. There is one writer at a time.
+Parquet has no transactions, so a write that must not stay half done is first completed in a staging folder beside
+the table. Staged additions are then moved in as they are; staged replacements go in by Spark's overwrite of just
+the partitions concerned. If either is interrupted, the table refuses to be read until `recover` has completed it.
+There is one writer at a time.
 
-Rows are written by the tasks that hold them, without a shuffle, so a period with most of the rows slows no task.
+Stored files are sorted by key, so that Parquet's page statistics serve as an index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,11 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.functions.dates import literal_day
 from barlake.schemas import FIRST_DAY, INT, record
 from barlake.sources.folders import Folders
 
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
+# The numbers of one innermost folder: its period and bucket, as far as the table has those.
+Partition = tuple[int, ...]
+
 
 class UnfinishedWrite(RuntimeError):
     """A table is being written, or a write to it stopped midway and has not been recovered."""
@@ -51,11 +56,20 @@ class Period:
     def spans(self, first: date, last: date) -> Column:
         """Whether a row lies in the days. Spark skips folders only on their own column, so that is bounded too."""
         in_folders = F.col(self.column).between(self.of_day(first), self.of_day(last))
-        return in_folders & F.col(self.source).cast("date").between(first, last)
+        return in_folders & F.col(self.source).cast("date").between(literal_day(first), literal_day(last))
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Splits each period into `count` folders by a stable hash of `source`, so that a change rewrites few rows."""
+
+    source: str
+    count: int
+    column: str = "bucket"
 
-    def folder(self, number: int) -> str:
-        """The name of a period's folder."""
-        return f"{self.column}={number}"
+    def of_rows(self) -> Column:
+        """The folder number of each row."""
+        return F.pmod(F.xxhash64(self.source), F.lit(self.count)).cast("int").alias(self.column)
 
 
 def by_year(source: str) -> Period:
@@ -83,7 +97,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A Parquet folder with a declared schema.
 
-    `key` identifies a row and must determine its period; without a key the table keeps repeated rows.
+    `key` identifies a row and must determine its partition; without a key the table keeps repeated rows.
+    `before_change` is called ahead of every change to the stored rows.
     """
 
     spark: SparkSession
@@ -91,6 +106,8 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     period: Period | None = None
+    buckets: Buckets | None = None
+    before_change: Callable[[], None] = lambda: None
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
@@ -104,13 +121,13 @@ class Table:
         return rows.select(self.schema.names)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the periods that `rows` fall in."""
-        return self._read_periods(self._periods_of(rows)) if self.exists() else self.read()
+        """The stored rows of just the partitions that `rows` fall in."""
+        return self._read_partitions(self._partitions_of(rows)) if self.exists() else self.read()
 
     def create(self) -> None:
         """Create the table empty unless it exists. A file without rows lets any Parquet reader see its columns."""
         if not self.exists():
-            folder = f"{self.path}/{self.period.folder(self.period.of_day(FIRST_DAY))}" if self.period else self.path
+            folder = self._folder(self.path, (self.period.of_day(FIRST_DAY), 0) if self.period else (0,))
             no_rows(self.spark, self.schema).write.parquet(folder, mode="append")
 
     def clear(self) -> None:
@@ -118,21 +135,23 @@ class Table:
         for stage in self._unfinished():
             self._folders.touch(f"{stage}/{_PUBLISHED}")
         if self.exists():
+            self.before_change()
             writer = no_rows(self.spark, self._stored_schema).write.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self._period_column)
+            writer.parquet(self.path, mode="overwrite", partitionBy=self._partition_columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are. A stop midway may leave some of them stored."""
-        self._write(rows, self.path)
+        self.before_change()
+        self._write(self._arranged(rows), self.path)
 
     def append_whole(self, rows: DataFrame) -> None:
         """Add rows with new keys such that, once recovered, a stop has left all of them stored or none."""
-        self._stage_and_publish(rows, "append")
+        self._stage_and_publish(self._arranged(rows), "append")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows that aren't stored yet; stored rows win. Repeating the call completes a stopped one."""
-        if self.exists() and self._holds_any(periods := self._periods_of(rows)):
-            rows = self._absent(rows, self._read_periods(periods))
+        if self.exists() and self._holds_any(partitions := self._partitions_of(rows)):
+            rows = self._absent(rows, self._read_partitions(partitions))
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -147,29 +166,33 @@ class Table:
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that equal a row of `outdated` in all its columns, and add `rows`.
 
-        Each of `rows` must itself match a row of `outdated`, since only the periods of those are read. They are
+        Each of `rows` must itself match a row of `outdated`, since only the partitions of those are read. They are
         rewritten unless nothing stored is to go. `outdated` is read more than once, so pin it if it is costly.
         """
-        if self.exists() and self._holds_any(periods := self._periods_of(outdated)):
-            stored = self._read_periods(periods)
+        if self.exists() and self._holds_any(partitions := self._partitions_of(outdated)):
+            stored = self._read_partitions(partitions)
             if not stored.join(outdated, outdated.columns, "left_semi").isEmpty():
                 kept = stored.join(outdated, outdated.columns, "left_anti")
-                self._stage_and_publish(kept.unionByName(rows.select(self.schema.names)), "overwrite", periods)
+                merged = self._conformed(kept.unionByName(rows.select(self.schema.names)))
+                self._stage_and_publish(merged, "overwrite", partitions)
                 return
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table itself, the whole of each period that they fall in."""
-        self._stage_and_publish(rows, "overwrite")
+        """Make `rows`, which may be computed from the table itself, the whole of each partition that they fall in."""
+        self._stage_and_publish(self._conformed(rows), "overwrite")
+
+    def compact(self) -> None:
+        """Merge the files of each partition that has several. The others stay as they are."""
+        files = self._stored().select(*self._partition_columns, "_metadata.file_path").distinct()
+        scattered = files.groupBy(*self._partition_columns).count().where(F.col("count") > 1).drop("count").collect()
+        if scattered:
+            self.overwrite(self._read_partitions([tuple(row) for row in scattered]))
 
     def recover(self) -> None:
-        """Finish a write that was staged in full but stopped while it was copied in."""
+        """Finish a write that was staged in full but stopped while it was published."""
         for stage in self._unfinished():
-            if stage.rpartition("/")[2].startswith("append"):
-                self.append(self._absent(self._scan(stage), self._scan(self.path).select(self.schema.names)))
-            else:
-                self._publish(stage, "overwrite")
-            self._folders.touch(f"{stage}/{_PUBLISHED}")
+            self._publish(stage)
 
     @cached_property
     def _folders(self) -> Folders:
@@ -181,12 +204,16 @@ class Table:
         return f"{parent}/_staging/{name}"
 
     @property
-    def _period_column(self) -> list[str]:
-        return [self.period.column] if self.period else []
+    def _splits(self) -> list[Period | Buckets]:
+        return [split for split in (self.period, self.buckets) if split]
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [split.column for split in self._splits]
 
     @property
     def _stored_schema(self) -> StructType:
-        return record(self.schema, **dict.fromkeys(self._period_column, INT))
+        return record(self.schema, **dict.fromkeys(self._partition_columns, INT))
 
     def _data_names(self, folder: str) -> list[str]:
         return [name for name in self._folders.names(folder) if not name.startswith(("_", "."))]
@@ -208,48 +235,68 @@ class Table:
             raise UnfinishedWrite(f"a write to {self.path} has not finished; rerun its job or call recover()")
         return self._scan(self.path)
 
-    def _periods_of(self, rows: DataFrame) -> list[int]:
-        """The numbers of the folders that `rows` belong in."""
-        return sorted(row[0] for row in rows.select(self.period.of_rows()).distinct().collect()) if self.period else []
+    def _folder(self, root: str, partition: Partition) -> str:
+        return "/".join([root, *(f"{name}={number}" for name, number in zip(self._partition_columns, partition))])
 
-    def _holds_any(self, periods: list[int]) -> bool:
-        if not self.period or self._unfinished():
-            return True
-        return any(self._folders.exists(f"{self.path}/{self.period.folder(number)}") for number in periods)
+    def _partition_folders(self, root: str) -> list[str]:
+        """The innermost folders under `root`, as the text to append to it."""
+        found = [""]
+        for _ in self._splits:
+            found = [f"{parent}/{name}" for parent in found for name in self._data_names(root + parent)]
+        return found
 
-    def _read_periods(self, periods: list[int]) -> DataFrame:
-        rows = self._stored()
-        return (rows.where(F.col(self.period.column).isin(periods)) if self.period else rows).select(self.schema.names)
+    def _partitions_of(self, rows: DataFrame) -> list[Partition]:
+        numbers = [split.of_rows() for split in self._splits]
+        return [tuple(row) for row in rows.select(numbers).distinct().collect()] if numbers else [()]
+
+    def _holds_any(self, partitions: list[Partition]) -> bool:
+        folders = (self._folder(self.path, partition) for partition in partitions)
+        return bool(self._unfinished()) or any(map(self._folders.exists, folders))
+
+    def _read_partitions(self, partitions: list[Partition]) -> DataFrame:
+        wanted = ["/".join(map(str, partition)) for partition in partitions]
+        return self._stored().where(F.concat_ws("/", *self._partition_columns).isin(wanted)).select(self.schema.names)
 
     def _absent(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
         return rows.join(stored, list(self.key), "left_anti") if self.key else rows.exceptAll(stored)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        """Files are sorted by key, so that Parquet's page statistics serve as an index."""
-        rows = rows.select(self.schema.names).to(self.schema)
-        if self.period:
-            rows = rows.select("*", self.period.of_rows())
-        if self.key:
-            rows = rows.sortWithinPartitions(*self._period_column, *self.key)
-        rows.write.parquet(folder, mode="append", partitionBy=self._period_column)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema).select("*", *[split.of_rows() for split in self._splits])
 
-    def _stage_and_publish(self, rows: DataFrame, mode: str, periods: Iterable[int] = ()) -> None:
+    def _arranged(self, rows: DataFrame, one_file_per_bucket: bool = False) -> DataFrame:
+        """The rows gathered by partition and sorted. Spark splits a large partition over tasks unless told not to."""
+        rows = self._conformed(rows)
+        if self.buckets and one_file_per_bucket:
+            rows = rows.repartition(*self._partition_columns)
+        elif self._splits:
+            rows = rows.hint("rebalance", *self._partition_columns)
+        return rows.sortWithinPartitions(*self._partition_columns, *self.key) if self.key else rows
+
+    def _write(self, rows: DataFrame, folder: str, mode: str = "append") -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode=mode, partitionBy=self._partition_columns)
+
+    def _stage_and_publish(self, rows: DataFrame, mode: str, partitions: Iterable[Partition] = ()) -> None:
         with self._folders.temporary(self._staging, mode, keep_if=self._is_unfinished) as stage:
             self._write(rows, stage)
-            for number in periods:
-                self._folders.make(f"{stage}/{self.period.folder(number)}")
+            for partition in partitions:
+                self._folders.make(self._folder(stage, partition))
             self._folders.touch(f"{stage}/{_READY}")
-            self._publish(stage, mode)
-            self._folders.touch(f"{stage}/{_PUBLISHED}")
-
-    def _publish(self, stage: str, mode: str) -> None:
-        writer = self._scan(stage).write
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=self._period_column)
-        if self.period:
-            # Dynamic overwrite passes over a period that has lost its last row.
-            for name in self._data_names(stage):
-                if not self._data_names(f"{stage}/{name}"):
-                    no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{name}", mode="overwrite")
+            self._publish(stage)
+
+    def _publish(self, stage: str) -> None:
+        self.before_change()
+        files = {folder: self._data_names(stage + folder) for folder in self._partition_folders(stage)}
+        if stage.rpartition("/")[2].startswith("append"):
+            for folder, names in files.items():
+                self._folders.make(self.path + folder)
+                for name in names:
+                    if not self._folders.exists(target := f"{self.path}{folder}/{name}"):
+                        self._folders.move(f"{stage}{folder}/{name}", target)
+        else:
+            self._write(self._arranged(self._scan(stage), one_file_per_bucket=True), self.path, "overwrite")
+            # Dynamic overwrite passes over a partition that has lost its last row.
+            for folder in (folder for folder, names in files.items() if not names):
+                no_rows(self.spark, self.schema).write.parquet(self.path + folder, mode="overwrite")
+        self._folders.touch(f"{stage}/{_PUBLISHED}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.operators.calendar import calendar_days
 from barlake.schemas import BAR_KEY, DATE, FIRST_DAY, LAST_SEEDED_DAY, LONG, STRING, TIME, record
-from barlake.sources.inputs import read_bars, read_tickers
+from barlake.sources.folders import Folders
+from barlake.sources.inputs import read_bars, read_tickers, table_path
+from barlake.sources.lease import sole_writer
 from barlake.sources.parallel import side_by_side
 from barlake.sources.scratch import new_folder
-from barlake.sources.table import Table, by_day, by_month, by_year
+from barlake.sources.table import Buckets, Table, by_day, by_month, by_year
 
 LOAD_REJECTS = record(schemas.RAW_BARS, bar_date=DATE, reasons=STRING, run_day=DATE)
 
@@ -33,16 +37,32 @@ APPLIED_CORRECTIONS = record(symbol=STRING, date=DATE, issued_at=TIME, correctio
 
 CORRECTION_REJECTS = record(schemas.CORRECTIONS, reasons=STRING)
 
+POSITIONS = record(symbol=STRING, date=DATE)
+
+MIN_BUCKETS = 4
+BYTES_PER_BUCKET = 1 << 30
+_BUCKETS_MARKER = "_buckets-"
+
 
 class Warehouse:
-    """The tables under `root`, which may lie on any file system that Spark writes to."""
+    """The tables under `root`, which may lie on any file system that Spark writes to.
+
+    Each year of bars is split into `buckets` by symbol; aim at one for each gigabyte of the fact table. The number is
+    fixed by the first write, and read from the warehouse from then on.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS) -> None:
         self.spark = spark
         self.root = root = str(root).rstrip("/")
+        self._folders = Folders(spark, root)
+        fixed = [name for name in self._folders.names(root) if name.startswith(_BUCKETS_MARKER)]
+        by_symbol = Buckets("symbol", int(fixed[0].removeprefix(_BUCKETS_MARKER)) if fixed else buckets)
+        self._positions = Table(spark, f"{root}/load_positions", POSITIONS)
         self.tickers = Table(spark, f"{root}/dim_tickers", schemas.TICKERS, ["symbol"])
         self.calendar = Table(spark, f"{root}/dimtime", schemas.CALENDAR, ["date"])
-        self.bars = Table(spark, f"{root}/fact_ohlcv", schemas.BARS, BAR_KEY, by_year("date"))
+        self.bars = Table(
+            spark, f"{root}/fact_ohlcv", schemas.BARS, BAR_KEY, by_year("date"), by_symbol, self._before_bars_change
+        )
         self.load_rejects = Table(spark, f"{root}/load_rejects", LOAD_REJECTS, period=by_day("run_day"))
         self.load_outcomes = Table(
             spark, f"{root}/load_outcomes", LOAD_OUTCOMES, ["run_at", "symbol"], by_day("run_at")
@@ -54,11 +74,19 @@ class Warehouse:
             spark, f"{root}/correction_rejects", CORRECTION_REJECTS, ["correction_id"], by_month("issued_at")
         )
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only job that writes, or raise `Busy`. Whatever write a stopped job left half done is finished first."""
+        with sole_writer(self._folders, self.root):
+            logs = self.applied_corrections, self.load_outcomes, self.load_rejects
+            for table in (self._positions, self.tickers, *logs, self.bars):
+                table.recover()
+            yield
+
     def set_up(self) -> None:
         """Create the missing tables and calendar days. Stored rows are left alone, so it can always be rerun."""
-        self.recover()
-        seed_calendar = partial(self.extend_calendar, FIRST_DAY, LAST_SEEDED_DAY)
-        side_by_side(self.spark, self.tickers.create, self.bars.create, seed_calendar)
+        with self.writing():
+            self._create_star()
 
     def rebuild(self, *, discard_all_rows: bool) -> None:
         """Empty the star and seed its calendar anew. Run it again to complete one that stopped.
@@ -67,10 +95,11 @@ class Warehouse:
         """
         if not discard_all_rows:
             raise ValueError("a rebuild discards every ticker and bar; pass discard_all_rows=True to ask for it")
-        # Bars go first, so that a stop never leaves a bar without its ticker or day.
-        for table in (self.bars, self.applied_corrections, self.load_outcomes, self.tickers, self.calendar):
-            table.clear()
-        self.set_up()
+        with sole_writer(self._folders, self.root):
+            # Bars go first, so that a stop never leaves a bar without its ticker or day.
+            for table in (self.bars, self.applied_corrections, self.load_outcomes, self.tickers, self.calendar):
+                table.clear()
+            self._create_star()
 
     def extend_calendar(self, first: date, last: date) -> None:
         """Add the days from `first` through `last` that the calendar lacks."""
@@ -80,17 +109,35 @@ class Warehouse:
 
     def import_tables(self, tickers: DataFrame, bars: DataFrame) -> None:
         """Store exported tickers and bars as they are. Rows whose key is stored already are skipped."""
-        side_by_side(self.spark, lambda: self.tickers.insert_missing(tickers), lambda: self.bars.insert_missing(bars))
+        with self.writing():
+            steps = partial(self.tickers.insert_missing, tickers), partial(self.bars.insert_missing, bars)
+            side_by_side(self.spark, *steps)
+
+    def compact(self) -> None:
+        """Merge the files that loads added, so that a symbol's bars of a year lie in one. Compact buckets stay."""
+        with self.writing():
+            self.bars.compact()
+
+    def positions(self) -> DataFrame:
+        """Each `symbol` with the `date` of its latest bar.
+
+        They are kept in a table of their own, so that a load needn't read the bars. Any change to the bars outdates
+        that table, and `add_bars` and `upsert_bars` renew it. After other changes, or a stop, the bars are read once.
+        """
+        return self._positions.read() if self._has_positions() else _latest_days(self.bars.read())
 
-    def compact(self, year: int) -> None:
-        """Merge the files that a year's loads added, into files that each hold a narrow range of symbols."""
-        self.recover()
-        self.bars.overwrite(self.bars.read(date(year, 1, 1), date(year, 12, 31)).repartitionByRange("symbol"))
+    def add_bars(self, bars: DataFrame) -> None:
+        """Store bars with new keys, all or none of them."""
+        had_positions = self._has_positions()
+        self.bars.append_whole(bars)
+        self._record_positions(self._positions.read().union(bars.select(BAR_KEY)) if had_positions else self.bars.read())
 
-    def recover(self) -> None:
-        """Finish whatever write a stopped job left half done."""
-        for table in (self.tickers, self.applied_corrections, self.load_outcomes, self.load_rejects, self.bars):
-            table.recover()
+    def upsert_bars(self, bars: DataFrame) -> None:
+        """Store bars in place of any with their keys."""
+        had_positions = self._has_positions()
+        self.bars.upsert(bars)
+        if had_positions:
+            self._record_positions(self._positions.read().union(bars.select(BAR_KEY)))
 
     def star(self) -> dict[str, DataFrame]:
         """The three tables that SQL statements may read, under the names they use."""
@@ -104,10 +151,40 @@ class Warehouse:
         ]
         return reduce(DataFrame.union, counts)
 
+    def _create_star(self) -> None:
+        seed_calendar = partial(self.extend_calendar, FIRST_DAY, LAST_SEEDED_DAY)
+        side_by_side(self.spark, self.tickers.create, self.bars.create, seed_calendar, self._fix_buckets)
+
+    def _fix_buckets(self) -> None:
+        self._folders.touch(f"{self.root}/{_BUCKETS_MARKER}{self.bars.buckets.count}")
+
+    def _before_bars_change(self) -> None:
+        self._fix_buckets()
+        if self._has_positions():
+            self._folders.touch(f"{self._positions.path}/_OUTDATED")
+
+    def _has_positions(self) -> bool:
+        markers = self._folders.names(self._positions.path)
+        return "_CURRENT" in markers and "_OUTDATED" not in markers
+
+    def _record_positions(self, bars: DataFrame) -> None:
+        self._positions.overwrite(_latest_days(bars))
+        self._folders.touch(f"{self._positions.path}/_CURRENT")
+
+
+def _latest_days(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol").agg(F.max("date").alias("date"))
+
+
+def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in scratch space, not yet set up, with as many buckets as a data folder's bars call for."""
+    size = Folders(spark, str(data_dir)).size(table_path(spark, data_dir, "fact_ohlcv"))
+    return Warehouse(spark, new_folder(spark, "warehouse"), max(MIN_BUCKETS, size // BYTES_PER_BUCKET))
+
 
 def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in scratch space that stores a data folder's tickers and bars."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = scratch_warehouse(spark, data_dir)
     side_by_side(
         spark,
         lambda: warehouse.import_tables(read_tickers(spark, data_dir), read_bars(spark, data_dir)),

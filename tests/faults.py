@@ -10,14 +10,22 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barlake.sources.folders import Folders
+
 
 @contextmanager
 def stopped_in_write_to(folder: str) -> Iterator[None]:
     """Expect the block to fail in its first write to a path that contains `folder`, leaving that write half done.
 
     Of the files that the write made, the first is lost. In an overwrite, the files it replaced are gone too.
+    Where staged files are moved in, only the first arrives.
     """
-    write = DataFrameWriter.parquet
+    write, move = DataFrameWriter.parquet, Folders.move
+
+    def faulty_move(folders: Folders, source: str, target: str) -> None:
+        move(folders, source, target)
+        if folder in target:
+            raise OSError("stopped by the test")
 
     def faulty_write(writer: DataFrameWriter, path: str, **options) -> None:
         if folder not in path:
@@ -28,10 +36,28 @@ def stopped_in_write_to(folder: str) -> Iterator[None]:
             lost.unlink()
         raise OSError("stopped by the test")
 
-    with patch.object(DataFrameWriter, "parquet", faulty_write), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(DataFrameWriter, "parquet", faulty_write),
+        patch.object(Folders, "move", faulty_move),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 
 def files_in(folder: str) -> set[Path]:
     """The data files under `folder`. Spark names each anew, so equal sets mean that nothing was rewritten."""
     return set(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Make any job fail that opens a data file under `folder` within the block."""
+    contents = {path: path.read_bytes() for path in files_in(folder)}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"made-up damage, so that this is no Parquet file")
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

@@ -11,10 +11,11 @@ import pytest
 from barlake.plans import load
 from barlake.plans.weekday_loads import run_times, run_weekday_loads
 from barlake.schemas import RAW_BARS, TICKERS
+from barlake.sources.lease import Busy
 from barlake.sources.warehouse import Warehouse
 from tests.builders import at, bar, bars_frame, day, frame, raw, ticker, watchlist
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import files_in, stopped_in_write_to
+from tests.faults import files_in, stopped_in_write_to, unreadable
 
 FIRST_RUN, SECOND_RUN = at("2024-01-02 18:00"), at("2024-01-03 18:00")
 
@@ -104,6 +105,20 @@ def test_later_load_keeps_hand_kept_columns_and_stored_files(spark, warehouse):
     assert files < files_in(warehouse.bars.path)
 
 
+def test_later_load_opens_no_stored_bar(warehouse):
+    run(warehouse)
+    with unreadable(warehouse.bars.path):
+        run(warehouse, SECOND_RUN)
+    assert_same_rows(warehouse.bars.read().where("symbol = 'CHIP'").select("volume"), [(100,), (201,), (900,)])
+
+
+def test_overlapping_load_is_refused_and_writes_nothing(warehouse):
+    before = files_in(warehouse.root)
+    with warehouse.writing(), pytest.raises(Busy):
+        run(warehouse)
+    assert files_in(warehouse.root) == before
+
+
 def test_strict_load_writes_nothing(warehouse):
     before = files_in(warehouse.root)
     with pytest.raises(load.RowsRejected, match="2 landed rows"):
@@ -120,7 +135,7 @@ def test_load_in_a_new_year_extends_the_calendar(warehouse):
 
 @pytest.mark.parametrize(
     "table",
-    ["load_rejects", "load_outcomes", "_staging/dim_tickers", "dim_tickers", "_staging/fact_ohlcv", "fact_ohlcv"],
+    "load_rejects load_outcomes _staging/dim_tickers dim_tickers _staging/fact_ohlcv fact_ohlcv load_positions".split(),
 )
 def test_retry_after_a_stop_gives_the_same_warehouse(warehouse, loaded, table):
     with stopped_in_write_to(f"{warehouse.root}/{table}"):

@@ -10,10 +10,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.analytics.lookups import price_by_name
 from barlake.cli import ready_made_queries
+from barlake.defaults import RUN_DAY
 from barlake.operators.joins import join_newest_bar
 from barlake.operators.validation import flag_repeats
-from tests.builders import bars_frame, daily_bars, day
+from barlake.plans.load import check_batch, load_windows
+from barlake.schemas import RAW_BARS, RAW_PRICES, TICKERS
+from barlake.sources.inputs import read_table
+from barlake.sources.scratch import pin
+from tests.builders import bars_frame, daily_bars, day, frame, ticker, watchlist
 
 QUERIES = ready_made_queries()
 
@@ -26,29 +32,54 @@ def plan_of(rows: DataFrame) -> str:
 
 @pytest.fixture
 def hot_rows(spark, settings) -> DataFrame:
-    """Half of the rows share one key, under settings that scale a cluster's limits down to them."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    """Half of the rows share one key, and Spark may neither broadcast nor deal partitions anew."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     symbol = F.when(F.col("id") % 2 == 0, "HOT").otherwise((F.col("id") % 200).cast("string"))
     return spark.range(0, 40000, numPartitions=8).withColumns({"symbol": symbol, "on": F.lit(day("2025-01-02"))})
 
 
+def assert_hot_rows_are_split(rows: DataFrame) -> None:
+    tasks = rows.select("symbol", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    per_task = tasks.query("symbol == 'HOT'")["task"].value_counts()
+    assert per_task.sum() == 20000 and per_task.max() <= 10000
+
+
 def test_copies_of_one_key_are_split_over_tasks(hot_rows):
     flagged = flag_repeats(hot_rows, ["symbol", "on"])
     assert all(row.is_repeated for row in flagged.collect())
-    assert "skew=true" in plan_of(flagged)
+    assert_hot_rows_are_split(flagged.where("is_repeated"))
 
 
 def test_requests_for_one_symbol_and_day_are_split_over_tasks(spark, hot_rows):
     answered = join_newest_bar(hot_rows, bars_frame(spark, daily_bars("HOT", [1, 2, 3])), "on")
-    assert sum(row.close_price == 2 for row in answered.collect()) == 20000
-    assert "skew=true" in plan_of(answered)
+    assert_hot_rows_are_split(answered.where("close_price = 2"))
+
+
+def test_lookups_of_one_name_are_split_over_tasks(spark, hot_rows):
+    asked = hot_rows.selectExpr("id AS lookup_id", "symbol AS term", "CAST(on AS TIMESTAMP_NTZ) AS asked_at")
+    answered = price_by_name(asked, frame(spark, TICKERS, [ticker("HOT")]), bars_frame(spark, daily_bars("HOT", [1])))
+    assert_hot_rows_are_split(answered.where("status = 'found'"))
+
+
+def test_identical_landed_rows_are_split_over_tasks(spark, hot_rows):
+    values = {name: F.lit(1.0) for name in RAW_PRICES} | {"date": F.col("on").cast("timestamp_ntz"), "volume": F.lit(1)}
+    windows = load_windows(watchlist(spark, "HOT"), bars_frame(spark, []), RUN_DAY)
+    checked = check_batch(hot_rows.withColumns(values).to(RAW_BARS), windows, RUN_DAY, pin)
+    assert_hot_rows_are_split(checked.where("reasons = 'DUPLICATE_KEY'"))
+
+
+def test_load_scans_the_landed_rows_once_within_bounds(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    plans = []
+
+    def noting_pin(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return pin(rows)
+
+    windows = pin(load_windows(watchlist(spark, "A"), bars_frame(spark, daily_bars("A", [1])), RUN_DAY))
+    noting_pin(check_batch(read_table(spark, sample_dir, "raw_bars"), windows, RUN_DAY, noting_pin))
+    assert "".join(plans).count("raw_bars.parquet") == 1
+    assert all(f"GreaterThanOrEqual({column},2025-01-02" in plans[0] for column in ("date", "datetime"))
 
 
 @pytest.mark.parametrize(
@@ -97,7 +128,7 @@ def test_work_per_symbol_takes_one_shuffle(spark, sample_dir, name):
 
 def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     history, drawdowns = (plan_of(QUERIES[name](spark, sample_dir)) for name in ("symbol_history", "drawdowns"))
-    assert "EqualTo(symbol,ZUBTCA-USD), GreaterThanOrEqual(date," in history
+    assert "EqualTo(symbol,ZUBTCA-USD)" in history and "GreaterThanOrEqual(date," in history
     assert "struct<symbol:string,date:date,close_price:decimal(12,4)>" in drawdowns
 
 
@@ -110,3 +141,9 @@ def test_range_of_days_skips_other_years(warehouse):
     plan = plan_of(warehouse.bars.read(day("2024-07-01"), day("2025-06-30")))
     assert re.search(r"PartitionFilters: .*year#\d+ >= 2024.*year#\d+ <= 2025", plan)
     assert "GreaterThanOrEqual(date,2024-07-01)" in plan
+
+
+@pytest.mark.parametrize(("name", "first", "last"), [("symbol_history", 2024, 2025), ("cross_section", 2026, 2026)])
+def test_lookups_in_a_warehouse_skip_other_years(spark, warehouse, name, first, last):
+    plan = plan_of(QUERIES[name](spark, warehouse.root))
+    assert re.search(rf"PartitionFilters: .*year#\d+ >= {first}.*year#\d+ <= {last}", plan)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from barlake import schemas
 from barlake.operators.calendar import calendar_days
 from barlake.quality.integrity import integrity_report
+from barlake.quality.queries import warehouse_integrity
+from barlake.sources.lease import Busy
 from barlake.sources.warehouse import Warehouse
 from tests.builders import bar, bars_frame, day, frame, ticker
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import files_in, stopped_in_write_to
+from tests.faults import files_in, stopped_in_write_to, unreadable
 
 EMPTY_STAR = {"dim_tickers": 0, "dimtime": 2557, "fact_ohlcv": 0}
 
@@ -63,17 +69,68 @@ def test_stopped_rebuild_is_completed_by_the_next(spark, filled):
         filled.rebuild(discard_all_rows=True)
     filled.rebuild(discard_all_rows=True)
     assert dict(filled.row_counts().collect()) == EMPTY_STAR
-    assert spark.read.parquet(filled.bars.path).drop("year").schema == schemas.BARS
+    assert spark.read.parquet(filled.bars.path).drop("year", "bucket").schema == schemas.BARS
     assert spark.read.parquet(filled.tickers.path).schema == schemas.TICKERS
 
 
-def test_compaction_merges_one_year_and_keeps_all_rows(filled):
+def assert_files_sorted(warehouse: Warehouse) -> None:
+    for path in files_in(warehouse.bars.path):
+        keys = [tuple(row.values()) for row in pq.ParquetFile(path).read(schemas.BAR_KEY).to_pylist()]
+        assert keys == sorted(keys)
+
+
+def test_compaction_merges_scattered_years_once_and_survives_a_stop(spark, filled):
+    filled.add_bars(bars_frame(spark, [bar("A", "2025-02-28")]))
     rows, other_year = rows_of(filled.bars.read()), files_in(f"{filled.bars.path}/year=2021")
     assert len(files_in(f"{filled.bars.path}/year=2025")) > 1
-    filled.compact(2025)
+    with stopped_in_write_to(filled.bars.path):
+        filled.compact()
+    filled.compact()
     assert len(files_in(f"{filled.bars.path}/year=2025")) == 1
     assert files_in(f"{filled.bars.path}/year=2021") == other_year
     assert_same_rows(filled.bars.read(), rows)
+    assert_files_sorted(filled)
+    compacted = files_in(filled.bars.path)
+    filled.compact()
+    assert files_in(filled.bars.path) == compacted
+
+
+def test_files_stay_sorted_and_a_correction_rewrites_one_bucket(spark, tmp_path):
+    bars = [bar(f"S{number}", f"2025-01-{on:02}") for on in range(9, 0, -1) for number in range(40)]
+    Warehouse(spark, tmp_path, buckets=5).add_bars(bars_frame(spark, bars).repartition(16))
+    reopened = Warehouse(spark, tmp_path)
+    assert_files_sorted(reopened)
+    before = files_in(reopened.bars.path)
+    reopened.upsert_bars(bars_frame(spark, [bar("S7", "2025-01-04", 5), bar("S7", "2025-01-20")]))
+    assert (len(before), len(before & files_in(reopened.bars.path)), reopened.bars.read().count()) == (5, 4, 361)
+    assert_files_sorted(reopened)
+    with unreadable(reopened.bars.path):
+        assert dict(reopened.positions().collect())["S7"] == day("2025-01-20")
+
+
+def test_positions_follow_changes_made_behind_their_back(spark, filled):
+    newest = bars_frame(spark, [bar("A", "2025-04-01")])
+    filled.add_bars(newest)
+    filled.bars.replace(newest.select(schemas.BAR_KEY), newest.limit(0))
+    assert rows_of(filled.positions()) == [("A", day("2025-03-02"))]
+
+
+def test_second_writer_is_refused_until_the_first_has_ended_or_died(spark, filled):
+    with filled.writing():
+        with pytest.raises(Busy):
+            Warehouse(spark, filled.root).compact()
+        (marker,) = Path(filled.root).glob("_writers/*/alive")
+        os.utime(marker, (0, 0))
+        filled.compact()
+    filled.compact()
+
+
+def test_integrity_query_checks_the_stored_calendar(spark, filled):
+    filled.extend_calendar(day("2027-01-04"), day("2027-01-04"))
+    filled.calendar.append(calendar_days(spark, day("2025-03-01"), day("2025-03-01")))
+    filled.add_bars(bars_frame(spark, [bar("A", "2027-01-04")]))
+    report = warehouse_integrity(spark, filled.root)
+    assert rows_of(report.where("broken_rows > 0")) == [("dimtime", "DUPLICATE_KEY", 2559, 2)]
 
 
 def test_integrity_report_counts_each_breach(spark):
