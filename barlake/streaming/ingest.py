@@ -3,57 +3,86 @@
 The batch load moves a symbol's window past each bar it stores, which would lose rows that a later file brings.
 Here a window is fixed when the stream first sees the symbol, and each delivery is checked together with all
 earlier rows for the same days. So a late row is still loaded, and a bar whose day turns out to be repeated is
-taken out again. While it is in use, this job is the warehouse's only loader. After a rebuild it needs a new folder.
+taken out again. A row dated after the run day is quarantined, and loaded by the first call whose run day has reached
+it. A delivery reads only the years that it has rows for.
+
+While it is in use, this job is the warehouse's only loader. After a rebuild it needs a new folder.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from barlake.functions.dates import bar_day
 from barlake.operators.coverage import day_span
+from barlake.operators.joins import join_salted
 from barlake.plans import load
-from barlake.schemas import BAR_KEY, BOOLEAN, DATE, FIRST_DAY, RAW_BARS, STRING, TICKERS, record
+from barlake.schemas import BAR_KEY, DATE, FIRST_DAY, INT, LONG, RAW_BARS, STRING, TICKERS, record
+from barlake.sources.folders import Folders
 from barlake.sources.parallel import side_by_side
 from barlake.sources.scratch import workspace
-from barlake.sources.table import Table
+from barlake.sources.table import Table, by_year
 from barlake.sources.warehouse import Warehouse
 from barlake.streaming.deliveries import drain
 
 STARTS = record(symbol=STRING, last_loaded=DATE, start_date=DATE, ticker=TICKERS)
-DELIVERED_ROWS = record(RAW_BARS, bar_date=DATE, is_early=BOOLEAN)
+DELIVERED_ROWS = record(RAW_BARS, bar_date=DATE, delivery=INT, year=INT)
+YEAR_TOTALS = record(
+    symbol=STRING, year=INT, rows_loaded=LONG, loaded_from=DATE, loaded_through=DATE, total_volume=DecimalType(30, 0)
+)
+_YEARS = by_year("bar_date")
 
 
 def ingest(landing: DataFrame, warehouse: Warehouse, watchlist: DataFrame, run_at: datetime, folder: str) -> DataFrame:
     """Load the files that have landed since the last call; return all bars that the stream has added so far."""
-    spark, run_day = warehouse.spark, run_at.date()
-    warehouse.recover()
-    warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31))
+    spark, run_day, folders = warehouse.spark, run_at.date(), Folders(warehouse.spark, folder)
     starts = Table(spark, f"{folder}/starts", STARTS, ["symbol"])
-    unseen = watchlist.join(starts.read(), "symbol", "left_anti")
-    if not unseen.isEmpty():
-        tickers = warehouse.tickers.read().select("symbol", F.struct(*TICKERS.names).alias("ticker"))
-        starts.append(load.load_windows(unseen, warehouse.bars.read(), run_day).join(tickers, "symbol", "left"))
+    totals = Table(spark, f"{folder}/year_totals", YEAR_TOTALS, ["symbol", "year"])
+
+    def delivered() -> DataFrame:
+        return spark.read.schema(DELIVERED_ROWS).parquet(f"{folder}/rows")
 
     def apply(delivery: DataFrame, number: int) -> None:
-        dated = delivery.withColumns({"bar_date": bar_day(), "is_early": bar_day() > run_day})
-        wanted = dated.join(windows.select("symbol", "start_date"), "symbol").where("bar_date >= start_date")
-        wanted.select(DELIVERED_ROWS.names).write.parquet(f"{folder}/rows/delivery={number}", mode="overwrite")
-        delivered = spark.read.schema(DELIVERED_ROWS).parquet(f"{folder}/rows")
-        is_new = F.col("delivery") == number
-        _recheck_days(warehouse, windows, delivered.where(is_new), delivered.where(~is_new), run_at)
-
-    with workspace(spark) as pin:
+        dated = join_salted(delivery, windows.select("symbol", "start_date"), ["symbol"], spread_by=["datetime"])
+        wanted = dated.withColumn("bar_date", bar_day()).where("bar_date >= start_date")
+        writer = wanted.select(*RAW_BARS.names, "bar_date", _YEARS.of_rows()).write
+        writer.parquet(f"{folder}/rows/delivery={number}", mode="overwrite", partitionBy=_YEARS.column)
+        rows, is_new = delivered(), F.col("delivery") == number
+        _recheck_days(warehouse, windows, totals, rows.where(is_new), rows.where(~is_new), run_at)
+
+    with warehouse.writing(), workspace(spark) as pin:
+        totals.recover()
+        side_by_side(
+            spark,
+            lambda: warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31)),
+            lambda: _fix_new_starts(starts, warehouse, watchlist, run_day),
+        )
         windows = pin(starts.read().join(watchlist, "symbol").withColumn("is_due", F.col("start_date") <= run_day))
+        folders.make(f"{folder}/rows")
+        last_run_day = max(map(date.fromisoformat, folders.names(f"{folder}/run_days")), default=run_day)
+        if last_run_day > run_day:
+            raise ValueError(f"the stream has run for {last_run_day} already and can't go back to {run_day}")
+        if last_run_day < run_day:
+            come_due = delivered().where(_YEARS.spans(last_run_day + timedelta(days=1), run_day))
+            _recheck_days(warehouse, windows, totals, come_due, come_due.limit(0), run_at)
+        folders.make(f"{folder}/run_days/{run_day}")
         drain(landing, folder, apply)
     return _bars_since_start(warehouse.bars.read(), starts.read())
 
 
+def _fix_new_starts(starts: Table, warehouse: Warehouse, watchlist: DataFrame, run_day: date) -> None:
+    unseen = watchlist.join(starts.read(), "symbol", "left_anti")
+    if not unseen.isEmpty():
+        tickers = warehouse.tickers.read().select("symbol", F.struct(*TICKERS.names).alias("ticker"))
+        starts.append(load.load_windows(unseen, warehouse.positions(), run_day).join(tickers, "symbol", "left"))
+
+
 def _recheck_days(
-    warehouse: Warehouse, windows: DataFrame, new: DataFrame, earlier: DataFrame, run_at: datetime
+    warehouse: Warehouse, windows: DataFrame, totals: Table, new: DataFrame, earlier: DataFrame, run_at: datetime
 ) -> None:
     """Settle anew each symbol and day that has a `new` row, together with its `earlier` rows."""
     if not (span := day_span(new, "bar_date")):
@@ -61,21 +90,21 @@ def _recheck_days(
     run_day = run_at.date()
     with workspace(warehouse.spark) as pin:
         days = pin(new.select("symbol", "bar_date").distinct())
-        rows = new.unionByName(earlier.where(F.col("bar_date").between(*span)).join(days, days.columns, "left_semi"))
-        batch = pin(load.check_batch(rows.where(~F.col("is_early")), windows, run_day, pin))
+        rows = new.unionByName(join_salted(earlier.where(_YEARS.spans(*span)), days, days.columns, "left_semi"))
+        batch = pin(load.check_batch(rows.select(RAW_BARS.names), windows, run_day, pin))
         accepted, rejected, keys = load.accepted_bars(batch), load.rejected_rows(batch, run_day), days.toDF(*BAR_KEY)
 
         def write_rejects() -> None:
-            early = rows.where("is_early").withColumns({"reasons": F.lit("AFTER_RUN_DAY"), "run_day": F.lit(run_day)})
-            refused = rejected.union(early.select(rejected.columns))
-            warehouse.load_rejects.replace(days.withColumn("run_day", F.lit(run_day)), refused)
+            labels = {"reasons": F.lit("AFTER_RUN_DAY"), "run_day": F.lit(run_day)}
+            early = rows.where(F.col("bar_date") > run_day).withColumns(labels).select(rejected.columns)
+            warehouse.load_rejects.replace(days.withColumn("run_day", F.lit(run_day)), rejected.union(early))
 
         def write_tickers() -> None:
-            touched = windows.join(days.select("symbol").distinct(), "symbol")
-            earliest_start, _ = day_span(touched, "start_date")
-            streamed = _bars_since_start(warehouse.bars.read(earliest_start), touched)
-            standing = streamed.join(keys, BAR_KEY, "left_anti").union(accepted)
-            summary = pin(load.summarise_batch(standing.withColumn("outcome", F.lit(load.ACCEPTED)), touched))
+            years = days.select("symbol", _YEARS.of_rows()).distinct()
+            streamed = _bars_since_start(warehouse.bars.read_alongside(keys), windows)
+            standing = streamed.join(keys, BAR_KEY, "left_anti").union(accepted).withColumn("year", F.year("date"))
+            totals.replace(years, _year_totals(standing).join(years, years.columns, "left_semi"))
+            summary = pin(_summary(totals.read(), windows.join(days, "symbol", "left_semi")))
             tickers = load.merge_tickers(warehouse.tickers.read(), summary, run_at)
             with_rejects = summary.join(rejected.select("symbol").distinct(), "symbol")
             warehouse.tickers.overwrite(_restore_tickers(tickers, with_rejects))
@@ -84,6 +113,23 @@ def _recheck_days(
         warehouse.bars.replace(keys, accepted)
 
 
+def _year_totals(bars: DataFrame) -> DataFrame:
+    volume = F.sum(F.col("volume").cast("decimal(20,0)"))
+    totals = bars.groupBy("symbol", "year").agg(F.count("*"), F.min("date"), F.max("date"), volume)
+    return totals.toDF(*YEAR_TOTALS.names)
+
+
+def _summary(year_totals: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each window with the number, span and mean volume of all bars that the stream has added for it."""
+    overall = year_totals.groupBy("symbol").agg(
+        F.expr("sum(total_volume) div sum(rows_loaded)").alias("avg_volume"),
+        F.sum("rows_loaded").alias("rows_loaded"),
+        F.min("loaded_from").alias("loaded_from"),
+        F.max("loaded_through").alias("loaded_through"),
+    )
+    return windows.join(overall, "symbol", "left").fillna(0, ["rows_loaded"])
+
+
 def _bars_since_start(bars: DataFrame, starts: DataFrame) -> DataFrame:
     return bars.join(starts.select("symbol", "start_date"), "symbol").where("date >= start_date").drop("start_date")
 

@@ -12,11 +12,11 @@ from barlake.functions.prices import is_finite
 from barlake.operators.candles import fold_candles, short_bars
 from barlake.operators.coverage import newest_bars
 from barlake.operators.dedupe import keep_greatest
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 from barlake.operators.returns import priced
 from barlake.schemas import BAR_KEY, DATE, DOUBLE, LONG, PRICE, RAW_PRICES, STRING, TIME, record
 from barlake.sources.scratch import workspace
-from barlake.sources.table import Table, by_month
+from barlake.sources.table import Table, by_day, by_month
 from barlake.streaming.deliveries import drain
 
 ALERT_MOVE = Decimal("0.1")
@@ -55,14 +55,14 @@ def follow_hourly_candles(raw: DataFrame, folder: str) -> DataFrame:
     A restated bar can lower an hour's high, so a touched hour is folded again from all the bars it has had.
     """
     spark, hour = raw.sparkSession, ["symbol", "hour_start"]
-    seen = Table(spark, f"{folder}/short_bars", SHORT_BARS, period=by_month("hour_start"))
-    candles = Table(spark, f"{folder}/hourly_candles", CANDLES, hour, by_month("hour_start"))
+    seen = Table(spark, f"{folder}/short_bars", SHORT_BARS, period=by_day("hour_start"))
+    candles = Table(spark, f"{folder}/hourly_candles", CANDLES, hour, by_day("hour_start"))
     candles.recover()
 
     def apply(delivery: DataFrame, _: int) -> None:
         with workspace(spark) as pin:
             new = pin(delivery)
-            earlier = join_lookup(seen.read_alongside(new), new.select(hour).distinct(), hour, "left_semi")
+            earlier = join_salted(seen.read_alongside(new), new.select(hour).distinct(), hour, "left_semi")
             candles.upsert(pin(fold_candles(new.unionByName(earlier), F.col("hour_start"))))
             # A replay appends these rows again, which is harmless: folding counts each bar once.
             seen.append(new)
@@ -97,7 +97,7 @@ def _breaches(closes: DataFrame, bases: DataFrame) -> DataFrame:
     """An alert for each row that is too far off. A close too large to be a decimal certainly is."""
     distance = F.abs(F.col("close").try_cast("decimal(16,4)") - F.col("base_close"))
     is_far = F.coalesce(distance > F.col("base_close") * ALERT_MOVE, F.lit(True))
-    far = join_lookup(closes, bases, ["symbol"]).where((F.col("date") > F.col("base_date")) & is_far)
+    far = join_salted(closes, bases, ["symbol"]).where((F.col("date") > F.col("base_date")) & is_far)
     return far.select("symbol", "date", "base_close", "landed_at", "close", "close").toDF(*ALERTS.names)
 
 

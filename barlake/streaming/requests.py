@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.assistant.audit import OK, Policy, audit_log
-from barlake.functions.dates import day_of, hour_start
+from barlake.functions.dates import hour_start
 from barlake.operators.coverage import day_span
-from barlake.operators.joins import join_lookup
+from barlake.operators.joins import join_salted
 from barlake.schemas import LONG, STRING, TIME, record
 from barlake.sources.scratch import workspace
-from barlake.sources.table import Table, by_month
+from barlake.sources.table import Table, by_day
 from barlake.streaming.deliveries import drain
 
 SESSION_GAP_MINUTES = 30
@@ -29,9 +29,9 @@ SESSIONS = record(user_id=LONG, session_start=TIME, session_end=TIME, request_co
 def follow_verdicts(requests: DataFrame, folder: str, policy: Policy = Policy()) -> DataFrame:
     """Audit each request once, keep the refused ones, and keep each hour's count and `share` of every verdict."""
     spark = requests.sparkSession
-    verdicts = Table(spark, f"{folder}/verdicts", VERDICTS, ["request_id"], by_month("hour_start"))
-    refused = Table(spark, f"{folder}/refused_requests", REFUSED, ["request_id"], by_month("asked_at"))
-    hourly = Table(spark, f"{folder}/hourly_verdicts", HOURLY_VERDICTS, ["hour_start", "reason"])
+    verdicts = Table(spark, f"{folder}/verdicts", VERDICTS, ["request_id"], by_day("hour_start"))
+    refused = Table(spark, f"{folder}/refused_requests", REFUSED, ["request_id"], by_day("asked_at"))
+    hourly = Table(spark, f"{folder}/hourly_verdicts", HOURLY_VERDICTS, ["hour_start", "reason"], by_day("hour_start"))
     hourly.recover()
 
     def apply(delivery: DataFrame, _: int) -> None:
@@ -52,8 +52,9 @@ def follow_verdicts(requests: DataFrame, folder: str, policy: Policy = Policy())
 def follow_sessions(requests: DataFrame, folder: str) -> DataFrame:
     """Keep each known user's sessions. A late request may extend a session backwards or join two into one."""
     spark = requests.sparkSession
-    seen = Table(spark, f"{folder}/requests", REQUESTS, ["request_id"], by_month("asked_at"))
-    sessions = Table(spark, f"{folder}/sessions", SESSIONS, ["user_id", "session_start"], by_month("session_start"))
+    seen = Table(spark, f"{folder}/requests", REQUESTS, ["request_id"], by_day("asked_at"))
+    # Sessions are filed under their end, so a delivery reads none that ended before it, however long they may be.
+    sessions = Table(spark, f"{folder}/sessions", SESSIONS, ["user_id", "session_end"], by_day("session_end"))
     sessions.recover()
 
     def apply(delivery: DataFrame, _: int) -> None:
@@ -62,8 +63,7 @@ def follow_sessions(requests: DataFrame, folder: str) -> DataFrame:
             if not (new_days := day_span(new, "asked_at", margin_days=1)):
                 return
             seen.insert_missing(new)
-            recent = sessions.read().where(day_of("session_end") >= new_days[0])
-            spans = pin(_spans_to_redo(new, recent))
+            spans = pin(_spans_to_redo(new, sessions.read(new_days[0])))
             days = day_span(spans, "since", "until")
             redone = pin(sessions_of(_within(seen.read(*days), "asked_at", spans)))
             outdated = _within(sessions.read(*days), "session_start", spans).select(sessions.key)
@@ -104,4 +104,4 @@ def _spans_to_redo(new: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _within(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
-    return join_lookup(rows, spans, ["user_id"]).where(F.col(time).between(F.col("since"), F.col("until")))
+    return join_salted(rows, spans, ["user_id"]).where(F.col(time).between(F.col("since"), F.col("until")))

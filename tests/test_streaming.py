@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from barlake.streaming.feedback import follow_feedback
 from barlake.streaming.ingest import ingest
 from tests.builders import arrow_table, at, bar, bars_frame, frame, raw, request, ticker, watchlist
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.faults import files_in, stopped_in_write_to
+from tests.faults import files_in, stopped_in_write_to, unreadable
 from tests.odd_tables import write_odd_tables
 
 
@@ -106,6 +106,32 @@ def test_ingest_takes_back_bars_and_tickers_when_a_copy_lands_later(spark, wareh
     assert warehouse.load_rejects.read().count() == 4
 
 
+def test_ingest_loads_an_early_bar_on_its_day_and_opens_no_old_year(spark, warehouse, landing, state):
+    rows, watched = landing("raw_bars"), watchlist(spark, "NEW")
+    rows.land([raw("NEW", "2021-05-03", volume=10), raw("NEW", "2026-02-03", volume=20)])
+    assert ingest(rows.stream, warehouse, watched, RUN_AT, state).count() == 1
+    rows.land([raw("NEW", "2026-02-02", volume=60)])
+    with unreadable(f"{warehouse.bars.path}/year=2021"), unreadable(f"{state}/rows/delivery=0/year=2021"):
+        ingest(rows.stream, warehouse, watched, RUN_AT + timedelta(days=1), state)
+    assert_same_rows(warehouse.bars.read().select("volume"), [(10,), (20,), (60,)])
+    stored = warehouse.tickers.read().first()
+    assert (str(stored.first_date), str(stored.last_date), stored.avg_volume) == ("2021-05-03", "2026-02-03", 30)
+
+
+@pytest.mark.parametrize("job", [requests.follow_verdicts, requests.follow_sessions, prices.follow_hourly_candles])
+def test_delivery_of_one_day_leaves_the_files_of_others(landing, state, job):
+    is_prices = job is prices.follow_hourly_candles
+    log = landing("raw_bars" if is_prices else "agent_requests")
+    times = [at("2026-01-05 10:00"), at("2026-01-08 10:00"), at("2026-01-08 10:10")]
+    rows = [raw("A", None, datetime=on) if is_prices else request(n, asked_at=on) for n, on in enumerate(times)]
+    earlier_files = []
+    for delivery in (rows[:2], rows[2:]):
+        log.land(delivery)
+        assert job(log.stream, state).count() == 2
+        earlier_files.append({path for path in files_in(state) if "day=20260108" not in path.parts})
+    assert earlier_files[0] == earlier_files[1] != set()
+
+
 def test_corrections(spark, odd_dir, landing, state):
     rows, warehouse = landing("bar_corrections"), warehouse_copy(spark, odd_dir)
     job = partial(follow_corrections, rows.stream, warehouse, state)
