@@ -16,6 +16,7 @@ from barlake import schemas
 from barlake.assistant.read_only import StatementFailed, StatementRefused, run_statement
 from barlake.defaults import LOAD_TIME
 from barlake.plans.corrections import apply_corrections
+from barlake.plans.evening import run_evening
 from barlake.plans.load import RowsRejected, load_report, run_load
 from barlake.plans.repairs import repair_from_provider
 from barlake.plans.weekday_loads import run_weekday_loads
@@ -23,10 +24,11 @@ from barlake.quality.integrity import integrity_report
 from barlake.session import build_session
 from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers
+from barlake.sources.lease import Busy
 from barlake.sources.provider_files import import_files
 from barlake.sources.scratch import new_folder
 from barlake.sources.table import UnfinishedWrite
-from barlake.sources.warehouse import Warehouse
+from barlake.sources.warehouse import MIN_BUCKETS, Warehouse
 from barlake.streaming.deliveries import landing_stream
 from barlake.streaming.ingest import ingest
 
@@ -43,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = args.run(_open(spark, args) if "warehouse" in args else spark, args)
-    except (FileNotFoundError, RowsRejected, StatementRefused, StatementFailed, UnfinishedWrite) as error:
+    except (Busy, FileNotFoundError, RowsRejected, StatementRefused, StatementFailed, UnfinishedWrite) as error:
         print(error, file=sys.stderr)
         return 1
     if args.out:
@@ -66,7 +68,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _open(spark: SparkSession, args: Arguments) -> Warehouse:
     """A mistyped folder must not pass for an empty warehouse, which a load would fill with all history."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, getattr(args, "buckets", MIN_BUCKETS))
     if args.run is not _init and not Folders(spark, warehouse.root).exists(warehouse.calendar.path):
         raise FileNotFoundError(f"there is no warehouse in {warehouse.root}; create one with init")
     return warehouse
@@ -100,6 +102,14 @@ def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return load_report(warehouse, run_at).orderBy("symbol")
 
 
+def _evening(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Load, predict with the live models, and put each user's notification in the outbox."""
+    versions = warehouse.spark.read.schema(schemas.MODEL_VERSIONS).parquet(args.versions)
+    lookups = warehouse.spark.read.schema(schemas.PRICE_LOOKUPS).parquet(args.lookups)
+    run_at = datetime.combine(args.run_day, LOAD_TIME)
+    return run_evening(warehouse, _watchlist(warehouse, args), _landed(warehouse, args), versions, lookups, run_at)
+
+
 def _catch_up(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run the evening loads of a span of weekdays in order, retrying each if it fails."""
     run_weekday_loads(warehouse, _watchlist(warehouse, args), _landed(warehouse, args), args.first, args.last)
@@ -124,9 +134,9 @@ def _repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return repair_from_provider(warehouse, _landed(warehouse, args))
 
 
-def _compact(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Rewrite a year's bars into few files, each of a narrow range of symbols."""
-    warehouse.compact(args.year)
+def _compact(warehouse: Warehouse, _: Arguments) -> DataFrame:
+    """Merge the small files that loads have left in the fact table."""
+    warehouse.compact()
     return warehouse.row_counts()
 
 
@@ -180,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     landed = {"help": "the provider's rows, as Parquet"}
     downloads = {"help": "a folder with one subfolder of comma-separated files per symbol"}
 
-    command(_init).add_argument("--import-from", metavar="DATA_DIR", help="also store this folder's tickers and bars")
+    options = command(_init)
+    options.add_argument("--buckets", type=int, default=MIN_BUCKETS, help="about one per gigabyte of bars expected")
+    options.add_argument("--import-from", metavar="DATA_DIR", help="also store this folder's tickers and bars")
     command(_rebuild).add_argument("--discard-all-rows", action="store_true", required=True)
 
     options = command(_load, loads=True)
@@ -190,6 +202,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--run-day", **day)
     options.add_argument("--strict", action="store_true", help="fail, writing nothing, if any row is refused")
 
+    options = command(_evening, loads=True)
+    options.add_argument("--landed", required=True, **landed)
+    options.add_argument("--versions", required=True, help="the register of model versions, as Parquet")
+    options.add_argument("--lookups", required=True, help="the log of price lookups, as Parquet")
+    options.add_argument("--run-day", **day)
+
     options = command(_catch_up, loads=True)
     options.add_argument("--landed", required=True, **landed)
     options.add_argument("--first", **day)
@@ -202,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_correct).add_argument("--corrections", required=True, help="the corrected bars, as Parquet")
     command(_repair).add_argument("--landed", required=True, **landed)
-    command(_compact).add_argument("--year", type=int, required=True)
+    command(_compact)
     command(_check)
 
     options = command(_sql)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from barlake.functions.kernels import ship_with_tasks
 from barlake.functions.logic import all_of
 from barlake.functions.prices import is_finite
+from barlake.models.layer import Layer
 from barlake.operators.returns import priced
 from barlake.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from barlake.sources.scratch import pin
@@ -159,18 +160,5 @@ def _explain_block(version, symbols: pd.DataFrame, inputs: np.ndarray, last_clos
 
 
 def _predict(version, inputs: np.ndarray, last_close: np.ndarray) -> np.ndarray:
-    """Run the layer over one row of inputs per symbol. Its gates are stored as input, forget, candidate, output."""
-    units = len(version.output_w)
-    recurrent = version.hidden_w.reshape(4 * units, units).T
-    hidden = cell = np.zeros((len(inputs), units))
-    for step in inputs.T:
-        gates = np.outer(step, version.input_w) + hidden @ recurrent + version.gate_bias
-        admit, forget, candidate, emit = np.split(gates, 4, axis=1)
-        cell = _sigmoid(forget) * cell + _sigmoid(admit) * np.tanh(candidate)
-        hidden = _sigmoid(emit) * np.tanh(cell)
-    return last_close * np.exp(hidden @ version.output_w / PERCENT)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    """By way of tanh, which cannot overflow."""
-    return (1 + np.tanh(values / 2)) / 2
+    layer = Layer(version.input_w, version.hidden_w, version.gate_bias, version.output_w)
+    return last_close * np.exp(layer.outputs(inputs) / PERCENT)

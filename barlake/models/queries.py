@@ -10,9 +10,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.defaults import RUN_AT, RUN_DAY, TRAINING_CUTOFF
-from barlake.models import autoregression, clusters, forecasting, lstm, sentiment
+from barlake.models import autoregression, clusters, forecasting, lstm, retraining, sentiment
 from barlake.models.linear import ModelStore
 from barlake.models.versions import live_versions
+from barlake.monitoring.feedback import weekly_votes
 from barlake.sources.inputs import read_bars, read_table
 from barlake.sources.scratch import new_folder
 
@@ -49,6 +50,20 @@ def lstm_batch_scoring(
     return stored.select(lstm.SCORES.names)
 
 
+def model_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    at: datetime = RUN_AT,
+    cutoff: date = TRAINING_CUTOFF,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Retrain the live sequence models that drew too many complaints, and register the results as new versions."""
+    register = retraining.Register(spark, models_dir or new_folder(spark, "models"))
+    register.versions.insert_missing(read_table(spark, data_dir, "model_versions"))
+    votes = weekly_votes(read_table(spark, data_dir, "forecast_feedback"), read_table(spark, data_dir, "forecasts"))
+    return retraining.retrain(register, votes, read_bars(spark, data_dir), at, cutoff)
+
+
 def forecast_explanations(spark: SparkSession, data_dir: str, at: datetime = RUN_AT) -> DataFrame:
     """What each live model's latest predictions would be without each past return."""
     live = live_versions(read_table(spark, data_dir, "model_versions"), at)

@@ -16,6 +16,7 @@ from barlake.functions.dates import bar_day
 from barlake.operators.calendar import calendar_days
 from barlake.plans import load
 from barlake.plans.corrections import apply_corrections
+from barlake.plans.evening import run_evening
 from barlake.plans.landing_check import split_landed, violation_counts
 from barlake.plans.repairs import repair_from_provider
 from barlake.plans.weekday_loads import run_weekday_loads, stop_once
@@ -23,12 +24,12 @@ from barlake.schemas import BAR_KEY, FIRST_DAY, LAST_SEEDED_DAY
 from barlake.sources.inputs import read_bars, read_table, read_tickers
 from barlake.sources.provider_files import import_files
 from barlake.sources.scratch import new_folder, pin
-from barlake.sources.warehouse import Warehouse, warehouse_copy
+from barlake.sources.warehouse import Warehouse, scratch_warehouse, warehouse_copy
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, fill it and set it up again; return the calendar with the bars stored for each day."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = _empty_warehouse(spark, data_dir)
     warehouse.import_tables(read_tickers(spark, data_dir), read_bars(spark, data_dir))
     warehouse.set_up()
     return _with_daily_count(warehouse.calendar.read(), warehouse.bars.read(), F.col("date"), "stored_bars")
@@ -82,7 +83,7 @@ def daily_load_rejects(spark: SparkSession, data_dir: str, run_at: datetime = RU
 
 def history_backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Load whole histories into an empty warehouse; return what it then holds per symbol and year."""
-    warehouse = _load(_empty_warehouse(spark), data_dir, run_at)
+    warehouse = _load(_empty_warehouse(spark, data_dir), data_dir, run_at)
     years = (
         warehouse.bars.read()
         .groupBy("symbol", F.year("date").alias("year"))
@@ -150,8 +151,14 @@ def provider_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bars.read().join(repairs.select(*BAR_KEY, "finding"), BAR_KEY, "left")
 
 
-def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+def nightly_digest(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The evening run; return each user's followed symbols with their last two closes and the live predictions."""
+    names = ("watchlist", "raw_bars", "model_versions", "price_lookups")
+    return run_evening(warehouse_copy(spark, data_dir), *(read_table(spark, data_dir, name) for name in names), run_at)
+
+
+def _empty_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.set_up()
     return warehouse
 

@@ -38,7 +38,7 @@ def test_commands_in_turn(spark, data_dir, capsys):
         (["ingest", watched, *stream, "--run-day=2026-01-30"], [100, 2, 102, 102]),
         (["correct", f"--corrections={data_dir}/bar_corrections.parquet"], [50, 2, 102, 102]),
         (["repair", f"--landed={rows}"], [50, 102, 2, 102, 102]),
-        (["compact", "--year=2026"], [50, 102, 2, 102, 102]),
+        (["compact"], [50, 102, 2, 102, 102]),
         (["check"], [50, 102, 2, 102, 102]),
         (["sql", "SELECT sum(close_price) FROM fact_ohlcv LIMIT 1"], [50, 102, 2, 102, 102]),
         (["rebuild", "--discard-all-rows"], []),
