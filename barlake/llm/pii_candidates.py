@@ -34,8 +34,8 @@ OTHER_SHAPES = re.compile(
     )(?![\w-])""",
     re.VERBOSE | re.ASCII,
 )
-# Digits with no long gap between them. No shape's first digit, or its end, lies further from them than `REACH`.
-DIGIT_CLUSTER = re.compile(r"[0-9](?:[^0-9\n]{0,128}+[0-9])*+[A-Za-z_-]*+")
+# Digits with only short gaps or phone punctuation between them. Shapes are sought within `REACH` of such clusters.
+DIGIT_CLUSTER = re.compile(r"[0-9](?:[ ().-]*+[0-9]|[^0-9\n]{0,128}+[0-9])*+[A-Za-z_-]*+")
 REACH = 64
 CAPITALISED_RUN = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?: [A-ZÀ-Þ][a-zß-ÿ]++)++")
 

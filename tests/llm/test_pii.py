@@ -39,7 +39,8 @@ def plain_base_spans(text):
 
 def test_base_spans_equal_those_of_the_plain_patterns():
     draw = random.Random(0)
-    parts = [*"@.+-_ ()\n1a😀", "b.c", "255.", "256", "007.", "1.2.3.4", "4111111111111111", "+1 555 ", "0100", "x" * 70]
+    parts = [*"@.+-_ ()\n1a😀", "b.c", "255.", "256", "007.", "1.2.3.4", "4111111111111111", "+1 555 ", "0100"]
+    parts += ["x" * 70, " " * 140]
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=14))
         assert {span[:3] for span in candidates(text) if span.is_base} == set(plain_base_spans(text)), text
