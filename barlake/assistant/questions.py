@@ -38,7 +38,8 @@ class Intent:
         uses_values = [F.isnotnull(name) == (name in slots) for name in ("symbol", "day", "year")]
         uses_count = F.isnull("count") | F.lit("count" in slots)
         shows_fields = F.forall("named_fields", lambda name: name.isin(*self.form.shows))
-        return all_of([*uses_values, uses_count, shows_fields, F.col("wording").rlike(rf" (?:{self.cues})")])
+        keeps_range = (F.isnotnull("day") & _has_cue(_SINCE)) == (self.form is forms.RANGE_SINCE)
+        return all_of([*uses_values, uses_count, shows_fields, keeps_range, _has_cue(self.cues)])
 
 
 FIELD_CUES = {
@@ -48,12 +49,13 @@ FIELD_CUES = {
     "close_price": "clos|clôtur",
     "volume": "volume",
 }
+_SINCE = "since |from |after |depuis |partir "
 _PRICE = "price|prix |cours "
 _RANKING = "led |lead|top |biggest|largest|most |rank|classe|premi|plus "
 
 # The first intent that fits a question is taken.
 INTENTS = {
-    "history_since": Intent("since |from |depuis |partir ", forms.RANGE_SINCE),
+    "history_since": Intent(_SINCE, forms.RANGE_SINCE),
     "day_price": Intent("|".join([_PRICE, *FIELD_CUES.values()]), forms.BAR_OF_DAY),
     "year_summary": Intent("summar|histor|move|perform|résum|évolu", forms.MONTHLY_RANGES),
     "recent_history": Intent("histor|recent|récent|évolu", forms.LAST_BARS, count=50),
@@ -109,7 +111,7 @@ def write_statements(questions: DataFrame, tickers: DataFrame) -> DataFrame:
 
     # The last number that looks like a year is the year, and another whole number is the count.
     year = F.try_element_at(numbers(r"(?:19|20)\d\d"), F.lit(-1))
-    fields = [F.when(F.col("wording").rlike(f" (?:{cues})"), name) for name, cues in FIELD_CUES.items()]
+    fields = [F.when(_has_cue(cues), name) for name, cues in FIELD_CUES.items()]
     values = computed_once(
         named.withColumn("symbol", F.explode_outer("symbols")),
         day=F.get(numbers(r"\d{4}-\d\d-\d\d"), 0).try_cast("date"),
@@ -132,6 +134,10 @@ def write_statements(questions: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
+def _has_cue(cues: str) -> Column:
+    return F.col("wording").rlike(f" (?:{cues})")
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
