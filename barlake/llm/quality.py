@@ -27,7 +27,8 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "duplicate_lines": lambda m: 100 * m.n_dup_lines > 30 * m.n_lines,
     "bullet_list": lambda m: 100 * m.n_bullet_lines > 90 * m.n_lines,
     "teasers": lambda m: 100 * m.n_ellipsis_lines > 30 * m.n_lines,
-    "abusive": lambda m: 400 * m.n_abusive_words > m.n_words,
+    # This goes by a list of English words, and misses abuse in other words.
+    "abusive": lambda m: (m.n_abusive_words >= 2) & (200 * m.n_abusive_words > m.n_words),
 }
 
 

@@ -76,9 +76,10 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_query_agrees_with_the_labels(spark, sample_dir):
-    labelled = queries.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    rows = labelled.toArrow().to_pandas()
+    labels, docs = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("labels", "documents"))
+    rows = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").join(docs, "doc_id").toArrow().to_pandas()
     assert not rows.query("base_failed")["kept"].any()
     assert rows.query("quality == 1 and toxic == 0 and not base_failed")["kept"].mean() > 0.99
     assert rows.query("quality == 0")["kept"].mean() < 0.02
-    assert rows.query("toxic == 1")["kept"].mean() < 0.1
+    # The list of abusive words is English, so it says nothing about toxic documents in other languages.
+    assert rows.query("toxic == 1 and lang == 'en'")["kept"].mean() == 0
