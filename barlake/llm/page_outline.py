@@ -104,8 +104,7 @@ class Outline:
 
     def _end_block(self) -> None:
         if self._pending:
-            decoded = (unescape(OVERLONG_REFERENCE.sub("\ufffd", part)) if "&" in part else part for part in self._pending)
-            text, position = " ".join("".join(decoded).split()), self._open[-1][1]
+            text, position = " ".join("".join(map(_decoded, self._pending)).split()), self._open[-1][1]
             self._pending = []
             if text:
                 self.blocks.append((position, text))
@@ -142,6 +141,10 @@ def digest(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _decoded(text: str) -> str:
+    return unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _names(attributes: str) -> tuple[list[str], bool]:
     """An element's classes, id and role without their digits, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}

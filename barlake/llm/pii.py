@@ -81,14 +81,13 @@ def voted_candidates(text: Column | str) -> Column:
 
 def fit_span_model(spans: DataFrame, examples_per_pattern: int = 500) -> SpanModel:
     """Fit both models to voted candidates, one per row. The same rows give the same model."""
-    patterns = spans.groupBy("votes").count().orderBy("votes").toArrow()
-    reliabilities = estimate_reliabilities(_vote_matrix(patterns["votes"].combine_chunks()), as_numpy(patterns["count"]))
+    votes, counts = spans.groupBy("votes").count().orderBy("votes").toArrow().columns
+    reliabilities = estimate_reliabilities(_vote_matrix(votes.combine_chunks()), as_numpy(counts))
     shuffled = Window.partitionBy("kind", "votes").orderBy("draw")
     drawn = spans.withColumn("draw", F.xxhash64("start", "features"))
     sample = drawn.withColumn("place", F.row_number().over(shuffled)).where(F.col("place") <= examples_per_pattern)
-    examples = sample.select("draw", "votes", "features").toArrow().sort_by("draw")
-    evidence = pa.StructArray.from_arrays([examples[name].combine_chunks() for name in EVIDENCE_FIELDS], EVIDENCE_FIELDS)
-    return _fit_classifier(evidence, reliabilities)
+    examples = sample.select("draw", F.struct("votes", "features").alias("evidence")).toArrow().sort_by("draw")
+    return _fit_classifier(examples["evidence"].combine_chunks(), reliabilities)
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, max_rounds: int = 500) -> np.ndarray:

@@ -57,7 +57,7 @@ def test_partial_and_scattered_leaks_match_brute_force(spark, limit):
     assert_same_rows(drop_contaminated(docs, leaks).select("doc_id", "doc"), [(doc_id, "mine") for doc_id in clean])
 
 
-@pytest.mark.parametrize(("texts", "items"), [([], [(1, prose(1))]), ([prose(1)], [])], ids=["no documents", "no items"])
+@pytest.mark.parametrize(("texts", "items"), [([], [(1, prose(1))]), ([prose(1)], [])], ids=["documents", "items"])
 def test_empty_tables(spark, texts, items):
     assert find_leaks(documents(spark, texts), benchmark(spark, items)).collect() == []
 

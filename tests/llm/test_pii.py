@@ -84,7 +84,7 @@ def test_no_documents(spark):
 
 
 def test_query_keeps_base_spans_and_adds_none_to_plain_prose(spark, sample_dir):
-    texts = dict(zip(*pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     rows = queries.personal_data(spark, sample_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:

@@ -62,8 +62,8 @@ def test_templates_and_furniture_go_and_articles_stay_whole(spark):
     for n, url in enumerate(["http://blog.test/1", "http://blog.test/2", "http://alone.test", None, "???"]):
         cases.append((url, MARKED_PAGE.format(n=n, text=prose(n)), f"Title {n}\n\n{prose(n)}"))
     cases += [("http://copies.test", "<p>The one page.</p>", "The one page.")] * 50
-    for n in range(30):
-        cases.append(("http://mirror.test", MARKED_PAGE.format(n=0, text="Same.") + f"<nav>{n}</nav>", "Title 0\n\nSame."))
+    mirrored = MARKED_PAGE.format(n=0, text="Same.")
+    cases += [("http://mirror.test", f"{mirrored}<nav>{n}</nav>", "Title 0\n\nSame.") for n in range(30)]
     cases += [("http://long.test", f"<p>{prose(1, 60_000)}", prose(1, 60_000)), ("http://blog.test", None, "")]
     cases += [(None, "", ""), ("http://menu.test", "<nav>Only a menu</nav>", "")]
 
