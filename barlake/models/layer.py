@@ -63,7 +63,7 @@ class Layer(NamedTuple):
         return np.concatenate([input_w, hidden_w.ravel(), gate_bias, of_output @ last_hidden])
 
     def _steps(self, inputs: np.ndarray) -> Iterator[tuple]:
-        """For each input: the gates, the cell and hidden state before it, the squashed cell and the new hidden state."""
+        """Per input: the gates, the cell and hidden state before it, the squashed cell and the new hidden state."""
         units = len(self.output_w)
         recurrent = self.hidden_w.reshape(4 * units, units).T
         hidden = cell = np.zeros((len(inputs), units))

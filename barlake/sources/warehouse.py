@@ -17,7 +17,7 @@ from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers, table_path
 from barlake.sources.lease import sole_writer
 from barlake.sources.parallel import side_by_side
-from barlake.sources.scratch import new_folder
+from barlake.sources.scratch import new_folder, workspace
 from barlake.sources.table import Buckets, Table, by_day, by_month, by_year
 
 LOAD_REJECTS = record(schemas.RAW_BARS, bar_date=DATE, reasons=STRING, run_day=DATE)
@@ -76,10 +76,10 @@ class Warehouse:
 
     @contextmanager
     def writing(self) -> Iterator[None]:
-        """Be the only job that writes, or raise `Busy`. Whatever write a stopped job left half done is finished first."""
+        """Be the only job that writes, or raise `Busy`. A write that a stopped job left half done is finished."""
         with sole_writer(self._folders, self.root):
             logs = self.applied_corrections, self.load_outcomes, self.load_rejects
-            for table in (self._positions, self.tickers, *logs, self.bars):
+            for table in (self.tickers, *logs, self.bars):
                 table.recover()
             yield
 
@@ -130,14 +130,17 @@ class Warehouse:
         """Store bars with new keys, all or none of them."""
         had_positions = self._has_positions()
         self.bars.append_whole(bars)
-        self._record_positions(self._positions.read().union(bars.select(BAR_KEY)) if had_positions else self.bars.read())
+        if had_positions:
+            self._advance_positions(bars)
+        else:
+            self._record_positions(_latest_days(self.bars.read()))
 
     def upsert_bars(self, bars: DataFrame) -> None:
         """Store bars in place of any with their keys."""
         had_positions = self._has_positions()
         self.bars.upsert(bars)
         if had_positions:
-            self._record_positions(self._positions.read().union(bars.select(BAR_KEY)))
+            self._advance_positions(bars)
 
     def star(self) -> dict[str, DataFrame]:
         """The three tables that SQL statements may read, under the names they use."""
@@ -167,8 +170,13 @@ class Warehouse:
         markers = self._folders.names(self._positions.path)
         return "_CURRENT" in markers and "_OUTDATED" not in markers
 
-    def _record_positions(self, bars: DataFrame) -> None:
-        self._positions.overwrite(_latest_days(bars))
+    def _advance_positions(self, bars: DataFrame) -> None:
+        with workspace(self.spark) as pin:
+            self._record_positions(pin(_latest_days(self._positions.read().union(bars.select(BAR_KEY)))))
+
+    def _record_positions(self, positions: DataFrame) -> None:
+        """The marker comes last, so positions that a stop left half written are never used."""
+        positions.write.parquet(self._positions.path, mode="overwrite")
         self._folders.touch(f"{self._positions.path}/_CURRENT")
 
 

@@ -25,7 +25,8 @@ WEIGHTS = {"input_w": [0, 0, 100, 0], "hidden_w": [0] * 4, "gate_bias": [0] * 4,
 
 def version(model_id: int, name: str, number: int, deployed: str | None = "2026-01-01", **changes) -> dict:
     identity = {"model_id": model_id, "model_name": name, "version_no": number}
-    return identity | {"deployed_at": deployed and at(deployed), "lookback": 1, "units": 1, "weights": WEIGHTS} | changes
+    identity["deployed_at"] = deployed and at(deployed)
+    return identity | {"lookback": 1, "units": 1, "weights": WEIGHTS} | changes
 
 
 def test_evening_run_notifies_each_user_once_despite_stops(spark, warehouse):

@@ -91,7 +91,11 @@ EXPECTED = {
             ("NEW", None, day("2020-01-01"), True, "2020-01-01", "2026-02-03", 6 * 365 + 2 + 33),
         ],
     ),
-    "latest_bars": ("true", "symbol date close_price age_days", [("A", FRI, 10, 3), ("B", FRI, 5, 3), ("C", THU, 0, 4)]),
+    "latest_bars": (
+        "true",
+        "symbol date close_price age_days",
+        [("A", FRI, 10, 3), ("B", FRI, 5, 3), ("C", THU, 0, 4)],
+    ),
     "price_by_name": (
         "true",
         "lookup_id symbol date close_price status",
