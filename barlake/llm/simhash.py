@@ -53,7 +53,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     """
     inner, outer = max_distance // 2, (max_distance + 1) // 2
     flips = [sum(1 << bit for bit in bits) for size in range(outer + 1) for bits in combinations(range(64), size)]
-    variants = fingerprints.select("fingerprint").distinct()
+    # Going by their few bytes, Spark would leave the fingerprints to a few tasks, though each becomes many rows.
+    # It would also skip a second shuffle on the same key, hence the hash.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = fingerprints.select("fingerprint").distinct().repartition(n_tasks, F.xxhash64("fingerprint"))
     variants = variants.withColumn("flip", F.explode(F.lit(np.array(flips, np.uint64).view(np.int64))))
     # The flipped bits are shuffled in place of the fingerprint, since they compress to almost nothing.
     variants = variants.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "flip")
