@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.sources.folders import Folders
+
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
@@ -15,3 +18,8 @@ CORPUS_SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`, under its declared schema."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def has_corpus_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table `<name>.parquet`."""
+    return Folders(spark, str(data_dir)).exists(f"{data_dir}/{name}.parquet")

@@ -7,13 +7,13 @@ column of the ledger and no text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.text_measures import measures
+from barlake.llm.text_measures import ABUSIVE_WORDS, measures
 
 # When a text with measurements `m` fails each rule. A rule's bit is its place here, so new rules go at the end.
 RULES: dict[str, Callable[[Column], Column]] = {
@@ -27,7 +27,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "duplicate_lines": lambda m: 100 * m.n_dup_lines > 30 * m.n_lines,
     "bullet_list": lambda m: 100 * m.n_bullet_lines > 90 * m.n_lines,
     "teasers": lambda m: 100 * m.n_ellipsis_lines > 30 * m.n_lines,
-    # This goes by a list of English words, and misses abuse in other words.
+    # This goes by a list of words. The default one is English; `word_lists` learns more from labelled documents.
     "abusive": lambda m: (m.n_abusive_words >= 2) & (200 * m.n_abusive_words > m.n_words),
 }
 
@@ -62,12 +62,12 @@ CURRENT_POLICY = Policy(3, fatal=(*PROSE_POLICY.fatal, "abusive"), warnings=PROS
 POLICIES = (BASE_POLICY, PROSE_POLICY, CURRENT_POLICY)
 
 
-def write_ledger(docs: DataFrame, path: str) -> DataFrame:
+def write_ledger(docs: DataFrame, path: str, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> DataFrame:
     """Store `doc_id`, the measurements and `failure_bits` of every row in the new folder `path`, and return them.
 
     A null or empty text measures 0 throughout and is too short. Repeated rows and null ids get entries like others.
     """
-    measured = docs.select("doc_id", measures("text").alias("measured"))
+    measured = docs.select("doc_id", measures("text", abusive_words).alias("measured"))
     ledger = measured.select("doc_id", "measured.*", _failure_bits(F.col("measured")).alias("failure_bits"))
     ledger.write.parquet(path)
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
@@ -81,9 +81,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns(verdict)
 
 
-def drop_low_quality(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, abusive_words: Sequence[str] = ABUSIVE_WORDS
+) -> DataFrame:
     """The rows that `policy` keeps. Each row's bits are judged beside its text, so nothing is shuffled."""
-    return docs.where(policy.keeps(_failure_bits(measures("text"))))
+    return docs.where(policy.keeps(_failure_bits(measures("text", abusive_words))))
 
 
 def ablations(ledger: DataFrame, policies: Iterable[Policy] = POLICIES) -> DataFrame:

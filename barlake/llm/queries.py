@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm import quality
 from barlake.llm.decontamination import contamination_report, find_leaks
-from barlake.llm.inputs import read_corpus_table
+from barlake.llm.inputs import has_corpus_table, read_corpus_table
 from barlake.llm.licences import scan_licences
 from barlake.llm.line_dedup import drop_repeated_lines
 from barlake.llm.mixing import in_turn, plan_mix
@@ -18,7 +18,9 @@ from barlake.llm.pii import find_personal_data
 from barlake.llm.pii_candidates import BASE_KINDS
 from barlake.llm.simhash import near_duplicate_groups
 from barlake.llm.style_tree import extract_main_text
+from barlake.llm.text_measures import ABUSIVE_WORDS
 from barlake.llm.token_files import read_token_files, write_token_files
+from barlake.llm.word_lists import learn_abusive_words
 from barlake.operators.joins import join_salted
 from barlake.sources.scratch import new_folder
 
@@ -108,5 +110,14 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def abusive_words_of(spark: SparkSession, data_dir: str) -> list[str]:
+    """The default abusive words, and those that the folder's labelled documents teach, if it has `labels`."""
+    if not has_corpus_table(spark, data_dir, "labels"):
+        return ABUSIVE_WORDS
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return sorted({*ABUSIVE_WORDS, *learn_abusive_words(docs, labels)})
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.write_ledger(read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "ledger"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.write_ledger(docs, new_folder(spark, "ledger"), abusive_words_of(spark, data_dir))

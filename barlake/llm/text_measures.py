@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ MEASURES = {
     "n_lettered_words": "words with a letter",
     "n_upper_words": "words whose letters are all capitals",
     "n_stop_words": "words in STOP_WORDS",
-    "n_abusive_words": "words in ABUSIVE_WORDS",
+    "n_abusive_words": "words in the given list of abusive ones",
     "n_lines": "lines with a word",
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_bullet_lines": "lines that start with a bullet",
@@ -45,27 +46,41 @@ ABUSIVE_WORDS = """
 """.split()
 
 
-def measures(text: Column | str) -> Column:
+def measures(text: Column | str, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> Column:
     """A struct of all `MEASURES` of the whole text; all 0 for null."""
-    return text_function(_measure, ", ".join(f"{name} bigint" for name in MEASURES))(text)
 
+    def measure(texts: pa.Array) -> pa.Array:
+        counts = _word_measures(texts, abusive_words) | _line_measures(texts)
+        return pa.StructArray.from_arrays([counts[name] for name in MEASURES], list(MEASURES))
 
-def _measure(texts: pa.Array) -> pa.Array:
-    counts = _word_measures(texts) | _line_measures(texts)
-    return pa.StructArray.from_arrays([counts[name] for name in MEASURES], list(MEASURES))
+    return text_function(measure, ", ".join(f"{name} bigint" for name in MEASURES))(text)
 
 
-def _word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
+def bare_words(text: Column | str) -> Column:
+    """The words as the word lists hold them: A-Z lower-cased, and no ASCII punctuation at the ends."""
+
+    def list_words(texts: pa.Array) -> pa.Array:
+        words, offsets = words_of(texts)
+        return pa.ListArray.from_arrays(offsets, _bare(words))
+
+    return text_function(list_words, "array<string>")(text)
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.ascii_trim(pc.ascii_lower(words), string.punctuation)
+
+
+def _word_measures(texts: pa.Array, abusive_words: Sequence[str]) -> dict[str, np.ndarray]:
     words, offsets = words_of(texts)
     ids, distinct = _numbered(words)
-    bare = pc.ascii_trim(pc.ascii_lower(distinct), string.punctuation)
+    bare = _bare(distinct)
     of_distinct_word = {
         "word_chars": pc.utf8_length(distinct),
         "n_symbols": pc.count_substring_regex(distinct, "[#*$%&|<>]"),
         "n_lettered_words": pc.match_substring_regex(distinct, r"\pL"),
         "n_upper_words": pc.utf8_is_upper(distinct),
         "n_stop_words": pc.is_in(bare, pa.array(STOP_WORDS)),
-        "n_abusive_words": pc.is_in(bare, pa.array(ABUSIVE_WORDS)),
+        "n_abusive_words": pc.is_in(bare, pa.array(abusive_words, pa.string())),
     }
     counts = {name: run_totals(as_numpy(values)[ids], offsets) for name, values in of_distinct_word.items()}
     repeated = _in_repeated_window(ids, len(distinct), run_numbers(offsets))

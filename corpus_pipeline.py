@@ -12,14 +12,14 @@ from barlake.llm.decontamination import drop_contaminated, find_leaks
 from barlake.llm.inputs import read_corpus_table
 from barlake.llm.mixing import plan_mix
 from barlake.llm.quality import drop_low_quality
-from barlake.llm.queries import SOURCE_WEIGHTS, token_round_trip
+from barlake.llm.queries import SOURCE_WEIGHTS, abusive_words_of, token_round_trip
 from barlake.llm.simhash import drop_near_duplicates
 from barlake.sources.scratch import new_folder, pin, workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the current quality policy accepts; null and empty texts go."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, abusive_words=abusive_words_of(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,5 +81,5 @@ def test_query_agrees_with_the_labels(spark, sample_dir):
     assert not rows.query("base_failed")["kept"].any()
     assert rows.query("quality == 1 and toxic == 0 and not base_failed")["kept"].mean() > 0.99
     assert rows.query("quality == 0")["kept"].mean() < 0.02
-    # The list of abusive words is English, so it says nothing about toxic documents in other languages.
+    # This folder has too few toxic documents in other languages to learn their words from.
     assert rows.query("toxic == 1 and lang == 'en'")["kept"].mean() == 0
