@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +24,15 @@ def is_incomplete(prices: Iterable[str]) -> Column:
 
 
 def to_price(value: Column) -> Column:
-    """Round to the four places that are stored, halves away from zero. Null if the value doesn't fit."""
-    return value.try_cast(PRICE)
+    """Round a double to the four places that are stored, halves away from zero. Null if the value doesn't fit.
+
+    Spark's cast prints the double and parses the digits. Only a value next to a half needs that to round rightly.
+    """
+    scaled = value * 10**PRICE.scale
+    units = F.rint(scaled)
+    is_clear = (F.abs(scaled - units) < 0.499) & (F.abs(units) < 10**PRICE.precision)
+    rounded = units.try_cast("bigint") * Decimal(1).scaleb(-PRICE.scale)
+    return F.when(is_clear, rounded.try_cast(PRICE)).otherwise(value.try_cast(PRICE))
 
 
 def volatility() -> Column:

@@ -1,0 +1,25 @@
+"""Rounding prices to the places that are stored."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from barlake.functions.prices import to_price
+from barlake.schemas import PRICE
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_rounding_equals_the_cast_at_every_magnitude_and_around_halves(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    units = 10 ** np.random.default_rng(0).uniform(-1, 12.2, 20_000)
+    halves = [(np.floor(units) + 0.5 + offset) / 1e4 for offset in (0, -0.0011, 0.0011)]
+    neighbours = [np.nextafter(halves[0], towards) for towards in (0, math.inf)]
+    limits = [0.0, 5e-324, 99999999.99994, 99999999.99996, 1e8, 1e15, 1.7e308, math.inf, math.nan]
+    values = np.concatenate([units / 1e4, *halves, *neighbours, limits])
+    rows, value = spark.createDataFrame(pa.table({"value": [*values, *-values, None]})), F.col("value")
+    assert rows.repartition(4).where(~to_price(value).eqNullSafe(value.try_cast(PRICE))).take(3) == []
