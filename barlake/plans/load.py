@@ -1,6 +1,6 @@
 """The incremental load: bring every watched symbol up to the run day, all symbols in one plan.
 
-A symbol's position is its latest stored bar, so bars are written last and as a whole. A run that stops earlier
+A symbol's position is its latest stored bar, so bars are stored last and as a whole. A run that stops earlier
 has moved no position and its retry repeats it exactly; one that stops later is completed by the retry.
 """
 
@@ -82,19 +82,25 @@ def load_as_writer(
 
         def write_summaries() -> None:
             summary = pin(summarise_batch(batch, windows).withColumn("run_at", wall_clock(run_at)))
-            warehouse.load_outcomes.upsert(_outcomes_to_record(summary, warehouse.load_outcomes.read(run_day, run_day)))
+            outcomes, tickers = warehouse.load_outcomes, warehouse.tickers
+            steps = [lambda: outcomes.upsert(_outcomes_to_record(summary, outcomes.read(run_day, run_day)))]
             if accepted:
-                warehouse.tickers.overwrite(merge_tickers(warehouse.tickers.read(), summary, run_at))
+                steps.append(lambda: tickers.overwrite(merge_tickers(tickers.read(), summary, run_at)))
+            side_by_side(warehouse.spark, *steps)
+
+        def write_all_but_bars() -> None:
+            side_by_side(
+                warehouse.spark,
+                write_summaries,
+                lambda: warehouse.load_rejects.insert_missing(rejected_rows(batch, run_day)),
+                lambda: warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31)),
+            )
+            on_step(run_at, TICKERS_WRITTEN)
 
-        side_by_side(
-            warehouse.spark,
-            write_summaries,
-            lambda: warehouse.load_rejects.insert_missing(rejected_rows(batch, run_day)),
-            lambda: warehouse.extend_calendar(FIRST_DAY, date(run_day.year, 12, 31)),
-        )
-        on_step(run_at, TICKERS_WRITTEN)
         if accepted:
-            warehouse.add_bars(accepted_bars(batch))
+            warehouse.add_bars(accepted_bars(batch), after=[write_all_but_bars])
+        else:
+            write_all_but_bars()
         on_step(run_at, BARS_WRITTEN)
 
 

@@ -8,8 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Step = Callable[[], object]
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+
+def side_by_side(spark: SparkSession, *steps: Step) -> None:
     """Run the steps at once, in the caller's job group. A failure is raised only when all of them have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

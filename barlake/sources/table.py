@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from barlake.functions.dates import literal_day
 from barlake.schemas import FIRST_DAY, INT, record
 from barlake.sources.folders import Folders
+from barlake.sources.parallel import Step, side_by_side
 
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
@@ -144,9 +145,12 @@ class Table:
         self.before_change()
         self._write(self._arranged(rows), self.path)
 
-    def append_whole(self, rows: DataFrame) -> None:
-        """Add rows with new keys such that, once recovered, a stop has left all of them stored or none."""
-        self._stage_and_publish(self._arranged(rows), "append")
+    def append_whole(self, rows: DataFrame, after: Sequence[Step] = ()) -> None:
+        """Add rows with new keys such that, once recovered, a stop has left all of them stored or none.
+
+        The steps in `after` run while the rows are staged, and no row is stored unless all of them succeed.
+        """
+        self._stage_and_publish(self._arranged(rows), "append", after=after)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows that aren't stored yet; stored rows win. Repeating the call completes a stopped one."""
@@ -277,9 +281,11 @@ class Table:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(folder, mode=mode, partitionBy=self._partition_columns)
 
-    def _stage_and_publish(self, rows: DataFrame, mode: str, partitions: Iterable[Partition] = ()) -> None:
+    def _stage_and_publish(
+        self, rows: DataFrame, mode: str, partitions: Iterable[Partition] = (), after: Sequence[Step] = ()
+    ) -> None:
         with self._folders.temporary(self._staging, mode, keep_if=self._is_unfinished) as stage:
-            self._write(rows, stage)
+            side_by_side(self.spark, lambda: self._write(rows, stage), *after)
             for partition in partitions:
                 self._folders.make(self._folder(stage, partition))
             self._folders.touch(f"{stage}/{_READY}")

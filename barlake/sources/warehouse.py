@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
@@ -16,7 +16,7 @@ from barlake.schemas import BAR_KEY, DATE, FIRST_DAY, LAST_SEEDED_DAY, LONG, STR
 from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers, table_path
 from barlake.sources.lease import sole_writer
-from barlake.sources.parallel import side_by_side
+from barlake.sources.parallel import Step, side_by_side
 from barlake.sources.scratch import new_folder, workspace
 from barlake.sources.table import Buckets, Table, by_day, by_month, by_year
 
@@ -126,10 +126,10 @@ class Warehouse:
         """
         return self._positions.read() if self._has_positions() else _latest_days(self.bars.read())
 
-    def add_bars(self, bars: DataFrame) -> None:
-        """Store bars with new keys, all or none of them."""
+    def add_bars(self, bars: DataFrame, after: Sequence[Step] = ()) -> None:
+        """Store bars with new keys, all or none of them, once the steps in `after` have run beside their staging."""
         had_positions = self._has_positions()
-        self.bars.append_whole(bars)
+        self.bars.append_whole(bars, after)
         if had_positions:
             self._advance_positions(bars)
         else:

@@ -140,6 +140,8 @@ def test_load_in_a_new_year_extends_the_calendar(warehouse):
 def test_retry_after_a_stop_gives_the_same_warehouse(warehouse, loaded, table):
     with stopped_in_write_to(f"{warehouse.root}/{table}"):
         run(warehouse)
+    if table not in ("fact_ohlcv", "load_positions"):
+        assert warehouse.bars.read().isEmpty()
     run(warehouse)
     assert contents(warehouse) == contents(loaded)
 
