@@ -20,7 +20,7 @@ from barlake.models.sentiment import classify_remarks
 from barlake.models.versions import live_versions
 from barlake.schemas import FEEDBACK, MODEL_VERSIONS
 from barlake.sources.inputs import read_bars
-from tests.builders import at, bars_frame, daily_bars, day, frame
+from tests.builders import at, bar, bars_frame, daily_bars, day, frame
 from tests.compare import assert_same_rows, rows_of
 
 RUN_DAY = day("2025-01-09")
@@ -225,3 +225,13 @@ def test_sentiment_learns_negation_emoji_and_unspaced_scripts(spark):
 
     one_sided = classify_remarks(feedback.where("rating IS NULL OR rating < 3"), day("2025-12-01"))
     assert {row.predicted_label for row in one_sided.collect()} == {"negative"}
+
+
+def test_forecasts_have_no_ceiling(spark, tmp_path):
+    random, cutoff = np.random.default_rng(0), day("2025-03-12")
+    closes = np.exp(np.cumsum(random.uniform(0.18, 0.22, 80)))
+    rising = zip(daily_bars("A", closes), closes * random.uniform(1.8, 1.9, 80))
+    bars = bars_frame(spark, [bar("A", row["date"], row["close_price"], high_price=high) for row, high in rising])
+    predicted = forecast_next_close(bars, cutoff, ModelStore(spark, str(tmp_path)), input_limit=1.0)
+    assert min(row.predicted_close / float(row.close_price) for row in predicted.collect()) > 1.15
+    assert min(row.predicted_volatility for row in forecast_volatility(bars, cutoff, input_limit=1.0).collect()) > 0.7
