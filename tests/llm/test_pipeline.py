@@ -43,3 +43,12 @@ def test_whole_run_without_documents(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, data_dir)
     assert (result.columns, result.collect()) == (["doc_id", "start", "n_tokens", "ids_crc32"], [])
+
+
+def test_quality_stage_learns_abuse_from_the_labels(spark, data_dir):
+    docs = documents(spark, [prose(doc_id) + " grumbok, grumbok!" * (doc_id < 6) for doc_id in range(40)])
+    labels = [(doc_id, int(doc_id < 6)) for doc_id in range(1, 40)]
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{data_dir}/labels.parquet")
+    kept = corpus_pipeline.filter_by_quality(spark, docs, data_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(6, 40))
