@@ -24,7 +24,7 @@ from barlake.quality.integrity import integrity_report
 from barlake.session import build_session
 from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers
-from barlake.sources.lease import Busy
+from barlake.sources.lease import Busy, LeaseLost
 from barlake.sources.provider_files import import_files
 from barlake.sources.scratch import new_folder
 from barlake.sources.table import UnfinishedWrite
@@ -45,7 +45,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = args.run(_open(spark, args) if "warehouse" in args else spark, args)
-    except (Busy, FileNotFoundError, RowsRejected, StatementRefused, StatementFailed, UnfinishedWrite) as error:
+    except (
+        Busy, FileNotFoundError, LeaseLost, RowsRejected, StatementRefused, StatementFailed, UnfinishedWrite
+    ) as error:
         print(error, file=sys.stderr)
         return 1
     if args.out:

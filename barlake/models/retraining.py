@@ -43,7 +43,7 @@ def retrain(register: Register, weekly_votes: DataFrame, bars: DataFrame, at: da
     Later ones, up to the day before `at`, test it. A version without a valid shape or without examples is passed over.
     """
     spark = bars.sparkSession
-    with sole_writer(Folders(spark, register.root), register.root), workspace(spark) as pin:
+    with sole_writer(Folders(spark, register.root), register.root) as lease, workspace(spark) as pin:
         series = pin(training.input_series(bars.where(F.col("date") < at.date()), cutoff))
         has_examples = F.col("lookback").between(1, series.agg(F.max("n_training") - 1).scalar())
         called_for = weekly_votes.where(F.col("needs_retraining") & (F.col("week_start") < at.date()))
@@ -51,12 +51,14 @@ def retrain(register: Register, weekly_votes: DataFrame, bars: DataFrame, at: da
         due = pin(live.join(called_for, "model_id", "left_semi").where(has_examples & (F.col("units") > 0)))
         if not due.isEmpty():
             blocks = training.in_blocks(series)
+            lease.confirm()
             successors = pin(_reserve_successors(register, due, cutoff))
             if untrained := successors.join(register.versions.read(), "model_id", "left_anti").collect():
                 start = {row.model_id: training.Model(row.lookback, Layer.untrained(row.units)) for row in untrained}
                 trained = training.train(blocks, start).items()
                 rows = [{"model_id": key, "weights": model.layer._asdict()} for key, model in trained]
                 weights = spark.createDataFrame(pa.Table.from_pylist(rows))
+                lease.confirm()
                 register.versions.append(successors.join(weights, "model_id").to(MODEL_VERSIONS))
             stored = register.versions.read().join(successors, "model_id", "left_semi").collect()
             models = {row.model_id: training.Model(row.lookback, Layer(*map(np.array, row.weights))) for row in stored}

@@ -2,6 +2,9 @@
 
 A writer leaves a marker of its own and then looks for others, so of two that start together at most one goes on. It
 renews the marker while it works. That of a writer which died stops counting once it is `LEASE_SECONDS` old.
+
+A writer that only stalled for so long may have been overtaken, so it confirms its lease before each change. A change
+that is already under way is not stopped.
 """
 
 from __future__ import annotations
@@ -19,24 +22,55 @@ class Busy(RuntimeError):
     """Another job is writing; this one has changed nothing."""
 
 
+class LeaseLost(RuntimeError):
+    """This job stalled until others could write, so what it has read may be out of date. Run it again."""
+
+
+class Lease:
+    """A writer's marker. Once it has gone `LEASE_SECONDS` without renewal, by the storage's clock, it stays lost."""
+
+    def __init__(self, folders: Folders, marker: str) -> None:
+        self._folders, self._marker = folders, marker
+        self._lock, self._is_lost = threading.Lock(), False
+        folders.touch(marker)
+
+    def renewed_at(self) -> float:
+        """When the marker was last written."""
+        (seconds,) = self._folders.modification_times(self._marker)
+        return seconds
+
+    def renew(self) -> bool:
+        """Extend the lease, and tell whether it has been held without a gap."""
+        with self._lock:
+            if not self._is_lost:
+                before = self.renewed_at()
+                self._folders.touch(self._marker)
+                self._is_lost = self.renewed_at() - before >= LEASE_SECONDS
+            return not self._is_lost
+
+    def confirm(self) -> None:
+        """Raise `LeaseLost` unless it is still safe to write."""
+        if not self.renew():
+            raise LeaseLost(f"{self._marker} was not renewed for {LEASE_SECONDS} seconds; run the job again")
+
+
 @contextmanager
-def sole_writer(folders: Folders, root: str) -> Iterator[None]:
+def sole_writer(folders: Folders, root: str) -> Iterator[Lease]:
     """Keep other writers out of `root` until the block ends. Raises `Busy` if one is at work."""
     with folders.temporary(f"{root}/_writers", "writer") as own:
-        marker, ended = f"{own}/alive", threading.Event()
-        folders.touch(marker)
-        (now,) = folders.modification_times(marker)
+        lease, ended = Lease(folders, f"{own}/alive"), threading.Event()
+        now = lease.renewed_at()
         if sum(now - renewed < LEASE_SECONDS for renewed in folders.modification_times(f"{root}/_writers/*/alive")) > 1:
             raise Busy(f"another job is writing to {root}, or died less than {LEASE_SECONDS} seconds ago")
 
         def keep_alive() -> None:
             while not ended.wait(LEASE_SECONDS / 6):
-                folders.touch(marker)
+                lease.renew()
 
         renewal = threading.Thread(target=keep_alive, daemon=True)
         renewal.start()
         try:
-            yield
+            yield lease
         finally:
             ended.set()
             renewal.join()

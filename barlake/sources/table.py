@@ -99,7 +99,7 @@ class Table:
     """A Parquet folder with a declared schema.
 
     `key` identifies a row and must determine its partition; without a key the table keeps repeated rows.
-    `before_change` is called ahead of every change to the stored rows.
+    `before_change` is called ahead of every change to the stored rows, and can refuse it by raising.
     """
 
     spark: SparkSession
@@ -196,6 +196,7 @@ class Table:
     def recover(self) -> None:
         """Finish a write that was staged in full but stopped while it was published."""
         for stage in self._unfinished():
+            self.before_change()
             self._publish(stage)
 
     @cached_property
@@ -288,11 +289,11 @@ class Table:
             side_by_side(self.spark, lambda: self._write(rows, stage), *after)
             for partition in partitions:
                 self._folders.make(self._folder(stage, partition))
+            self.before_change()
             self._folders.touch(f"{stage}/{_READY}")
             self._publish(stage)
 
     def _publish(self, stage: str) -> None:
-        self.before_change()
         files = {folder: self._data_names(stage + folder) for folder in self._partition_folders(stage)}
         if stage.rpartition("/")[2].startswith("append"):
             for folder, names in files.items():

@@ -15,7 +15,7 @@ from barlake.operators.calendar import calendar_days
 from barlake.schemas import BAR_KEY, DATE, FIRST_DAY, LAST_SEEDED_DAY, LONG, STRING, TIME, record
 from barlake.sources.folders import Folders
 from barlake.sources.inputs import read_bars, read_tickers, table_path
-from barlake.sources.lease import sole_writer
+from barlake.sources.lease import Lease, sole_writer
 from barlake.sources.parallel import Step, side_by_side
 from barlake.sources.scratch import new_folder, workspace
 from barlake.sources.table import Buckets, Table, by_day, by_month, by_year
@@ -57,27 +57,28 @@ class Warehouse:
         self._folders = Folders(spark, root)
         fixed = [name for name in self._folders.names(root) if name.startswith(_BUCKETS_MARKER)]
         by_symbol = Buckets("symbol", int(fixed[0].removeprefix(_BUCKETS_MARKER)) if fixed else buckets)
-        self._positions = Table(spark, f"{root}/load_positions", POSITIONS)
-        self.tickers = Table(spark, f"{root}/dim_tickers", schemas.TICKERS, ["symbol"])
-        self.calendar = Table(spark, f"{root}/dimtime", schemas.CALENDAR, ["date"])
+        self._lease: Lease | None = None
+        table = partial(Table, spark, before_change=self._confirm_lease)
+        self._positions = table(f"{root}/load_positions", POSITIONS)
+        self.tickers = table(f"{root}/dim_tickers", schemas.TICKERS, ["symbol"])
+        self.calendar = table(f"{root}/dimtime", schemas.CALENDAR, ["date"])
         self.bars = Table(
             spark, f"{root}/fact_ohlcv", schemas.BARS, BAR_KEY, by_year("date"), by_symbol, self._before_bars_change
         )
-        self.load_rejects = Table(spark, f"{root}/load_rejects", LOAD_REJECTS, period=by_day("run_day"))
-        self.load_outcomes = Table(
-            spark, f"{root}/load_outcomes", LOAD_OUTCOMES, ["run_at", "symbol"], by_day("run_at")
-        )
-        self.applied_corrections = Table(
-            spark, f"{root}/applied_corrections", APPLIED_CORRECTIONS, BAR_KEY, by_year("date")
-        )
-        self.correction_rejects = Table(
-            spark, f"{root}/correction_rejects", CORRECTION_REJECTS, ["correction_id"], by_month("issued_at")
+        self.load_rejects = table(f"{root}/load_rejects", LOAD_REJECTS, period=by_day("run_day"))
+        self.load_outcomes = table(f"{root}/load_outcomes", LOAD_OUTCOMES, ["run_at", "symbol"], by_day("run_at"))
+        self.applied_corrections = table(f"{root}/applied_corrections", APPLIED_CORRECTIONS, BAR_KEY, by_year("date"))
+        self.correction_rejects = table(
+            f"{root}/correction_rejects", CORRECTION_REJECTS, ["correction_id"], by_month("issued_at")
         )
 
     @contextmanager
     def writing(self) -> Iterator[None]:
-        """Be the only job that writes, or raise `Busy`. A write that a stopped job left half done is finished."""
-        with sole_writer(self._folders, self.root):
+        """Be the only job that writes, or raise `Busy`. A write that a stopped job left half done is finished.
+
+        If this job stalls until its lease runs out, its next change raises `LeaseLost`.
+        """
+        with self._leased():
             logs = self.applied_corrections, self.load_outcomes, self.load_rejects
             for table in (self.tickers, *logs, self.bars):
                 table.recover()
@@ -95,7 +96,7 @@ class Warehouse:
         """
         if not discard_all_rows:
             raise ValueError("a rebuild discards every ticker and bar; pass discard_all_rows=True to ask for it")
-        with sole_writer(self._folders, self.root):
+        with self._leased():
             # Bars go first, so that a stop never leaves a bar without its ticker or day.
             for table in (self.bars, self.applied_corrections, self.load_outcomes, self.tickers, self.calendar):
                 table.clear()
@@ -154,6 +155,19 @@ class Warehouse:
         ]
         return reduce(DataFrame.union, counts)
 
+    @contextmanager
+    def _leased(self) -> Iterator[None]:
+        with sole_writer(self._folders, self.root) as lease:
+            earlier, self._lease = self._lease, lease
+            try:
+                yield
+            finally:
+                self._lease = earlier
+
+    def _confirm_lease(self) -> None:
+        if self._lease:
+            self._lease.confirm()
+
     def _create_star(self) -> None:
         seed_calendar = partial(self.extend_calendar, FIRST_DAY, LAST_SEEDED_DAY)
         side_by_side(self.spark, self.tickers.create, self.bars.create, seed_calendar, self._fix_buckets)
@@ -162,6 +176,7 @@ class Warehouse:
         self._folders.touch(f"{self.root}/{_BUCKETS_MARKER}{self.bars.buckets.count}")
 
     def _before_bars_change(self) -> None:
+        self._confirm_lease()
         self._fix_buckets()
         if self._has_positions():
             self._folders.touch(f"{self._positions.path}/_OUTDATED")
@@ -176,6 +191,7 @@ class Warehouse:
 
     def _record_positions(self, positions: DataFrame) -> None:
         """The marker comes last, so positions that a stop left half written are never used."""
+        self._confirm_lease()
         positions.write.parquet(self._positions.path, mode="overwrite")
         self._folders.touch(f"{self._positions.path}/_CURRENT")
 

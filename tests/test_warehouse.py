@@ -12,7 +12,7 @@ from barlake import schemas
 from barlake.operators.calendar import calendar_days
 from barlake.quality.integrity import integrity_report
 from barlake.quality.queries import warehouse_integrity
-from barlake.sources.lease import Busy
+from barlake.sources.lease import Busy, LeaseLost
 from barlake.sources.warehouse import Warehouse
 from tests.builders import bar, bars_frame, day, frame, ticker
 from tests.compare import assert_same_rows, rows_of
@@ -125,6 +125,21 @@ def test_second_writer_is_refused_until_the_first_has_ended_or_died(spark, fille
     filled.compact()
 
 
+def test_stalled_writer_changes_nothing_after_it_was_overtaken(spark, filled):
+    new_bar, other = bars_frame(spark, [bar("A", "2025-03-03")]), Warehouse(spark, filled.root)
+    with filled.writing():
+        (marker,) = Path(filled.root).glob("_writers/*/alive")
+        os.utime(marker, (0, 0))
+        with other.writing():
+            other.add_bars(new_bar)
+        with pytest.raises(LeaseLost):
+            filled.add_bars(new_bar)
+        with pytest.raises(LeaseLost):
+            filled.tickers.upsert(frame(spark, schemas.TICKERS, [ticker("B")]))
+    with filled.writing():
+        assert (filled.bars.read().count(), filled.tickers.read().count()) == (4, 1)
+
+
 def test_integrity_query_checks_the_stored_calendar(spark, filled):
     filled.extend_calendar(day("2027-01-04"), day("2027-01-04"))
     filled.calendar.append(calendar_days(spark, day("2025-03-01"), day("2025-03-01")))
