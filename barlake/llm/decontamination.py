@@ -10,13 +10,16 @@ partitioned by size, in powers of two, and each partition gets its own search pa
 
 A contained item then shares at least `SURE_HITS` values with the document's sketch, so none is missed. Candidates are
 verified on the shingles themselves. Only column expressions and joins are used.
+
+Benchmarks repeat themselves, so items with the same words are searched for once, and stock phrases, such as a shared
+instruction, enter a sketch only after the item's own shingles. Any k of its shingles keep the guarantee.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.columns import computed_once, unused_name
@@ -24,6 +27,8 @@ from barlake.operators.joins import join_salted
 from barlake.sources.scratch import Pin, pin, workspace
 
 SURE_HITS = 3
+# A shingle that more items than this hold is a stock phrase.
+STOCK_ITEMS = 16
 
 
 def find_leaks(
@@ -32,20 +37,25 @@ def find_leaks(
     shingle_words: int = 5,
     threshold: float = 0.8,
     max_broadcast_hashes: int = 2_000_000,
+    shingles_per_check: int = 100_000,
 ) -> DataFrame:
     """Each `doc_id`, `text_hash` and `item_id` whose `containment` is at least `threshold`.
 
     Words are lower-cased runs of letters and digits. An item with fewer than `shingle_words` of them must occur as a
     whole phrase. Null texts and texts without words match nothing. Null ids are reported as null; repeated rows give
     one row. Up to `max_broadcast_hashes` the items' sketches are broadcast, and beyond that joined by a salted shuffle.
+    A document's candidates are all verified, in batches of about `shingles_per_check` shingles.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(_identity().alias("doc"), "text")
     with workspace(docs.sparkSession) as hold:
-        items = hold(_sketched_items(benchmark, shingle_words, threshold))
+        items = hold(sketch_items(benchmark, shingle_words, threshold, hold))
         candidates = hold(_candidates(texts, items, max_broadcast_hashes, hold))
-        return pin(_verified(texts, candidates, items))
+        contained = hold(_verified(texts, candidates, items, shingles_per_check))
+        names = _worded(benchmark).select("item", "item_id").distinct()
+        leaks = join_salted(contained, names, ["item"], spread_by=["doc_id", "text_hash"])
+        return pin(leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max("containment").alias("containment")))
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -68,21 +78,21 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.withColumn(doc, _identity()).join(leaking, doc, "left_anti").drop(doc)
 
 
-def _sketched_items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each distinct item with its shingles, how many are `needed`, its `partition`, `sketch` and `min_hits`."""
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
+def sketch_items(benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, hold: Pin = pin) -> DataFrame:
+    """Each distinct wording as `item`, with its shingles, how many are `needed`, `partition`, `sketch`, `min_hits`."""
+    items = _worded(benchmark).select("item", "words").distinct()
     items = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     items = computed_once(items, shingles=F.array_distinct(_shingles()), hashes=F.array_distinct(_shingle_hashes()))
+    items = _in_sketch_order(hold(items.drop("words")))
 
     def needed(size: Column) -> Column:
         return F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1))
 
     size = F.size("shingles")
     upper_size = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")
-    sketch = F.slice(F.sort_array("hashes"), 1, (upper_size - needed(upper_size) + SURE_HITS).cast("int"))
+    sketch = F.slice("hashes", 1, (upper_size - needed(upper_size) + SURE_HITS).cast("int"))
     return items.select(
-        F.xxhash64("item_id", "words").alias("item"),
-        "item_id",
+        "item",
         "width",
         "shingles",
         needed(size).alias("needed"),
@@ -92,6 +102,24 @@ def _sketched_items(benchmark: DataFrame, shingle_words: int, threshold: float)
     )
 
 
+def _worded(benchmark: DataFrame) -> DataFrame:
+    """The `item_id` and `words` of each row that has any, and their hash as `item`."""
+    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    return worded.withColumn("item", F.xxhash64("words"))
+
+
+def _in_sketch_order(items: DataFrame) -> DataFrame:
+    """Sort each item's `hashes`: its own by value, then those of stock phrases from the rarest to the commonest."""
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    common = held.groupBy("hash").count().where(F.col("count") > STOCK_ITEMS)
+    stocks = join_salted(held, common, ["hash"], spread_by=["item"]).groupBy("item").agg(
+        F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("stock")
+    )
+    stock = F.coalesce("stock", F.array())
+    ordered = F.concat(F.sort_array(F.array_except("hashes", stock)), stock)
+    return items.join(stocks, "item", "left").withColumn("hashes", ordered).drop("stock")
+
+
 def _candidates(texts: DataFrame, items: DataFrame, max_broadcast_hashes: int, hold: Pin) -> DataFrame:
     """The pairs of `doc` and `item` whose sketches share enough values."""
     # One row for each power of two and each shingle width.
@@ -125,17 +153,19 @@ def _document_sketches(texts: DataFrame, partitions: Sequence[Row]) -> DataFrame
     return hashes.where(F.col("hash") <= F.col("ceiling")).drop("ceiling")
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """The candidates' exact containment. A document is cut into shingles once for all of its items of one width."""
-    sought = join_salted(candidates, items, ["item"], spread_by=["doc"]).groupBy("doc", "width").agg(
-        F.collect_list(F.struct("item_id", "needed", "shingles")).alias("items")
+def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame, shingles_per_check: int) -> DataFrame:
+    """The contained candidates. A document is cut into shingles once for each batch of its items of one width."""
+    sought = join_salted(candidates, items, ["item"], spread_by=["doc"])
+    so_far = F.sum(F.size("shingles")).over(Window.partitionBy("doc").orderBy("width", "item"))
+    sought = sought.withColumn("batch", F.floor(so_far / shingles_per_check)).groupBy("doc", "width", "batch").agg(
+        F.collect_list(F.struct("item", "needed", "shingles")).alias("items")
     )
     suspects = computed_once(texts.join(candidates, "doc", "left_semi").join(sought, "doc"), words=_words())
     suspects = computed_once(suspects, present=F.array_intersect(_shingles(), F.flatten("items.shingles")))
     pairs = suspects.select("doc.*", "present", F.inline("items"))
     pairs = computed_once(pairs, n_shared=F.size(F.array_intersect("present", "shingles")))
-    contained = pairs.where(F.col("n_shared") >= F.col("needed")).groupBy("doc_id", "text_hash", "item_id")
-    return contained.agg(F.max(F.col("n_shared") / F.size("shingles")).alias("containment"))
+    containment = (F.col("n_shared") / F.size("shingles")).alias("containment")
+    return pairs.where(F.col("n_shared") >= F.col("needed")).select("doc_id", "text_hash", "item", containment)
 
 
 def _identity() -> Column:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.llm import queries
-from barlake.llm.decontamination import drop_contaminated, find_leaks
+from barlake.llm.decontamination import drop_contaminated, find_leaks, sketch_items
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -57,6 +57,26 @@ def test_partial_and_scattered_leaks_match_brute_force(spark, limit):
     assert_same_rows(drop_contaminated(docs, leaks).select("doc_id", "doc"), [(doc_id, "mine") for doc_id in clean])
 
 
+INSTRUCTION = prose(3, 20)
+TEMPLATED = [(item_id, f"{INSTRUCTION} {prose(1000 + item_id, 20)}") for item_id in range(60)]
+COPIES = [(item_id, TEMPLATED[0][1].upper()) for item_id in range(100, 130)]
+
+
+def test_neither_copies_nor_a_shared_instruction_make_a_sketch_value_hot(spark):
+    sketches = [row.sketch for row in sketch_items(benchmark(spark, TEMPLATED + COPIES)).collect()]
+    values = [value for sketch in sketches for value in sketch]
+    assert len(sketches) == len(TEMPLATED) and len(set(values)) == len(values)
+
+
+def test_templated_items_are_all_found_in_a_page_that_lists_them(spark):
+    items = [*TEMPLATED, *COPIES, (200, INSTRUCTION), (201, f"{INSTRUCTION} why")]
+    texts = [" ".join(text for _, text in TEMPLATED), f"{prose(1)} {INSTRUCTION}", TEMPLATED[0][1], prose(2)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), shingles_per_check=100)
+    expected = list(brute_force(enumerate(texts), items))
+    assert sum(doc_id == 0 for doc_id, _, _ in expected) == len(items)
+    assert_same_rows(leaks.select("doc_id", "item_id", "containment"), expected)
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, prose(1))]), ([prose(1)], [])], ids=["documents", "items"])
 def test_empty_tables(spark, texts, items):
     assert find_leaks(documents(spark, texts), benchmark(spark, items)).collect() == []
