@@ -86,13 +86,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep the document with the smallest `doc_id` of each group.
 
     Rows that share a doc_id are one document, of which the row with the least text stays. Rows without one all stay.
+    The texts meet only the ids that lose a row, so they aren't shuffled while Spark can broadcast those.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    copy = unused_name("copy", docs)
-    kept = docs.join(firsts, "doc_id", "left_semi")
-    kept = kept.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return docs.where(F.isnull("doc_id")).unionByName(kept.where(F.col(copy) == 1).drop(copy))
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
+    doc, copy = unused_name("doc", docs), unused_name("copy", docs)
+    ids = groups.groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first"), F.count("*").alias("n_rows")
+    )
+    losing = pin(ids.where(~F.col("is_first") | (F.col("n_rows") > 1)).select(F.col("doc_id").alias(doc), "is_first"))
+    is_listed = F.col("doc_id") == F.col(doc)
+    untouched = docs.join(losing.select(doc), is_listed, "left_anti")
+    repeated_ids = losing.where("is_first").select(doc)
+    if repeated_ids.isEmpty():
+        return untouched
+    repeated = docs.join(repeated_ids, is_listed, "left_semi")
+    repeated = repeated.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return untouched.union(repeated.where(F.col(copy) == 1).drop(copy))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

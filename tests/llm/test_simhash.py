@@ -69,3 +69,10 @@ def test_query_matches_brute_force(spark, sample_dir):
     close = [(one, other) for one, other in combinations(prints, 2) if distance(prints[one], prints[other]) <= 2]
     expected = [(doc_id, f"{prints[doc_id]:016x}", least) for doc_id, least in least_reachable(prints, close).items()]
     assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    docs = documents(spark, [prose(1), prose(2), prose(1)]).select("text", "doc_id")
+    kept = drop_near_duplicates(docs)
+    assert sorted(kept.collect(), key=lambda row: row.doc_id) == [(prose(1), 0), (prose(2), 1)]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
