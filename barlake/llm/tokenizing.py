@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from array import array
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,13 +18,17 @@ ship_with_tasks(__name__)
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_LENGTH = 32
 WORDS_PER_CALL = 500
+# The small letters of western European languages, none of which combines with a neighbour.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
+PLAIN_WORD = re.compile(f"[{PLAIN_LETTERS}]+")
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     A tokenizer that marks word ends, ignores case and drops white space encodes every word on its own. Each distinct
-    word then goes through it only once, which is many times faster.
+    word then goes through it only once, which is many times faster. Words of plain letters, which it neither splits
+    nor normalises but letter by letter, go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,6 +39,7 @@ class TextEncoder:
         apart = [token for word in ("a", "it", ".", "b", ",!") for token in self._ids(word)]
         marks_word_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
         self.is_wordwise = marks_word_ends and self._ids(" a\t\n\v\f\rIt. b,! ") == apart
+        self.spelling = self._plain_spelling()
         self.remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +56,18 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """How the model sees each plain letter; None if the tokenizer would do more than that to a word of them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or any(PLAIN_WORD.fullmatch(token.decode()) for token in self.added):
+            return None
+
+        def prepared(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spelling = {ord(letter): "".join(prepared(letter)) for letter in PLAIN_LETTERS}
+        return spelling if prepared(PLAIN_LETTERS) == [PLAIN_LETTERS.translate(spelling)] else None
+
     def _with_fewer_word_forms(self, texts: pa.Array) -> pa.Array:
         """Texts with the same ids: A-Z lower-cased, and a space between such a letter and a full stop or comma."""
         offsets = offsets_of(pc.binary_length(texts).to_numpy())
@@ -70,12 +90,26 @@ class TextEncoder:
         for first in range(0, len(unknown), WORDS_PER_CALL):
             places = unknown[first : first + WORDS_PER_CALL]
             new_words = words[places].tolist()
-            encoding = self.tokenizer.encode(" ".join(new_words), add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            word_starts = offsets_of([len(word) + 1 for word in new_words])
-            bounds = (4 * np.searchsorted([start for start, _ in encoding.offsets], word_starts)).tolist()
-            for place, word, start, end in zip(places, new_words, bounds, bounds[1:]):
-                packed[place] = ids[start:end]
+            found = self._through_model(new_words) if self.spelling else {}
+            found |= self._through_tokenizer([word for word in new_words if word not in found])
+            for place, word in zip(places, new_words):
+                packed[place] = found[word]
                 if len(word) <= MAX_REMEMBERED_LENGTH:
                     self.remembered[word] = packed[place]
         return packed
+
+    def _through_model(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of the plain words among `words`."""
+        tokenize = self.tokenizer.model.tokenize
+        return {
+            word: array("I", [token.id for token in tokenize(word.translate(self.spelling))]).tobytes()
+            for word in filter(PLAIN_WORD.fullmatch, words)
+        }
+
+    def _through_tokenizer(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of any words, from one call."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32).tobytes()
+        word_starts = offsets_of(np.array([len(word) + 1 for word in words], np.int64))
+        bounds = (4 * np.searchsorted([start for start, _ in encoding.offsets], word_starts)).tolist()
+        return {word: ids[start:end] for word, start, end in zip(words, bounds, bounds[1:])}

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from barlake.llm.range_coder import CorruptBlock, decode_block, encode_block
 from barlake.llm.token_files import read_token_files, write_token_files
-from barlake.llm.tokenizing import TextEncoder
+from barlake.llm.tokenizing import PLAIN_LETTERS, TextEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -85,3 +85,13 @@ def test_files_hold_odd_rows_in_order_of_id(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "tokens"), tokenizer_file(), end_id=1)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
+
+
+@pytest.mark.parametrize("added", [[], ["ab"]], ids=["as published", "with a plain added token"])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(added):
+    tokenizer, draw = Tokenizer.from_file(str(tokenizer_file())), random.Random(0)
+    tokenizer.add_tokens(added)
+    text = " ".join("".join(draw.choices(PLAIN_LETTERS, k=draw.randint(1, 40))) for _ in range(5_000))
+    encoder = TextEncoder(tokenizer.to_str())
+    assert (encoder.spelling is None) == bool(added)
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
