@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barlake.functions.kernels import ship_with_tasks
 from barlake.operators.returns import priced
@@ -14,38 +17,40 @@ from barlake.operators.returns import priced
 ship_with_tasks(__name__)
 
 FAST_SPAN, SLOW_SPAN, STRENGTH_PERIOD = 12, 26, 14
+KEY, INDICATORS = ["symbol", "date"], ["ema_12", "ema_26", "rsi_14"]
 
 
 def exponential_indicators(bars: DataFrame) -> DataFrame:
     """Each priced bar's 12- and 26-bar exponential average and 14-bar relative strength index.
 
-    A window function cannot use its own previous result. Each history, which the calendar bounds, therefore
-    travels as one array to a vectorised step that smooths thousands of them at a time.
+    A window function cannot use its own previous result. Spark therefore sorts the histories, and a vectorised step
+    smooths them one Arrow batch of bars at a time, so its memory depends on neither their number nor their length.
     """
-    point = F.struct("date", F.col("close_price").cast("double").alias("close"))
-    smooth = F.arrow_udf(_smooth, "array<struct<ema_12 double, ema_26 double, rsi_14 double>>")
-    return (
-        priced(bars)
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(point)).alias("history"))
-        .select("symbol", F.col("history.date").alias("date"), smooth("history.close").alias("smoothed"))
-        .select("symbol", F.inline(F.arrays_zip("date", "smoothed")))
-        .select("symbol", "date", "smoothed.*")
-    )
-
-
-def _smooth(histories: pa.Array) -> pa.Array:
-    lengths = pc.list_value_length(histories).to_numpy()
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    close = pc.list_flatten(histories).to_pandas()
-    change = close.groupby(owner).diff()
-
-    def average(values, **decay) -> np.ndarray:
-        return values.groupby(owner).ewm(adjust=False, **decay).mean().to_numpy()
-
-    gain = average(change.clip(lower=0), alpha=1 / STRENGTH_PERIOD)
-    movement = average(change.abs(), alpha=1 / STRENGTH_PERIOD)
-    strength = 100 * np.divide(gain, movement, out=np.full(len(close), np.nan), where=movement > 0)
-    columns = {"ema_12": average(close, span=FAST_SPAN), "ema_26": average(close, span=SLOW_SPAN), "rsi_14": strength}
-    rows = pa.StructArray.from_arrays([pa.array(values, from_pandas=True) for values in columns.values()], columns)
-    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), rows)
+    closes = priced(bars).select(*KEY, F.col("close_price").cast("double").alias("close"))
+    schema = StructType([*closes.select(KEY).schema, *[StructField(name, DoubleType()) for name in INDICATORS]])
+    return closes.repartition("symbol").sortWithinPartitions(*KEY, "close").mapInArrow(_smooth, schema)
+
+
+def _smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smooth sorted bars. Each batch is led by the bar before it, so that a history runs on across batches."""
+    last_symbol = None
+    close = fast = slow = gain = movement = np.array([np.nan])
+    for batch in batches:
+        symbols = pa.concat_arrays([pa.array([last_symbol], batch["symbol"].type), batch["symbol"]])
+        owner = symbols.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        last_symbol = symbols[-1].as_py()
+        close = np.append(close[-1], batch["close"].to_numpy())
+        change = np.where(owner[1:] == owner[:-1], np.diff(close), np.nan)
+
+        fast = _average(fast[-1], close[1:], owner, span=FAST_SPAN)
+        slow = _average(slow[-1], close[1:], owner, span=SLOW_SPAN)
+        gain = _average(gain[-1], change.clip(min=0), owner, alpha=1 / STRENGTH_PERIOD)
+        movement = _average(movement[-1], np.abs(change), owner, alpha=1 / STRENGTH_PERIOD)
+        strength = 100 * np.divide(gain, movement, out=np.full(len(close), np.nan), where=movement > 0)
+        columns = [pa.array(values[1:], from_pandas=True) for values in (fast, slow, strength)]
+        yield pa.record_batch([*batch.select(KEY).columns, *columns], names=KEY + INDICATORS)
+
+
+def _average(level: float, values: np.ndarray, owner: np.ndarray, **decay: float) -> np.ndarray:
+    """Each owner's exponential average. The first term is `level`, where the first owner left off: NaN if nowhere."""
+    return pd.Series(np.append(level, values)).groupby(owner).ewm(adjust=False, **decay).mean().to_numpy()

@@ -6,6 +6,9 @@ from itertools import accumulate
 from pathlib import Path
 from random import Random
 
+import pytest
+
+from barlake.features import exponential
 from barlake.features.exponential import exponential_indicators
 from barlake.features.extremes import year_range
 from barlake.features.returns import sequence_windows, write_splits
@@ -40,6 +43,36 @@ def test_exponential_indicators_follow_their_recurrence(spark, settings):
     assert_same_rows(exponential_indicators(bars_frame(spark, random.sample(rows, len(rows)))), expected)
 
 
+def test_long_histories_are_smoothed_one_batch_of_bars_at_a_time(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    smooth = exponential._smooth
+
+    def bounded_smooth(batches):
+        batches = list(batches)
+        most_bars = max(map(len, batches), default=0)
+        assert most_bars <= 50
+        return smooth(iter(batches))
+
+    monkeypatch.setattr(exponential, "_smooth", bounded_smooth)
+    closes = Random(0).choices(range(1, 500), k=420)
+    rows = [row for symbol in "ABC" for row in daily_bars(symbol, closes)]
+    expected = [(row["symbol"], row["date"], level) for row, level in zip(rows, smoothed(closes, 2 / 27) * 3)]
+    assert_same_rows(exponential_indicators(bars_frame(spark, rows)).select("symbol", "date", "ema_26"), expected)
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, 5, 100])
+def test_smoothing_runs_on_across_batches_with_null_and_repeated_keys(spark, settings, batch_size):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size), "spark.sql.shuffle.partitions": "1"})
+    days = [None, day("2025-01-01"), day("2025-01-02"), day("2025-01-02"), day("2025-01-09")]
+    closes, strength = [5, 5, 4, 17, 17], [None, None, 0.0, 100 * 14 / 15, 100 * 14 / 15]
+    history = list(zip(days, smoothed(closes, 2 / 13), smoothed(closes, 2 / 27), strength))
+    rows, expected = [], []
+    for symbol in (None, "", "A"):
+        rows += [bar(symbol, "2025-01-01", close) | {"date": on} for on, close in zip(days, closes)]
+        expected += [(symbol, *row) for row in history]
+    assert_same_rows(exponential_indicators(bars_frame(spark, reversed(rows))), expected)
+
+
 def test_year_range_reaches_back_exactly_363_days(spark):
     bars = bars_frame(spark, [bar("A", "2025-01-01", 9), bar("A", "2025-12-30", 5), bar("A", "2025-12-31", 6)])
     ranges = year_range(bars).orderBy("date").select("window_bars", "high_52w", "is_new_high", "is_new_low")
